@@ -45,12 +45,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_cell(c: Column | str) -> Column:
+    """The cell without leading and trailing white space; NULL stays NULL."""
+    return F.regexp_replace(_col(c), _STRIP, "")
+
+
 def clean_cell(c: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """NULL for a missing cell or a null token, else the cell without surrounding white space."""
     c = _col(c)
-    return F.when(c.isNull() | c.isin(*tokens), F.lit(None).cast("string")).otherwise(
-        F.regexp_replace(c, _STRIP, "")
-    )
+    return F.when(c.isNull() | c.isin(*tokens), F.lit(None).cast("string")).otherwise(strip_cell(c))
 
 
 def clean_columns(df: DataFrame, columns: list[str], tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:

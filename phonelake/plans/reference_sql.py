@@ -314,3 +314,326 @@ LEFT JOIN (SELECT contact_id, count(*) n, max(time_dt) t, sum(duration) secs FRO
   ON c.contact_id = k.contact_id
 """
 )
+
+LIST_KEYLOGS_SQL = with_store(
+    f"SELECT {_rank('time_dt DESC NULLS LAST, keylog_id')}, CAST(keylog_id AS BIGINT) AS keylog_id, application, "
+    "time, time_dt, text, package_id FROM keylogs"
+)
+
+LIST_INSTALLED_APPS_SQL = with_store(
+    f"SELECT {_rank('application_name NULLS FIRST, package_id')}, CAST(package_id AS BIGINT) AS package_id, "
+    "application_name, package_name, installed_date FROM installedapps"
+)
+
+UNIFIED_TIMELINE_SQL = with_store(
+    f"""
+, t AS (
+  SELECT 'sms' AS kind, sms_id AS item_id, time_dt AS time, from_to AS party, text AS detail FROM sms_messages
+  UNION ALL SELECT 'chat', message_id, time_dt, sender, text FROM chat_messages
+  UNION ALL SELECT 'call', call_id, time_dt, from_to, call_type FROM calls
+  UNION ALL SELECT 'keylog', keylog_id, time_dt, application, text FROM keylogs
+)
+SELECT {_rank('time DESC NULLS LAST, kind, item_id')}, kind, CAST(item_id AS BIGINT) AS item_id, time, party, detail
+FROM t
+"""
+)
+
+ALL_SMS_THREADS_SQL = with_store(
+    """
+SELECT CAST(sms_id AS BIGINT) AS sms_id, from_to,
+       CAST(row_number() OVER (PARTITION BY from_to ORDER BY time_dt DESC NULLS LAST, sms_id) AS BIGINT) AS thread_rank,
+       CAST(count(*) OVER (PARTITION BY from_to) AS BIGINT) AS thread_size, time_dt
+FROM sms_messages WHERE from_to IS NOT NULL
+"""
+)
+
+CHAT_THREAD_SQL = with_store(
+    f"""
+, who AS (
+  SELECT sender FROM chat_messages WHERE sender IS NOT NULL AND sender <> 'You'
+  GROUP BY sender ORDER BY count(*) DESC, sender LIMIT 1
+)
+SELECT {_rank('time_dt NULLS FIRST, message_id')}, CAST(message_id AS BIGINT) AS message_id, messenger, time, time_dt,
+       sender, text, CAST(contact_id AS BIGINT) AS contact_id
+FROM chat_messages WHERE sender = 'You' OR sender IN (SELECT sender FROM who)
+"""
+)
+
+SMS_THREAD_SQL = with_store(
+    f"""
+, who AS (
+  SELECT from_to FROM sms_messages WHERE from_to IS NOT NULL GROUP BY from_to ORDER BY count(*) DESC, from_to LIMIT 1
+)
+SELECT {_rank('time_dt DESC NULLS LAST, sms_id')}, CAST(sms_id AS BIGINT) AS sms_id, sms_type, time, time_dt, from_to,
+       text, CAST(location_id AS BIGINT) AS location_id, CAST(contact_id AS BIGINT) AS contact_id
+FROM sms_messages WHERE from_to IN (SELECT from_to FROM who)
+"""
+)
+
+DAILY_MESSAGE_VOLUME_SQL = with_store(
+    """
+, t AS (
+  SELECT 'sms' AS channel, time_dt, sms_type = 'sent' AS out FROM sms_messages
+  UNION ALL SELECT 'chat', time_dt, sender = 'You' FROM chat_messages
+  UNION ALL SELECT 'call', time_dt, call_type = 'outgoing' FROM calls
+)
+SELECT channel, CAST(time_dt AS DATE) AS day, CAST(count(*) AS BIGINT) AS items,
+       CAST(count(*) FILTER (WHERE out) AS BIGINT) AS outgoing
+FROM t GROUP BY 1, 2
+"""
+)
+
+HOURLY_ACTIVITY_PROFILE_SQL = with_store(
+    """
+, t AS (
+  SELECT 'sms' AS channel, time_dt FROM sms_messages UNION ALL SELECT 'chat', time_dt FROM chat_messages
+  UNION ALL SELECT 'call', time_dt FROM calls UNION ALL SELECT 'keylog', time_dt FROM keylogs
+), c AS (SELECT channel, CAST(hour(time_dt) AS INTEGER) AS hour, count(*) AS items FROM t GROUP BY 1, 2)
+SELECT channel, hour, CAST(items AS BIGINT) AS items, items / sum(items) OVER (PARTITION BY channel) AS share FROM c
+"""
+)
+
+TOP_CORRESPONDENTS_SQL = with_store(
+    """
+, a AS (
+  SELECT c.contact_id, c.name,
+         (SELECT count(*) FROM sms_messages s WHERE s.contact_id = c.contact_id)
+         + (SELECT count(*) FROM chat_messages h WHERE h.contact_id = c.contact_id)
+         + (SELECT count(*) FROM calls k WHERE k.contact_id = c.contact_id) AS interactions
+  FROM contacts c
+)
+SELECT CAST(row_number() OVER (ORDER BY interactions DESC, contact_id) AS BIGINT) AS rank,
+       CAST(contact_id AS BIGINT) AS contact_id, name, CAST(interactions AS BIGINT) AS interactions
+FROM a WHERE interactions > 0 ORDER BY interactions DESC, contact_id LIMIT 20
+"""
+)
+
+CALL_STATS_BY_TYPE_SQL = with_store(
+    """
+SELECT call_type, CAST(count(*) AS BIGINT) AS calls, CAST(sum(duration) AS BIGINT) AS total_seconds,
+       CAST(avg(duration) AS DOUBLE) AS avg_seconds, CAST(max(duration) AS BIGINT) AS max_seconds,
+       CAST(count(*) FILTER (WHERE duration = 0) AS BIGINT) AS zero_calls
+FROM calls GROUP BY call_type
+"""
+)
+
+LOCATION_ACTIVITY_SQL = with_store(
+    """
+, u AS (
+  SELECT location_id, 1 AS s, 0 AS c FROM sms_messages WHERE location_id IS NOT NULL
+  UNION ALL SELECT location_id, 0, 1 FROM calls WHERE location_id IS NOT NULL
+)
+SELECT CAST(u.location_id AS BIGINT) AS location_id, l.location_text, CAST(sum(s) AS BIGINT) AS sms_count,
+       CAST(sum(c) AS BIGINT) AS call_count
+FROM u LEFT JOIN locations l ON u.location_id = l.location_id GROUP BY u.location_id, l.location_text
+"""
+)
+
+SMS_CONVERSATION_SUMMARY_SQL = with_store(
+    """
+SELECT from_to, CAST(count(*) FILTER (WHERE sms_type = 'sent') AS BIGINT) AS sent,
+       CAST(count(*) FILTER (WHERE sms_type = 'received') AS BIGINT) AS received,
+       CAST(count(*) FILTER (WHERE sms_type IS NULL OR sms_type NOT IN ('sent', 'received')) AS BIGINT) AS other,
+       min(time_dt) AS first_time, max(time_dt) AS last_time
+FROM sms_messages WHERE from_to IS NOT NULL GROUP BY from_to
+"""
+)
+
+KEYLOG_APP_USAGE_SQL = with_store(
+    """
+SELECT k.package_id, CAST(count(*) AS BIGINT) AS keylogs, CAST(coalesce(sum(length(k.text)), 0) AS BIGINT) AS characters,
+       CAST(count(DISTINCT k.application) AS BIGINT) AS applications, any_value(a.application_name) AS app_name
+FROM keylogs k LEFT JOIN installedapps a ON k.package_id = a.package_id GROUP BY k.package_id
+"""
+)
+
+MESSENGER_BREAKDOWN_SQL = with_store(
+    """
+SELECT messenger, CAST(count(*) AS BIGINT) AS messages, CAST(count(DISTINCT sender) AS BIGINT) AS senders,
+       CAST(count(*) FILTER (WHERE sender = 'You') AS BIGINT) AS owner_messages
+FROM chat_messages GROUP BY messenger
+"""
+)
+
+CHAT_SESSIONS_SQL = with_store(
+    """
+, m AS (
+  SELECT sender, time_dt, count(*) AS n FROM chat_messages WHERE sender IS NOT NULL AND time_dt IS NOT NULL
+  GROUP BY sender, time_dt
+),
+s AS (
+  SELECT sender, time_dt, n,
+         CASE WHEN lag(time_dt) OVER w IS NULL OR time_dt > lag(time_dt) OVER w + INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS st
+  FROM m WINDOW w AS (PARTITION BY sender ORDER BY time_dt)
+),
+k AS (SELECT sender, time_dt, n, sum(st) OVER (PARTITION BY sender ORDER BY time_dt) AS session_no FROM s)
+SELECT sender, CAST(session_no AS BIGINT) AS session_no, min(time_dt) AS start_time, max(time_dt) AS end_time,
+       CAST(sum(n) AS BIGINT) AS messages
+FROM k GROUP BY sender, session_no
+"""
+)
+
+SMS_REPLY_LATENCY_SQL = with_store(
+    """
+, b AS (SELECT * FROM sms_messages WHERE from_to IS NOT NULL AND time_dt IS NOT NULL),
+r AS (
+  SELECT x.from_to, x.sms_id, x.time_dt,
+         (SELECT min(y.time_dt) FROM b y WHERE y.from_to = x.from_to AND y.sms_type = 'sent' AND y.time_dt >= x.time_dt)
+           AS reply
+  FROM b x WHERE x.sms_type = 'received'
+)
+SELECT from_to, CAST(count(*) AS BIGINT) AS received, CAST(count(reply) AS BIGINT) AS replied,
+       avg(date_diff('second', time_dt, reply) / 60.0) AS avg_minutes
+FROM r GROUP BY from_to
+"""
+)
+
+CROSS_FILE_DUPLICATES_SQL = with_store(
+    """
+, g AS (
+  SELECT message_id, min(message_id) OVER (PARTITION BY messenger, time, sender, text) AS first_message_id
+  FROM chat_messages
+)
+SELECT CAST(message_id AS BIGINT) AS message_id, CAST(first_message_id AS BIGINT) AS first_message_id
+FROM g WHERE message_id > first_message_id
+"""
+)
+
+ORPHAN_REFERENCES_SQL = with_store(
+    """
+SELECT 'keylogs' AS source_table, CAST(keylog_id AS BIGINT) AS item_id, 'package_id' AS "column", package_id AS value
+FROM keylogs WHERE package_id IS NOT NULL AND package_id NOT IN (SELECT package_id FROM installedapps)
+UNION ALL SELECT 'sms_messages', sms_id, 'contact_id', contact_id FROM sms_messages
+  WHERE contact_id IS NOT NULL AND contact_id NOT IN (SELECT contact_id FROM contacts)
+UNION ALL SELECT 'chat_messages', message_id, 'contact_id', contact_id FROM chat_messages
+  WHERE contact_id IS NOT NULL AND contact_id NOT IN (SELECT contact_id FROM contacts)
+UNION ALL SELECT 'calls', call_id, 'contact_id', contact_id FROM calls
+  WHERE contact_id IS NOT NULL AND contact_id NOT IN (SELECT contact_id FROM contacts)
+UNION ALL SELECT 'sms_messages', sms_id, 'location_id', location_id FROM sms_messages
+  WHERE location_id IS NOT NULL AND location_id NOT IN (SELECT location_id FROM locations)
+UNION ALL SELECT 'calls', call_id, 'location_id', location_id FROM calls
+  WHERE location_id IS NOT NULL AND location_id NOT IN (SELECT location_id FROM locations)
+"""
+)
+
+DUPLICATE_CONTACT_NAMES_SQL = with_store(
+    """
+SELECT name, CAST(count(*) AS BIGINT) AS contacts, CAST(min(contact_id) AS BIGINT) AS chosen_id,
+       list_sort(list(CAST(contact_id AS BIGINT))) AS ids
+FROM contacts GROUP BY name HAVING count(*) > 1
+"""
+)
+
+MESSAGE_DIRECTION_SQL = with_store(
+    """
+SELECT 'sms_messages' AS source_table, CAST(sms_id AS BIGINT) AS item_id,
+       CASE WHEN sms_type = 'sent' THEN 'outgoing' ELSE 'incoming' END AS direction FROM sms_messages
+UNION ALL
+SELECT 'chat_messages', message_id, CASE WHEN sender = 'You' THEN 'outgoing' ELSE 'incoming' END FROM chat_messages
+"""
+)
+
+DISPLAY_FIELDS_SQL = with_store(
+    """
+SELECT CAST(contact_id AS BIGINT) AS contact_id,
+       CASE WHEN phone_number IS NULL OR phone_number = '' THEN coalesce(email_id, '') ELSE phone_number END AS handle,
+       coalesce(phone_number, '') AS phone_text, coalesce(email_id, '') AS email_text
+FROM contacts
+"""
+)
+
+MESSAGE_PREVIEW_SQL = with_store(
+    "SELECT CAST(message_id AS BIGINT) AS message_id, substring(coalesce(text, ''), 1, 30) AS preview FROM chat_messages"
+)
+
+FORMAT_TIMES_SQL = with_store(
+    """
+SELECT CAST(message_id AS BIGINT) AS message_id,
+       coalesce(strftime(time_dt, '%b %d, %I:%M %p'), time) AS long_time,
+       CASE WHEN time_dt IS NULL THEN 'Invalid Date'
+            ELSE CAST(CASE WHEN hour(time_dt) % 12 = 0 THEN 12 ELSE hour(time_dt) % 12 END AS VARCHAR) || ':'
+                 || lpad(CAST(minute(time_dt) AS VARCHAR), 2, '0') || ' ' || CASE WHEN hour(time_dt) < 12 THEN 'AM' ELSE 'PM' END
+       END AS clock_time
+FROM chat_messages
+"""
+)
+
+
+def _search_sql(table: str, id_col: str, columns: list[str], order: str, term: str) -> str:
+    pattern = "%" + term.translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")) + "%"
+    pattern = pattern.replace("'", "''")
+    fold = "translate({c}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+    cond = " OR ".join(f"coalesce({fold.format(c=c)} LIKE '{pattern}', false)" for c in columns)
+    return with_store(
+        f"SELECT CAST(row_number() OVER (ORDER BY {order}) AS BIGINT) AS rank, * FROM "
+        f"(SELECT * EXCLUDE (file_id) FROM {table} WHERE {cond} ORDER BY {order} LIMIT 50)"
+    )
+
+
+SEARCH_CHATS_SQL = _search_sql(
+    "chat_messages", "message_id", ["sender", "text"], "time_dt DESC NULLS LAST, message_id", "ok"
+)
+SEARCH_CALLS_SQL = _search_sql("calls", "call_id", ["from_to", "call_type"], "time_dt DESC NULLS LAST, call_id", "miss")
+SEARCH_KEYLOGS_SQL = _search_sql(
+    "keylogs", "keylog_id", ["application", "text"], "time_dt DESC NULLS LAST, keylog_id", "bksp"
+)
+SEARCH_SMS_SQL = _search_sql("sms_messages", "sms_id", ["from_to", "text"], "time_dt DESC NULLS LAST, sms_id", "lol")
+SEARCH_APPS_SQL = _search_sql(
+    "installedapps",
+    "package_id",
+    ["application_name", "package_name"],
+    "application_name NULLS FIRST, package_id",
+    "chat",
+)
+
+ADMIT_FILES_SQL = f"""
+SELECT file_id, path,
+       coalesce(contains({_FNAME}, '.') AND lower(regexp_extract({_FNAME}, '\\.([^.]*)$', 1)) IN ('csv', 'xlsx'), false)
+         AS admitted
+FROM export_files
+"""
+
+ROUTE_BY_HEADER_SQL = f"SELECT file_id, {_ROUTE} AS target_table FROM (SELECT file_id, {_LAYOUT} AS layout FROM export_files)"
+
+NORMALIZE_HEADERS_SQL = """
+SELECT file_id, CAST(generate_subscripts(header, 1) AS INTEGER) AS position, unnest(header) AS raw_name,
+       replace(lower(unnest(header)), ' ', '_') AS name
+FROM export_files
+"""
+
+CLEAN_CELLS_SQL = (
+    "SELECT line_id, file_id, line_no, "
+    + ", ".join(f"{clean(c)} AS {c}" for c in ["messenger", "time", "sender", "text"])
+    + " FROM (SELECT DISTINCT * FROM chat_rows)"
+)
+
+PARSE_DURATION_SQL = (
+    f"SELECT line_id, raw, {_duration('raw')} AS duration FROM "
+    f"(SELECT line_id, {clean('duration_sec')} AS raw FROM (SELECT DISTINCT * FROM call_rows))"
+)
+
+PARSE_TIMES_SQL = " UNION ALL ".join(
+    f"SELECT '{rt}' AS source_table, line_id, {collapse('c')} AS raw, {parse_time('c')} AS time_dt "
+    f"FROM (SELECT line_id, {clean(col)} AS c FROM (SELECT DISTINCT * FROM {rt}))"
+    for rt, col in [
+        ("chat_rows", "time"),
+        ("sms_rows", "time"),
+        ("call_rows", "time"),
+        ("keylog_rows", "time"),
+        ("contact_rows", "last_contacted"),
+        ("app_rows", "installed_date"),
+    ]
+)
+
+DEDUPE_ROWS_IN_FILE_SQL = (
+    "SELECT line_id, file_id, line_no, messenger, time, sender, text FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY file_id, messenger, time, sender, text ORDER BY line_no) AS rn FROM ("
+    + CLEAN_CELLS_SQL
+    + ")) WHERE rn = 1"
+)
+
+REDELIVERED_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{rt}' AS table_name, line_id, CAST(count(*) AS BIGINT) AS copies FROM {rt} GROUP BY line_id "
+    "HAVING count(*) > 1"
+    for rt in ["chat_rows", "sms_rows", "call_rows", "keylog_rows", "contact_rows", "app_rows", "location_rows"]
+)

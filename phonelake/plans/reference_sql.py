@@ -637,3 +637,9 @@ REDELIVERED_ROWS_SQL = " UNION ALL ".join(
     "HAVING count(*) > 1"
     for rt in ["chat_rows", "sms_rows", "call_rows", "keylog_rows", "contact_rows", "app_rows", "location_rows"]
 )
+
+
+# Jobs of :mod:`phonelake.plans.jobs` that have a reference statement above, by job name.
+REFERENCE_QUERIES: tuple[str, ...] = tuple(
+    sorted(name[: -len("_SQL")].lower() for name in list(globals()) if name.endswith("_SQL") and name.isupper())
+)

@@ -215,7 +215,9 @@ def resolve_locations(w: StepWriter, store: Store, kept: DataFrame, table: str)
     return matched.unionByName(staged.select(F.col("location_text").alias("location"), "location_id"))
 
 
-def load_facts(w: StepWriter, store: Store, files: DataFrame, landing: Landing, opts: LoadOptions, table: str) -> None:
+def load_facts(
+    w: StepWriter, store: Store, files: DataFrame, landing: Landing, opts: LoadOptions, table: str, report: bool = True
+) -> None:
     """SMS, chats or calls: parse, deduplicate in file, resolve keys, number and stage."""
     rows = prepared_rows(landing, files, table).withColumn(
         "time_dt", parse_export_time(F.col("time"), opts.year, cleaned=True)
@@ -241,7 +243,8 @@ def load_facts(w: StepWriter, store: Store, files: DataFrame, landing: Landing,
         facts = facts.join(location_ids, "location", "left")
     numbered = with_consecutive_ids(facts, arrival_order(), PRIMARY_KEY[table], store.max_id(table))
     stored = w.stage(table, numbered)
-    w.stage("_report", _report(table_files(files, table), rows, stored))
+    if report:
+        w.stage("_report", _report(table_files(files, table), rows, stored))
 
 
 LOADERS = {

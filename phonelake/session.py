@@ -26,3 +26,33 @@ def shared_dir(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused folder path under the shared folder, for one run of one job."""
     return f"{shared_dir(spark)}/phonelake/{purpose}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per SparkContext).
+
+    Jobs that run Python on executors (the workbook decoder) need the package there. When it
+    is not installed cluster-wide, a zip of it is written to the shared folder and added with
+    ``addPyFile``, which distributes it to every executor.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = new_folder(spark, "pyfiles")
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, "phonelake.zip")
+    with zipfile.ZipFile(target, "w") as z:
+        for base, _, names in os.walk(root):
+            for n in names:
+                if n.endswith(".py"):
+                    full = os.path.join(base, n)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(id(sc))

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,15 +32,6 @@ CSV_WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
-CSV_READ_OPTIONS = {
-    "header": "true",
-    "multiLine": "true",
-    "escape": '"',
-    "quote": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 
 def base_name(path_col) -> F.Column:
     """File name without its last extension, as the export names its output."""
@@ -95,15 +85,32 @@ def export_committed(store: Store, folder: str, stamp: str | None = None) -> Non
         w.commit()
 
 
-def exported_counts(folder: str, spark) -> DataFrame:
-    """Rows written per file_id, read back from an export folder."""
-    try:
-        df = spark.read.options(**CSV_READ_OPTIONS).option("basePath", folder).csv(folder)
-    except AnalysisException:
+def exported_counts(store: Store) -> DataFrame:
+    """file_id, rows_written for every file whose rows were exported.
+
+    Counted from the exported batches themselves rather than by parsing the CSV back, since a
+    one-column row holding NULL is written as an empty line, which CSV readers skip.
+    """
+    spark = store.spark
+    by_seq = {str(rec["seq"]): rec for rec in store.log()}
+    parts = []
+    for step in store.steps():
+        if not step.startswith("export:"):
+            continue
+        _, table, seq = step.split(":", 2)
+        paths = by_seq[seq]["outputs"].get(table, [])
+        if not paths:
+            continue
+        rows = spark.read.parquet(*paths)
+        if table in ("contacts", "locations"):
+            rows = rows.where(F.col("origin") == table)
+        parts.append(rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_written")))
+    if not parts:
         return spark.createDataFrame([], "file_id bigint, rows_written bigint")
-    return df.groupBy(F.col("file_id").cast("long").alias("file_id")).agg(
-        F.count(F.lit(1)).alias("rows_written")
-    )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def to_json_lines(df: DataFrame) -> DataFrame:

@@ -639,6 +639,286 @@ REDELIVERED_ROWS_SQL = " UNION ALL ".join(
 )
 
 
+def _facts_alone(prefix: str, src: str, table: str, contacts: str, locations: str | None) -> str:
+    """CTEs loading one fact table onto the listed contacts (and locations) only."""
+    parts = [f"{prefix}_newc AS ({_new_contacts(src, contacts, table)})"]
+    parts.append(
+        f"{prefix}_c AS (SELECT contact_id, name FROM {contacts} UNION ALL SELECT contact_id, name FROM {prefix}_newc)"
+    )
+    joins = (
+        f"LEFT JOIN (SELECT name, min(contact_id) AS contact_id FROM {prefix}_c GROUP BY name) c ON s.ckey = c.name"
+    )
+    cols = "c.contact_id"
+    if locations:
+        parts.append(f"{prefix}_newl AS ({_new_locations(src, locations, table)})")
+        parts.append(
+            f"{prefix}_l AS (SELECT location_id, location_text FROM {locations} UNION ALL "
+            f"SELECT location_id, location_text FROM {prefix}_newl)"
+        )
+        joins += (
+            f" LEFT JOIN (SELECT location_text, min(location_id) AS location_id FROM {prefix}_l GROUP BY location_text) l"
+            " ON s.location = l.location_text"
+        )
+        cols += ", l.location_id"
+    parts.append(f"{prefix}_res AS (SELECT s.*, {parse_time('s.time')} AS time_dt, {cols} FROM {src} s {joins})")
+    return ",\n".join(parts)
+
+
+INGEST_CHATS_SQL = with_store(
+    ", "
+    + _facts_alone("x", "ch_in", "chat_messages", "c0", None)
+    + f""",
+x_kept AS ({_dedupe("x_res", ["messenger", "time", "sender", "text", "contact_id"])})
+SELECT CAST(row_number() OVER (ORDER BY {_ARRIVAL}) AS BIGINT) AS message_id, messenger, time, time_dt, sender, text,
+       CAST(contact_id AS BIGINT) AS contact_id
+FROM x_kept
+"""
+)
+
+STREAM_INGEST_CHATS_SQL = INGEST_CHATS_SQL
+STREAM_RESTART_FROM_CHECKPOINT_SQL = INGEST_CHATS_SQL
+STREAM_CHAT_INBOX_SQL = CHAT_INBOX_SQL
+
+INGEST_CALLS_SQL = with_store(
+    ", "
+    + _facts_alone("x", "cl_in", "calls", "c0", "l0")
+    + f""",
+x_kept AS ({_dedupe("x_res", ["call_type", "time", "from_to", "duration", "location_id", "contact_id"])})
+SELECT CAST(row_number() OVER (ORDER BY {_ARRIVAL}) AS BIGINT) AS call_id, call_type, time, time_dt, from_to, duration,
+       CAST(location_id AS BIGINT) AS location_id, CAST(contact_id AS BIGINT) AS contact_id
+FROM x_kept
+"""
+)
+
+INGEST_CONTACTS_SQL = with_store(
+    "SELECT CAST(contact_id AS BIGINT) AS contact_id, name, phone_number, email_id, last_contacted, last_contacted_dt "
+    "FROM c0"
+)
+
+INGEST_LOCATIONS_SQL = with_store("SELECT CAST(location_id AS BIGINT) AS location_id, location_text FROM l0")
+
+INGEST_RESUME_AFTER_STOP_SQL = INGEST_END_TO_END_SQL
+
+EXPORT_CLEANED_CSV_SQL = with_store(
+    "SELECT file_id, CAST(rows_out AS BIGINT) AS rows_written FROM report WHERE status = 'loaded'"
+)
+
+REJECT_NAMELESS_CONTACTS_SQL = with_store(
+    "SELECT line_id, file_id, line_no, phone_number, email_id, last_contacted FROM c_kept WHERE name IS NULL"
+)
+
+ASSIGN_SURROGATE_KEYS_SQL = with_store(
+    f"""
+, kept AS ({_dedupe("ch_in", ["messenger", "time", "sender", "text"])})
+SELECT line_id, CAST(row_number() OVER (ORDER BY {_ARRIVAL}) AS BIGINT) AS message_id FROM kept
+"""
+)
+
+RESOLVE_CONTACT_BY_IDENTIFIER_SQL = with_store(
+    f"""
+, newc AS ({_new_contacts("ch_in", "c0", "chat_messages")}),
+found AS (SELECT name, min(contact_id) AS contact_id FROM c0 GROUP BY name)
+SELECT s.line_id, s.sender, CAST(coalesce(f.contact_id, n.contact_id) AS BIGINT) AS contact_id,
+       CASE WHEN s.sender IS NULL THEN NULL ELSE f.contact_id IS NULL END AS created
+FROM ch_in s LEFT JOIN found f ON s.sender = f.name LEFT JOIN newc n ON s.sender = n.name
+"""
+)
+
+RESOLVE_CONTACT_BY_DETAILS_SQL = with_store(
+    f"""
+, named AS (SELECT * FROM s_in WHERE has_name),
+newc AS ({_new_contacts("named", "c0", "sms_messages")}),
+found AS (SELECT name, min(contact_id) AS contact_id FROM c0 GROUP BY name),
+everyone AS (SELECT contact_id, phone_number, email_id FROM c0 UNION ALL SELECT contact_id, phone_number, email_id FROM newc)
+SELECT s.line_id, s.name, CAST(coalesce(f.contact_id, n.contact_id) AS BIGINT) AS contact_id,
+       e.phone_number AS contact_phone, e.email_id AS contact_email
+FROM named s LEFT JOIN found f ON s.name = f.name LEFT JOIN newc n ON s.name = n.name
+LEFT JOIN everyone e ON e.contact_id = coalesce(f.contact_id, n.contact_id)
+"""
+)
+
+RESOLVE_LOCATION_SQL = with_store(
+    f"""
+, both_tables AS (
+  SELECT 'sms_rows' AS source_table, 0 AS t, line_id, file_id, line_no, received_at, location FROM s_in
+  UNION ALL SELECT 'call_rows', 1, line_id, file_id, line_no, received_at, location FROM cl_in
+),
+firsts AS (
+  SELECT * FROM (SELECT location, t, received_at, file_id, line_no, line_id,
+                        row_number() OVER (PARTITION BY location ORDER BY t, {_ARRIVAL}) AS rn
+                 FROM both_tables WHERE location IS NOT NULL) WHERE rn = 1
+),
+newl AS (
+  SELECT (SELECT coalesce(max(location_id), 0) FROM l0) + row_number() OVER (ORDER BY t, {_ARRIVAL}) AS location_id,
+         location
+  FROM firsts x WHERE NOT EXISTS (SELECT 1 FROM l0 p WHERE p.location_text = x.location)
+),
+found AS (SELECT location_text, min(location_id) AS location_id FROM l0 GROUP BY location_text)
+SELECT b.source_table, b.line_id, b.location, CAST(coalesce(f.location_id, n.location_id) AS BIGINT) AS location_id
+FROM both_tables b LEFT JOIN found f ON b.location = f.location_text LEFT JOIN newl n ON b.location = n.location
+"""
+)
+
+HEADER_LAYOUTS_SQL = f"""
+WITH f AS (
+  SELECT {_LAYOUT} AS layout, byte_size, received_at FROM export_files
+  WHERE coalesce(contains({_FNAME}, '.') AND lower(regexp_extract({_FNAME}, '\\.([^.]*)$', 1)) IN ('csv', 'xlsx'), false)
+)
+SELECT layout, CAST(count(*) AS BIGINT) AS files, CAST(sum(byte_size) AS BIGINT) AS bytes, {_ROUTE} AS target_table,
+       min(received_at) AS first_received
+FROM f GROUP BY layout
+"""
+
+_PROFILE_COLUMNS = {
+    "chat_rows": ["messenger", "time", "sender", "text"],
+    "sms_rows": ["sms_type", "time", "from_to", "text", "location", "name", "email_id"],
+    "call_rows": ["call_type", "time", "from_to", "duration_sec", "location", "name", "email_id"],
+    "keylog_rows": ["application", "time", "text", "package_id"],
+    "contact_rows": ["name", "phone_number", "email_id", "last_contacted"],
+    "app_rows": ["application_name", "package_name", "installed_date"],
+    "location_rows": ["location_text"],
+}
+
+NULL_TOKEN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_cells, "
+    f"CAST(count(*) FILTER (WHERE {c} IN ({_TOKENS})) AS BIGINT) AS token_cells, "
+    f"CAST(count(*) FILTER (WHERE {c} NOT IN ({_TOKENS}) AND {clean(c)} <> {c}) AS BIGINT) AS padded_cells, "
+    f"CAST(count(*) FILTER (WHERE {c} NOT IN ({_TOKENS}) AND {clean(c)} = '') AS BIGINT) AS blank_cells "
+    f"FROM (SELECT DISTINCT * FROM {t})"
+    for t, cols in _PROFILE_COLUMNS.items()
+    for c in cols
+)
+
+_TIMED = [
+    ("keylogs", "keylog_rows", "time"),
+    ("sms_messages", "sms_rows", "time"),
+    ("chat_messages", "chat_rows", "time"),
+    ("contacts", "contact_rows", "last_contacted"),
+    ("calls", "call_rows", "time"),
+    ("installedapps", "app_rows", "installed_date"),
+]
+
+TIME_PARSE_FAILURES_SQL = with_store(
+    "\n"
+    + " UNION ALL ".join(
+        f"""SELECT f.file_id, '{table}' AS target_table, CAST(count(r.c) + count(*) FILTER (WHERE r.file_id IS NOT NULL AND r.c IS NULL) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE r.file_id IS NOT NULL AND r.c IS NULL) AS BIGINT) AS missing,
+       CAST(count(*) FILTER (WHERE r.c IS NOT NULL AND {parse_time('r.c')} IS NULL) AS BIGINT) AS unparsed,
+       min(r.line_no) FILTER (WHERE r.c IS NOT NULL AND {parse_time('r.c')} IS NULL) AS first_bad
+FROM loaded f LEFT JOIN (SELECT file_id, line_no, {clean(col)} AS c FROM (SELECT DISTINCT * FROM {rt})) r
+  ON r.file_id = f.file_id
+WHERE f.routed = '{table}' GROUP BY f.file_id"""
+        for table, rt, col in _TIMED
+    )
+)
+
+LATE_ROWS_REPORT_SQL = with_store(
+    """
+, t AS (
+  SELECT f.file_id, f.received_at, r.time_dt FROM loaded f LEFT JOIN ch_res r ON r.file_id = f.file_id
+  WHERE f.routed = 'chat_messages'
+), e AS (
+  SELECT file_id, received_at, time_dt,
+         CASE WHEN time_dt IS NULL THEN NULL
+              WHEN make_timestamp(year(received_at), month(time_dt), day(time_dt), hour(time_dt), minute(time_dt), 0) > received_at
+              THEN make_timestamp(year(received_at) - 1, month(time_dt), day(time_dt), hour(time_dt), minute(time_dt), 0)
+              ELSE make_timestamp(year(received_at), month(time_dt), day(time_dt), hour(time_dt), minute(time_dt), 0) END AS ev
+  FROM t
+)
+SELECT file_id, CAST(count(ev) AS BIGINT) AS timed,
+       CAST(count(*) FILTER (WHERE ev < received_at - INTERVAL 30 DAY) AS BIGINT) AS late, min(ev) AS oldest_event
+FROM e GROUP BY file_id
+"""
+)
+
+STREAM_DAILY_MESSAGE_COUNTS_SQL = with_store(
+    "SELECT messenger, CAST(time_dt AS DATE) AS day, CAST(count(*) AS BIGINT) AS messages FROM chat_messages GROUP BY 1, 2"
+)
+
+SEARCH_CONTACTS_SQL = with_store(
+    "SELECT CAST(row_number() OVER (ORDER BY name NULLS FIRST, contact_id) AS BIGINT) AS rank, "
+    "CAST(contact_id AS BIGINT) AS contact_id, name, phone_number, email_id, last_contacted, last_contacted_dt FROM "
+    "(SELECT * FROM contacts WHERE "
+    + " OR ".join(
+        f"coalesce(translate({c}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') LIKE '%555%', false)"
+        for c in ["name", "phone_number", "email_id"]
+    )
+    + " ORDER BY name NULLS FIRST, contact_id LIMIT 50)"
+)
+
+_T = "coalesce(strftime(time_dt, '%b %d, %I:%M %p'), '')"
+_HANDLE = "CASE WHEN phone_number IS NULL OR phone_number = '' THEN coalesce(email_id, '') ELSE phone_number END"
+_LABELS = {
+    "chat": ("chat_messages", "message_id", "coalesce(sender, '') || ': ' || coalesce(text, '')"),
+    "call": ("calls", "call_id", f"coalesce(from_to, '') || ': ' || coalesce(call_type, '') || ' - ' || {_T}"),
+    "keylog": ("keylogs", "keylog_id", f"coalesce(application, '') || ': ' || coalesce(text, '') || ' - ' || {_T}"),
+    "contact": ("contacts", "contact_id", f"coalesce(name, '') || ': ' || {_HANDLE}"),
+    "sms": ("sms_messages", "sms_id", f"coalesce(from_to, '') || ': ' || coalesce(text, '') || ' - ' || {_T}"),
+    "app": ("installedapps", "package_id", "coalesce(application_name, '') || ': ' || coalesce(package_name, '')"),
+}
+
+SEARCH_RESULT_LABEL_SQL = with_store(
+    "\n"
+    + " UNION ALL ".join(
+        f"SELECT '{kind}' AS kind, CAST({key} AS BIGINT) AS item_id, {label} AS label FROM {table}"
+        for kind, (table, key, label) in _LABELS.items()
+    )
+)
+
+INBOX_VIEW_SQL = CHAT_INBOX_SQL.replace(
+    "SELECT CAST(row_number() OVER (ORDER BY time DESC NULLS LAST, name NULLS FIRST) AS BIGINT) AS rank, name, last_message, time FROM lines",
+    "SELECT CAST(row_number() OVER (ORDER BY time DESC NULLS LAST, name NULLS FIRST) AS BIGINT) AS rank, "
+    "coalesce(name, '') AS name, replace(upper(substring(coalesce(name, ''), 1, 1)), 'ẞ', 'SS') AS initial, "
+    "substring(coalesce(last_message, ''), 1, 30) AS preview, "
+    "CASE WHEN time IS NULL THEN 'Invalid Date' ELSE "
+    "CAST(CASE WHEN hour(time) % 12 = 0 THEN 12 ELSE hour(time) % 12 END AS VARCHAR) || ':' || "
+    "lpad(CAST(minute(time) AS VARCHAR), 2, '0') || ' ' || CASE WHEN hour(time) < 12 THEN 'AM' ELSE 'PM' END END AS clock "
+    "FROM lines",
+)
+
+_SEARCH_ORDER = {
+    "chat": ("time_dt DESC NULLS LAST, message_id", ["sender", "text"], "ok"),
+    "call": ("time_dt DESC NULLS LAST, call_id", ["from_to", "call_type"], "ok"),
+    "keylog": ("time_dt DESC NULLS LAST, keylog_id", ["application", "text"], "ok"),
+    "contact": ("name NULLS FIRST, contact_id", ["name", "phone_number", "email_id"], "ok"),
+    "sms": ("time_dt DESC NULLS LAST, sms_id", ["from_to", "text"], "ok"),
+    "app": ("application_name NULLS FIRST, package_id", ["application_name", "package_name"], "ok"),
+}
+
+
+def _like_any(columns: list[str], term: str) -> str:
+    pattern = ("%" + term.translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")) + "%").replace(
+        "'", "''"
+    )
+    return " OR ".join(
+        f"coalesce(translate({c}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') LIKE '{pattern}', false)"
+        for c in columns
+    )
+
+
+SEARCH_ALL_TABLES_SQL = with_store(
+    "\n"
+    + " UNION ALL ".join(
+        f"SELECT * FROM (SELECT '{kind}' AS kind, CAST(row_number() OVER (ORDER BY {order}) AS BIGINT) AS rank, "
+        f"CAST({_LABELS[kind][1]} AS BIGINT) AS item_id, {_LABELS[kind][2]} AS label FROM {_LABELS[kind][0]} "
+        f"WHERE {_like_any(cols, term)} QUALIFY rank <= 50)"
+        for kind, (order, cols, term) in _SEARCH_ORDER.items()
+    )
+)
+
+BATCH_SEARCH_TERMS_SQL = with_store(
+    "\n"
+    + " UNION ALL ".join(
+        f"SELECT * FROM (SELECT '{t.replace(chr(39), chr(39) * 2)}' AS term, "
+        "CAST(row_number() OVER (ORDER BY time_dt DESC NULLS LAST, message_id) AS BIGINT) AS rank, "
+        f"CAST(message_id AS BIGINT) AS message_id FROM chat_messages WHERE {_like_any(['sender', 'text'], t)} "
+        "QUALIFY rank <= 50)"
+        for t in ["ok", "lol", "50%", "cl_ck", "école", "a\\b"]
+    )
+)
+
+
 # Jobs of :mod:`phonelake.plans.jobs` that have a reference statement above, by job name.
 REFERENCE_QUERIES: tuple[str, ...] = tuple(
     sorted(name[: -len("_SQL")].lower() for name in list(globals()) if name.endswith("_SQL") and name.isupper())

@@ -59,16 +59,23 @@ def table_files(files: DataFrame, table: str) -> DataFrame:
     return files.where((F.col("status") == "loaded") & (F.col("target_table") == table))
 
 
-def prepared_rows(landing: Landing, files: DataFrame, table: str) -> DataFrame:
-    """Rows of the table's files, each line_id once, cleaned, with the file's arrival data."""
+def prepared_rows(landing: Landing, files: DataFrame, table: str, each_line_once: bool = True) -> DataFrame:
+    """Rows of the table's files, cleaned, with the file's arrival data.
+
+    With ``each_line_once=False`` repeated deliveries of a line stay in: the load removes them
+    together with in-file repeats (copies are equal in every cell and in line_no), which
+    spares a shuffle of whole rows by line_id.
+    """
     row_table, cols = ROW_TABLES[table]
     meta = table_files(files, table).select("file_id", "received_at", "has_name", "has_email")
-    rows = landing.rows(row_table).join(meta, "file_id")
+    source = landing.rows(row_table) if each_line_once else landing.raw(row_table)
+    rows = source.join(meta, "file_id")
     return clean_columns(rows, list(cols))
 
 
 def _report(files_t: DataFrame, rows: DataFrame, stored: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
-    rows_in = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_in"))
+    """Per-file counts; rows_in counts distinct line_ids, shuffling only (file_id, line_id)."""
+    rows_in = rows.select("file_id", "line_id").distinct().groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_in"))
     rows_out = stored.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_out"))
     out = files_t.select("file_id", "path", "target_table", "status").join(rows_in, "file_id", "left").join(
         rows_out, "file_id", "left"
@@ -102,7 +109,7 @@ def _as_of_columns(opts: LoadOptions) -> dict[str, Column]:
 
 # -- dimension and plain tables ----------------------------------------------------------------
 def load_contacts(w: StepWriter, store: Store, files: DataFrame, landing: Landing, opts: LoadOptions) -> None:
-    rows = prepared_rows(landing, files, "contacts").withColumn(
+    rows = prepared_rows(landing, files, "contacts", each_line_once=False).withColumn(
         "last_contacted_dt", parse_export_time(F.col("last_contacted"), opts.year, cleaned=True)
     )
     kept = first_of_repeats(rows, ["name", "phone_number", "email_id", "last_contacted"]).checkpoint()
@@ -114,7 +121,7 @@ def load_contacts(w: StepWriter, store: Store, files: DataFrame, landing: Landin
 
 
 def load_locations(w: StepWriter, store: Store, files: DataFrame, landing: Landing, opts: LoadOptions) -> None:
-    rows = prepared_rows(landing, files, "locations")
+    rows = prepared_rows(landing, files, "locations", each_line_once=False)
     kept = first_of_repeats(rows, ["location_text"])
     numbered = with_consecutive_ids(kept, arrival_order(), "location_id", store.max_id("locations"))
     stored = w.stage("locations", numbered.withColumn("origin", F.lit("locations")))
@@ -122,7 +129,7 @@ def load_locations(w: StepWriter, store: Store, files: DataFrame, landing: Landi
 
 
 def load_installed_apps(w: StepWriter, store: Store, files: DataFrame, landing: Landing, opts: LoadOptions) -> None:
-    rows = prepared_rows(landing, files, "installedapps").withColumn(
+    rows = prepared_rows(landing, files, "installedapps", each_line_once=False).withColumn(
         "installed_date", parse_export_time(F.col("installed_date"), opts.year, cleaned=True)
     )
     kept = first_of_repeats(rows, ["application_name", "package_name", "installed_date"])
@@ -133,7 +140,7 @@ def load_installed_apps(w: StepWriter, store: Store, files: DataFrame, landing:
 
 def load_keylogs(w: StepWriter, store: Store, files: DataFrame, landing: Landing, opts: LoadOptions) -> None:
     rows = (
-        prepared_rows(landing, files, "keylogs")
+        prepared_rows(landing, files, "keylogs", each_line_once=False)
         .withColumn("time_dt", parse_export_time(F.col("time"), opts.year, cleaned=True))
         .withColumn("package_id", parse_package_id(F.col("package_id")))
     )
@@ -219,7 +226,7 @@ def load_facts(
     w: StepWriter, store: Store, files: DataFrame, landing: Landing, opts: LoadOptions, table: str, report: bool = True
 ) -> None:
     """SMS, chats or calls: parse, deduplicate in file, resolve keys, number and stage."""
-    rows = prepared_rows(landing, files, table).withColumn(
+    rows = prepared_rows(landing, files, table, each_line_once=False).withColumn(
         "time_dt", parse_export_time(F.col("time"), opts.year, cleaned=True)
     )
     key, carry = contact_key(table)
@@ -234,12 +241,13 @@ def load_facts(
         rows = rows.withColumn("duration", parse_duration(F.col("duration_sec")))
         dedupe_on = ["call_type", "time", "from_to", "duration", "location", "__key"]
     # The key determines contact_id one to one (and location text location_id), so repeats
-    # are found before resolution and only the kept rows are joined.
-    kept = first_of_repeats(rows, dedupe_on).checkpoint()
-    contact_ids = resolve_contacts(w, store, kept, table, opts)
+    # are found before resolution and only the kept rows are joined. New keys are found from
+    # all rows (a repeat never appears before its first copy), reading only key columns.
+    kept = first_of_repeats(rows, dedupe_on)
+    contact_ids = resolve_contacts(w, store, rows, table, opts)
     facts = kept.join(contact_ids, "__key", "left")
     if table != "chat_messages":
-        location_ids = resolve_locations(w, store, kept, table)
+        location_ids = resolve_locations(w, store, rows, table)
         facts = facts.join(location_ids, "location", "left")
     numbered = with_consecutive_ids(facts, arrival_order(), PRIMARY_KEY[table], store.max_id(table))
     stored = w.stage(table, numbered)

@@ -27,6 +27,24 @@ from phonelake.sources.manifest import route_by_header as _route
 LANDING_TABLES = ("export_files", *[rt for rt, _ in ROW_TABLES.values()])
 
 
+def _loader_version() -> str:
+    """Digest of the modules that decide what a load stores, so a changed loader reloads."""
+    import hashlib
+    import pathlib
+
+    root = pathlib.Path(__file__).resolve().parent.parent
+    digest = hashlib.sha256()
+    for rel in sorted(
+        [*root.glob("functions/*.py"), *root.glob("operators/*.py"), *root.glob("sources/*.py"),
+         root / "schemas.py", root / "plans" / "ingest.py", root / "plans" / "store.py", root / "plans" / "exports.py"]
+    ):
+        digest.update(rel.read_bytes())
+    return digest.hexdigest()[:12]
+
+
+LOADER_VERSION = _loader_version()
+
+
 def landing_fingerprint(spark: SparkSession, folder: str) -> str:
     """Hex digest of the landing files' paths, sizes and modification times."""
     listing = spark.read.format("binaryFile").load([f"{folder}/{t}.parquet" for t in LANDING_TABLES])
@@ -47,7 +65,7 @@ def loaded_store(
     key = landing_fingerprint(spark, folder)
     stamp = opts.as_of.replace(" ", "T").replace(":", "")
     subset = "all" if tables == LOAD_ORDER else "-".join(t for t in LOAD_ORDER if t in tables)
-    root = f"{shared_dir(spark)}/phonelake/stores/{key}-{opts.year}-{stamp}-{subset}"
+    root = f"{shared_dir(spark)}/phonelake/stores/{key}-{LOADER_VERSION}-{opts.year}-{stamp}-{subset}"
     store = Store(spark, root)
     if "report:done" not in store.steps():
         exports = f"{root}/_exports" if tables == LOAD_ORDER else None

@@ -182,21 +182,32 @@ def ingest_calls(spark: SparkSession, folder: str) -> DataFrame:
     return loaded_store(spark, folder, ("contacts", "locations", "calls")).table("calls")
 
 
+def _kept_store(spark: SparkSession, folder: str, purpose: str) -> Store:
+    """A store for one purpose over one landing folder, kept under the shared folder."""
+    key = landing_fingerprint(spark, folder)
+    return Store(spark, f"{shared_dir(spark)}/phonelake/stores/{key}-{LOADER_VERSION}-{purpose}")
+
+
 def ingest_incremental(spark: SparkSession, folder: str, cutoff: str = "2024-07-01 00:00:00") -> DataFrame:
     """Load files received before ``cutoff``, then the rest; return the stored chats."""
-    landing = read_landing(spark, folder)
-    store = Store(spark, new_folder(spark, "store-incremental"))
-    first = landing.files.where(F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz"))
-    ingest(landing.restrict(first), store)
-    ingest(landing, store)
+    store = _kept_store(spark, folder, f"incremental-{cutoff.replace(' ', 'T').replace(':', '')}")
+    if "report:done" not in store.steps():
+        landing = read_landing(spark, folder)
+        first = landing.files.where(F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz"))
+        ingest(landing.restrict(first), store)
+        ingest(landing, store)
+        store.begin("report:done").commit()
     return store.table("chat_messages")
 
 
 def ingest_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """A load stopped after its first tables, then run again to the end; returns the report."""
+    store = _kept_store(spark, folder, "resumed")
     landing = read_landing(spark, folder)
-    store = Store(spark, new_folder(spark, "store-resumed"))
-    ingest(landing, store, tables=LOAD_ORDER[:3])
+    if "report:done" not in store.steps():
+        ingest(landing, store, tables=LOAD_ORDER[:3])
+        ingest(landing, store)
+        store.begin("report:done").commit()
     return ingest(landing, store)
 
 

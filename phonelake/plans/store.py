@@ -75,10 +75,13 @@ class Store:
                 )
             except AnalysisException:
                 rows = []
-            self._log = sorted(
-                ({"seq": r.seq, "step": r.step, "outputs": json.loads(r.outputs)} for r in rows),
-                key=lambda r: r["seq"],
-            )
+            records = []
+            for r in rows:
+                body = json.loads(r.outputs)
+                records.append(
+                    {"seq": r.seq, "step": r.step, "outputs": body["batches"], "max_ids": body["max_ids"]}
+                )
+            self._log = sorted(records, key=lambda r: r["seq"])
         return self._log
 
     def batches(self, table: str) -> list[str]:
@@ -110,19 +113,17 @@ class Store:
         return self._read("_quarantine")
 
     def max_id(self, table: str) -> int:
-        key = PRIMARY_KEY[table]
-        if not self.batches(table):
-            return 0
-        value = self._read(table).agg(F.max(key)).first()[0]
-        return int(value or 0)
+        """Largest stored id of a table, from the commit records (no scan of the table)."""
+        return max((int(rec["max_ids"].get(table, 0)) for rec in self.log()), default=0)
 
     # -- writing ----------------------------------------------------------------------------
     def begin(self, step: str) -> "StepWriter":
         return StepWriter(self, step)
 
-    def _commit(self, step: str, outputs: dict[str, list[str]]) -> None:
+    def _commit(self, step: str, outputs: dict[str, list[str]], max_ids: dict[str, int]) -> None:
         seq = len(self.log())
-        record = [(seq, step, json.dumps(outputs, sort_keys=True))]
+        body = {"batches": outputs, "max_ids": max_ids}
+        record = [(seq, step, json.dumps(body, sort_keys=True))]
         (
             self.spark.createDataFrame(record, _LOG_SCHEMA)
             .coalesce(1)
@@ -139,6 +140,7 @@ class StepWriter:
         self.store = store
         self.step = step
         self.outputs: dict[str, list[str]] = {}
+        self.max_ids: dict[str, int] = {}
 
     def stage(self, table: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as a new batch of ``table`` and return the written rows read back."""
@@ -146,7 +148,12 @@ class StepWriter:
         path = f"{self.store.root}/{table}/{uuid.uuid4().hex}"
         df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]).write.parquet(path)
         self.outputs.setdefault(table, []).append(path)
-        return self.store.spark.read.schema(schema).parquet(path)
+        written = self.store.spark.read.schema(schema).parquet(path)
+        if table in PRIMARY_KEY:
+            top = written.agg(F.max(PRIMARY_KEY[table])).first()[0]
+            if top is not None:
+                self.max_ids[table] = max(int(top), self.max_ids.get(table, 0))
+        return written
 
     def commit(self) -> None:
-        self.store._commit(self.step, self.outputs)
+        self.store._commit(self.step, self.outputs, self.max_ids)

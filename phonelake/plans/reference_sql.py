@@ -719,7 +719,7 @@ RESOLVE_CONTACT_BY_IDENTIFIER_SQL = with_store(
 , newc AS ({_new_contacts("ch_in", "c0", "chat_messages")}),
 found AS (SELECT name, min(contact_id) AS contact_id FROM c0 GROUP BY name)
 SELECT s.line_id, s.sender, CAST(coalesce(f.contact_id, n.contact_id) AS BIGINT) AS contact_id,
-       CASE WHEN s.sender IS NULL THEN NULL ELSE f.contact_id IS NULL END AS created
+       s.sender IS NOT NULL AND f.contact_id IS NULL AS created
 FROM ch_in s LEFT JOIN found f ON s.sender = f.name LEFT JOIN newc n ON s.sender = n.name
 """
 )

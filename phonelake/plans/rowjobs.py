@@ -99,7 +99,7 @@ def resolve_contact_by_identifier(landing: Landing, store: Store) -> DataFrame:
     dim = listed_contacts(store)
     keys, _ = resolve_keys(rows, "sender", ARRIVAL, dim, "name", "contact_id", _max(dim, "contact_id"))
     return rows.join(keys, "sender", "left").select(
-        "line_id", "sender", "contact_id", F.when(F.col("sender").isNotNull(), F.col("created")).alias("created")
+        "line_id", "sender", "contact_id", F.coalesce(F.col("created"), F.lit(False)).alias("created")
     )
 
 

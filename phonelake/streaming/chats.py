@@ -54,8 +54,11 @@ class ChatBatchLoader:
         step = f"stream:chat_messages:{epoch_id}"
         if step in self.store.steps():
             return
-        rows = batch.select(*ROW_COLUMNS).dropDuplicates(["line_id"])
-        stored = self.store.provenance("chat_messages")
+        rows = batch.select(*ROW_COLUMNS).dropDuplicates(["line_id"]).checkpoint()
+        # Copies of a line and repeats inside a file share the file, so only stored rows of
+        # the batch's files can match; the semi-join lets Spark prune the rest at runtime.
+        batch_files = rows.select("file_id").distinct()
+        stored = self.store.provenance("chat_messages").join(batch_files, "file_id", "left_semi")
         rows = rows.join(stored.select("line_id"), "line_id", "left_anti")
         cleaned = clean_columns(
             rows.select(*ROW_COLUMNS, *[F.col(c).alias(f"__c_{c}") for c in CELLS]), [f"__c_{c}" for c in CELLS]

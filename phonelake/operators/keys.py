@@ -23,6 +23,11 @@ def with_consecutive_ids(df: DataFrame, order: list[Column], id_col: str, start:
 
     ``order`` must be a total order (end it with a unique column).
     """
+    return numbered(df, order, id_col, start)[0]
+
+
+def numbered(df: DataFrame, order: list[Column], id_col: str, start: int = 0) -> tuple[DataFrame, int]:
+    """:func:`with_consecutive_ids` plus the last id given (``start`` when there are no rows)."""
     ranked = df.orderBy(*order).select(
         "*",
         F.spark_partition_id().cast("long").alias(_PID),
@@ -36,6 +41,6 @@ def with_consecutive_ids(df: DataFrame, order: list[Column], id_col: str, start:
         offsets.append(running)
         running += counts.get(pid, 0)
     if not offsets:
-        return fixed.select(*df.columns, F.lit(None).cast("long").alias(id_col)).limit(0)
+        return fixed.select(*df.columns, F.lit(None).cast("long").alias(id_col)).limit(0), int(start)
     base = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PID).cast("int") + 1)
-    return fixed.select(*df.columns, (base + F.col(_POS) + 1).alias(id_col))
+    return fixed.select(*df.columns, (base + F.col(_POS) + 1).alias(id_col)), running

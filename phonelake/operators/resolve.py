@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phonelake.operators.keys import with_consecutive_ids
+from phonelake.operators.keys import numbered
 
 
 def resolve_keys(
@@ -27,7 +27,7 @@ def resolve_keys(
     dim_id: str,
     start: int,
     carry: dict[str, Column] | None = None,
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame, int]:
     """Resolve ``facts[key]`` against ``dim``.
 
     ``arrival`` names the columns of the total arrival order of facts; ``carry`` maps column
@@ -46,7 +46,7 @@ def resolve_keys(
     )
     matched = distinct_keys.join(lookup, key, "left")
     missing = matched.where(F.col("__found").isNull())
-    created = with_consecutive_ids(
+    created, last = numbered(
         missing.select(key, "__first"),
         [F.col(f"__first.__a{i}") for i in range(len(arrival))],
         dim_id,
@@ -56,4 +56,4 @@ def resolve_keys(
     keys = matched.where(F.col("__found").isNotNull()).select(
         key, F.col("__found").alias(dim_id), F.lit(False).alias("created")
     ).unionByName(created.select(key, dim_id, F.lit(True).alias("created")))
-    return keys, created
+    return keys, created, last

@@ -31,7 +31,7 @@ from phonelake.functions.cells import clean_columns
 from phonelake.functions.numbers import parse_duration, parse_package_id
 from phonelake.functions.times import parse_export_time
 from phonelake.operators.dedupe import first_of_repeats
-from phonelake.operators.keys import with_consecutive_ids
+from phonelake.operators.keys import numbered as numbered_rows
 from phonelake.operators.resolve import resolve_keys
 from phonelake.plans.store import Store, StepWriter
 from phonelake.schemas import LOAD_ORDER, PRIMARY_KEY, ROW_TABLES, STORED
@@ -115,16 +115,16 @@ def load_contacts(w: StepWriter, store: Store, files: DataFrame, landing: Landin
     kept = first_of_repeats(rows, ["name", "phone_number", "email_id", "last_contacted"]).checkpoint()
     rejected = w.stage("_quarantine", kept.where(F.col("name").isNull()))
     good = kept.where(F.col("name").isNotNull())
-    numbered = with_consecutive_ids(good, arrival_order(), "contact_id", store.max_id("contacts"))
-    stored = w.stage("contacts", numbered.withColumn("origin", F.lit("contacts")))
+    numbered, last = numbered_rows(good, arrival_order(), "contact_id", store.max_id("contacts"))
+    stored = w.stage("contacts", numbered.withColumn("origin", F.lit("contacts")), last)
     w.stage("_report", _report(table_files(files, "contacts"), rows, stored, rejected))
 
 
 def load_locations(w: StepWriter, store: Store, files: DataFrame, landing: Landing, opts: LoadOptions) -> None:
     rows = prepared_rows(landing, files, "locations", each_line_once=False)
     kept = first_of_repeats(rows, ["location_text"])
-    numbered = with_consecutive_ids(kept, arrival_order(), "location_id", store.max_id("locations"))
-    stored = w.stage("locations", numbered.withColumn("origin", F.lit("locations")))
+    numbered, last = numbered_rows(kept, arrival_order(), "location_id", store.max_id("locations"))
+    stored = w.stage("locations", numbered.withColumn("origin", F.lit("locations")), last)
     w.stage("_report", _report(table_files(files, "locations"), rows, stored))
 
 
@@ -133,8 +133,8 @@ def load_installed_apps(w: StepWriter, store: Store, files: DataFrame, landing:
         "installed_date", parse_export_time(F.col("installed_date"), opts.year, cleaned=True)
     )
     kept = first_of_repeats(rows, ["application_name", "package_name", "installed_date"])
-    numbered = with_consecutive_ids(kept, arrival_order(), "package_id", store.max_id("installedapps"))
-    stored = w.stage("installedapps", numbered)
+    numbered, last = numbered_rows(kept, arrival_order(), "package_id", store.max_id("installedapps"))
+    stored = w.stage("installedapps", numbered, last)
     w.stage("_report", _report(table_files(files, "installedapps"), rows, stored))
 
 
@@ -145,8 +145,8 @@ def load_keylogs(w: StepWriter, store: Store, files: DataFrame, landing: Landing
         .withColumn("package_id", parse_package_id(F.col("package_id")))
     )
     kept = first_of_repeats(rows, ["application", "time", "text", "package_id"])
-    numbered = with_consecutive_ids(kept, arrival_order(), "keylog_id", store.max_id("keylogs"))
-    stored = w.stage("keylogs", numbered)
+    numbered, last = numbered_rows(kept, arrival_order(), "keylog_id", store.max_id("keylogs"))
+    stored = w.stage("keylogs", numbered, last)
     w.stage("_report", _report(table_files(files, "keylogs"), rows, stored))
 
 
@@ -174,7 +174,7 @@ def resolve_contacts(
     """Stage contacts created by ``kept`` (with a ``__key`` column); return key -> contact_id."""
     _, carry = contact_key(table)
     carry = {k: F.col(f"__c_{k}") for k in carry}
-    keys, created = resolve_keys(
+    keys, created, last = resolve_keys(
         kept,
         "__key",
         ARRIVAL,
@@ -195,7 +195,7 @@ def resolve_contacts(
         "line_no",
         F.lit(table).alias("origin"),
     )
-    staged = w.stage("contacts", new)
+    staged = w.stage("contacts", new, last)
     matched = keys.where(~F.col("created")).select("__key", "contact_id")
     return matched.unionByName(staged.select(F.col("name").alias("__key"), "contact_id"))
 
@@ -203,7 +203,7 @@ def resolve_contacts(
 def resolve_locations(w: StepWriter, store: Store, kept: DataFrame, table: str) -> DataFrame:
     """Stage locations created by ``kept``; return location text -> location_id."""
     carry = {"file_id": F.col("file_id"), "line_id": F.col("line_id"), "line_no": F.col("line_no")}
-    keys, created = resolve_keys(
+    keys, created, last = resolve_keys(
         kept,
         "location",
         ARRIVAL,
@@ -217,7 +217,7 @@ def resolve_locations(w: StepWriter, store: Store, kept: DataFrame, table: str)
         "location_id", F.col("location").alias("location_text"), "file_id", "line_id", "line_no",
         F.lit(table).alias("origin"),
     )
-    staged = w.stage("locations", new)
+    staged = w.stage("locations", new, last)
     matched = keys.where(~F.col("created")).select("location", "location_id")
     return matched.unionByName(staged.select(F.col("location_text").alias("location"), "location_id"))
 
@@ -249,8 +249,8 @@ def load_facts(
     if table != "chat_messages":
         location_ids = resolve_locations(w, store, rows, table)
         facts = facts.join(location_ids, "location", "left")
-    numbered = with_consecutive_ids(facts, arrival_order(), PRIMARY_KEY[table], store.max_id(table))
-    stored = w.stage(table, numbered)
+    numbered, last = numbered_rows(facts, arrival_order(), PRIMARY_KEY[table], store.max_id(table))
+    stored = w.stage(table, numbered, last)
     if report:
         w.stage("_report", _report(table_files(files, table), rows, stored))
 
@@ -286,12 +286,13 @@ def ingest(
     after its step is committed (see :mod:`phonelake.plans.exports`).
     """
     files = classify_files(landing.files).cache()
+    # A step commits only its own table's files, so what is pending per table is known upfront.
+    pending = pending_files(store, files).checkpoint()
+    waiting = {r[0] for r in pending.where(F.col("status") == "loaded").select("target_table").distinct().collect()}
     for table in LOAD_ORDER:
-        if table not in tables:
-            continue
-        todo = table_files(pending_files(store, files), table)
-        if todo.isEmpty():
+        if table not in tables or table not in waiting:
             continue
+        todo = table_files(pending, table)
         w = store.begin(f"load:{table}")
         LOADERS[table](w, store, todo, landing, opts)
         w.commit()

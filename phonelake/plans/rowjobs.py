@@ -97,7 +97,7 @@ def resolve_contact_by_identifier(landing: Landing, store: Store) -> DataFrame:
     files = classify_files(landing.files)
     rows = prepared_rows(landing, files, "chat_messages")
     dim = listed_contacts(store)
-    keys, _ = resolve_keys(rows, "sender", ARRIVAL, dim, "name", "contact_id", _max(dim, "contact_id"))
+    keys, _, _ = resolve_keys(rows, "sender", ARRIVAL, dim, "name", "contact_id", _max(dim, "contact_id"))
     return rows.join(keys, "sender", "left").select(
         "line_id", "sender", "contact_id", F.coalesce(F.col("created"), F.lit(False)).alias("created")
     )
@@ -108,7 +108,7 @@ def resolve_contact_by_details(landing: Landing, store: Store) -> DataFrame:
     files = classify_files(landing.files)
     rows = prepared_rows(landing, files, "sms_messages").where(F.col("has_name"))
     dim = listed_contacts(store)
-    keys, created = resolve_keys(
+    keys, created, _ = resolve_keys(
         rows,
         "name",
         ARRIVAL,
@@ -140,7 +140,7 @@ def resolve_location(landing: Landing, store: Store) -> DataFrame:
     )
     rows = sms.unionByName(calls)
     dim = listed_locations(store)
-    keys, _ = resolve_keys(
+    keys, _, _ = resolve_keys(
         rows, "location", ["__t", *ARRIVAL], dim, "location_text", "location_id", _max(dim, "location_id")
     )
     return rows.join(keys.select("location", "location_id"), "location", "left").select(

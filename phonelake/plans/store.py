@@ -130,7 +130,7 @@ class Store:
             .write.mode("errorifexists")
             .json(f"{self.root}/_log/{seq:09d}")
         )
-        self._log = None
+        self._log = [*self.log(), {"seq": seq, "step": step, "outputs": outputs, "max_ids": max_ids}]
 
 
 class StepWriter:
@@ -142,15 +142,19 @@ class StepWriter:
         self.outputs: dict[str, list[str]] = {}
         self.max_ids: dict[str, int] = {}
 
-    def stage(self, table: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as a new batch of ``table`` and return the written rows read back."""
+    def stage(self, table: str, df: DataFrame, max_id: int | None = None) -> DataFrame:
+        """Write ``df`` as a new batch of ``table`` and return the written rows read back.
+
+        ``max_id`` is the batch's largest id when the caller knows it; otherwise it is read
+        from the written rows.
+        """
         schema = batch_schema(table)
         path = f"{self.store.root}/{table}/{uuid.uuid4().hex}"
         df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]).write.parquet(path)
         self.outputs.setdefault(table, []).append(path)
         written = self.store.spark.read.schema(schema).parquet(path)
         if table in PRIMARY_KEY:
-            top = written.agg(F.max(PRIMARY_KEY[table])).first()[0]
+            top = max_id if max_id is not None else written.agg(F.max(PRIMARY_KEY[table])).first()[0]
             if top is not None:
                 self.max_ids[table] = max(int(top), self.max_ids.get(table, 0))
         return written

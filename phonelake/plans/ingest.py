@@ -34,7 +34,7 @@ from phonelake.operators.dedupe import first_of_repeats
 from phonelake.operators.keys import numbered as numbered_rows
 from phonelake.operators.resolve import resolve_keys
 from phonelake.plans.store import Store, StepWriter
-from phonelake.schemas import LOAD_ORDER, PRIMARY_KEY, ROW_TABLES, STORED
+from phonelake.schemas import LOAD_ORDER, PRIMARY_KEY, ROW_TABLES
 from phonelake.sources.landing import Landing
 from phonelake.sources.manifest import classify_files
 
@@ -318,6 +318,3 @@ def ingest(
     files.unpersist()
     return store.report().join(landing.files.select("file_id"), "file_id", "left_semi")
 
-
-def stored_columns(table: str) -> list[str]:
-    return [f.name for f in STORED[table].fields]

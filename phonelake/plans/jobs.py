@@ -9,6 +9,8 @@ a no-op, and a changed folder gets a store of its own.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ from phonelake.sources.manifest import route_by_header as _route
 
 LANDING_TABLES = ("export_files", *[rt for rt, _ in ROW_TABLES.values()])
 
+# Jobs run from several threads of one session must not load the same store twice at once.
+_STORE_LOCK = threading.Lock()
+
 
 def _loader_version() -> str:
     """Digest of the modules that decide what a load stores, so a changed loader reloads."""
@@ -66,12 +71,12 @@ def loaded_store(
     stamp = opts.as_of.replace(" ", "T").replace(":", "")
     subset = "all" if tables == LOAD_ORDER else "-".join(t for t in LOAD_ORDER if t in tables)
     root = f"{shared_dir(spark)}/phonelake/stores/{key}-{LOADER_VERSION}-{opts.year}-{stamp}-{subset}"
-    store = Store(spark, root)
-    if "report:done" not in store.steps():
-        exports = f"{root}/_exports" if tables == LOAD_ORDER else None
-        ingest(read_landing(spark, folder), store, opts, tables=tables, export_root=exports)
-        w = store.begin("report:done")
-        w.commit()
+    with _STORE_LOCK:
+        store = Store(spark, root)
+        if "report:done" not in store.steps():
+            exports = f"{root}/_exports" if tables == LOAD_ORDER else None
+            ingest(read_landing(spark, folder), store, opts, tables=tables, export_root=exports)
+            store.begin("report:done").commit()
     return store
 
 
@@ -191,12 +196,13 @@ def _kept_store(spark: SparkSession, folder: str, purpose: str) -> Store:
 def ingest_incremental(spark: SparkSession, folder: str, cutoff: str = "2024-07-01 00:00:00") -> DataFrame:
     """Load files received before ``cutoff``, then the rest; return the stored chats."""
     store = _kept_store(spark, folder, f"incremental-{cutoff.replace(' ', 'T').replace(':', '')}")
-    if "report:done" not in store.steps():
-        landing = read_landing(spark, folder)
-        first = landing.files.where(F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz"))
-        ingest(landing.restrict(first), store)
-        ingest(landing, store)
-        store.begin("report:done").commit()
+    with _STORE_LOCK:
+        if "report:done" not in store.steps():
+            landing = read_landing(spark, folder)
+            first = landing.files.where(F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz"))
+            ingest(landing.restrict(first), store)
+            ingest(landing, store)
+            store.begin("report:done").commit()
     return store.table("chat_messages")
 
 
@@ -204,11 +210,12 @@ def ingest_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """A load stopped after its first tables, then run again to the end; returns the report."""
     store = _kept_store(spark, folder, "resumed")
     landing = read_landing(spark, folder)
-    if "report:done" not in store.steps():
-        ingest(landing, store, tables=LOAD_ORDER[:3])
-        ingest(landing, store)
-        store.begin("report:done").commit()
-    return ingest(landing, store)
+    with _STORE_LOCK:
+        if "report:done" not in store.steps():
+            ingest(landing, store, tables=LOAD_ORDER[:3])
+            ingest(landing, store)
+            store.begin("report:done").commit()
+        return ingest(landing, store)
 
 
 def export_cleaned_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -919,6 +919,37 @@ BATCH_SEARCH_TERMS_SQL = with_store(
 )
 
 
+_ROW_CELLS = {
+    "contacts": ("contact_rows", ["name", "phone_number", "email_id", "last_contacted"]),
+    "locations": ("location_rows", ["location_text"]),
+    "installedapps": ("app_rows", ["application_name", "package_name", "installed_date"]),
+    "keylogs": ("keylog_rows", ["application", "time", "text", "package_id"]),
+    "sms_messages": ("sms_rows", ["sms_type", "time", "from_to", "text", "location", "name", "email_id"]),
+    "chat_messages": ("chat_rows", ["messenger", "time", "sender", "text"]),
+    "calls": ("call_rows", ["call_type", "time", "from_to", "duration_sec", "location", "name", "email_id"]),
+}
+
+REUPLOAD_DETECTION_SQL = with_store(
+    ", lines AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{t}' AS tbl, r.file_id, r.line_no, to_json(struct_pack({', '.join(f'{c} := r.{c}' for c in cols)})) AS cells "
+        f"FROM (SELECT DISTINCT * FROM {rt}) r JOIN loaded f ON r.file_id = f.file_id AND f.routed = '{t}'"
+        for t, (rt, cols) in _ROW_CELLS.items()
+    )
+    + """),
+content AS (
+  SELECT l.tbl, l.file_id, f.received_at, f.path,
+         string_agg(CAST(l.line_no AS VARCHAR) || chr(1) || l.cells, chr(2) ORDER BY l.line_no, l.cells) AS body
+  FROM lines l JOIN loaded f ON l.file_id = f.file_id GROUP BY l.tbl, l.file_id, f.received_at, f.path
+),
+ranked AS (
+  SELECT *, first_value(file_id) OVER w AS original_file_id, first_value(path) OVER w AS original_path
+  FROM content WINDOW w AS (PARTITION BY tbl, body ORDER BY received_at, file_id)
+)
+SELECT file_id, original_file_id, path = original_path AS same_path FROM ranked WHERE file_id <> original_file_id
+"""
+)
+
 # Jobs of :mod:`phonelake.plans.jobs` that have a reference statement above, by job name.
 REFERENCE_QUERIES: tuple[str, ...] = tuple(
     sorted(name[: -len("_SQL")].lower() for name in list(globals()) if name.endswith("_SQL") and name.isupper())

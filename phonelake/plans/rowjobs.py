@@ -20,7 +20,6 @@ from phonelake.operators.keys import with_consecutive_ids
 from phonelake.operators.resolve import resolve_keys
 from phonelake.plans.ingest import ARRIVAL, arrival_order, prepared_rows
 from phonelake.plans.store import Store
-from phonelake.schemas import ROW_TABLES
 from phonelake.sources.landing import Landing
 from phonelake.sources.manifest import classify_files
 
@@ -175,5 +174,4 @@ __all__ = [
     "reject_nameless_contacts",
     "build_contacts_dimension",
     "build_locations_dimension",
-    "ROW_TABLES",
 ]

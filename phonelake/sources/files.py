@@ -26,7 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from phonelake.operators.keys import with_consecutive_ids
+from phonelake.schemas import ROW_TABLES
 from phonelake.session import ship_library
+from phonelake.sources.landing import Landing
+from phonelake.sources.manifest import classify_files, is_admitted
+
+# Header names whose landing column is spelled differently.
+HEADER_NAME = {"duration_sec": "duration_(sec)"}
 
 SCAN_SCHEMA = T.StructType(
     [
@@ -38,8 +45,12 @@ SCAN_SCHEMA = T.StructType(
 )
 
 
-def scan_csv(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
-    """Read CSV files with a header row; ``width`` is at least the widest row's cell count."""
+def scan_csv(spark: SparkSession, paths: list[str], width: int, header_rows: bool = False) -> DataFrame:
+    """Read CSV files with a header row; ``width`` is at least the widest row's cell count.
+
+    With ``header_rows`` each file's header also comes back as line 0, so a file without
+    data rows still shows its header.
+    """
     schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
     raw = (
         spark.read.schema(schema)
@@ -67,7 +78,7 @@ def scan_csv(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
     headers = numbered.where(F.col("line_no") == 0).select(
         "path", F.slice("__cells", 1, last_named).alias("header")
     )
-    data = numbered.where(F.col("line_no") > 0).join(headers, "path")
+    data = (numbered if header_rows else numbered.where(F.col("line_no") > 0)).join(headers, "path")
     return data.select(
         "path",
         "line_no",
@@ -144,24 +155,94 @@ def read_first_sheet(content: bytes) -> list[list[str | None]]:
     return rows
 
 
-def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = []
-        for path, content in zip(batch["path"], batch["content"]):
-            sheet = read_first_sheet(bytes(content))
-            if not sheet:
+def _decoder(header_rows: bool):
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield _decode_batch(batch, header_rows)
+
+    return decode
+
+
+def _decode_batch(batch: pd.DataFrame, header_rows: bool) -> pd.DataFrame:
+    out = []
+    for path, content in zip(batch["path"], batch["content"]):
+        sheet = read_first_sheet(bytes(content))
+        if not sheet:
+            continue
+        header = [h for h in sheet[0] if h is not None]
+        if header_rows:
+            out.append((path, 0, header, header))
+        for n, row in enumerate(sheet[1:], start=1):
+            cells = (row + [None] * len(header))[: len(header)]
+            if all(c is None for c in cells):
                 continue
-            header = [h for h in sheet[0] if h is not None]
-            for n, row in enumerate(sheet[1:], start=1):
-                cells = (row + [None] * len(header))[: len(header)]
-                if all(c is None for c in cells):
-                    continue
-                out.append((path, n, header, cells))
-        yield pd.DataFrame(out, columns=["path", "line_no", "header", "cells"])
+            out.append((path, n, header, cells))
+    return pd.DataFrame(out, columns=["path", "line_no", "header", "cells"])
 
 
-def scan_xlsx(spark: SparkSession, paths: list[str]) -> DataFrame:
+def scan_xlsx(spark: SparkSession, paths: list[str], header_rows: bool = False) -> DataFrame:
     """Read the first sheet of each workbook, first row as header, every cell as text."""
     ship_library(spark)
     files = spark.read.format("binaryFile").load(paths).select("path", "content")
-    return files.mapInPandas(_decode, SCAN_SCHEMA)
+    return files.mapInPandas(_decoder(header_rows), SCAN_SCHEMA)
+
+
+def _plain_path(path: F.Column) -> F.Column:
+    return F.regexp_replace(path, r"^file:(//)?", "")
+
+
+def landing_from_files(spark: SparkSession, folder: str, width: int = 64) -> Landing:
+    """A landing area from a folder of export files, ready for the load.
+
+    Every file under ``folder`` gets a manifest row (file_id in order of modification time and
+    path, size, header, modification time as arrival). Admitted CSV and XLSX files are read with
+    every cell as text and their rows placed in the row table of the layout their header routes
+    to, columns matched by normalised header name. ``width`` bounds the cells read per CSV row.
+    Spark's file listing skips empty files and names starting with '_' or '.', so those get no
+    manifest row.
+    """
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select("path", "length", "modificationTime")
+    )
+    numbered_files = with_consecutive_ids(
+        listing, [F.col("modificationTime").asc(), F.col("path").asc()], "file_id"
+    ).checkpoint()
+    name = F.lower(F.col("path"))
+    admitted = is_admitted(F.col("path"))
+    csv_paths = [r.path for r in numbered_files.where(admitted & name.endswith(".csv")).select("path").collect()]
+    xlsx_paths = [r.path for r in numbered_files.where(admitted & name.endswith(".xlsx")).select("path").collect()]
+    parts = []
+    if csv_paths:
+        parts.append(scan_csv(spark, csv_paths, width, header_rows=True))
+    if xlsx_paths:
+        parts.append(scan_xlsx(spark, xlsx_paths, header_rows=True))
+    lines = spark.createDataFrame([], SCAN_SCHEMA)
+    for part in parts:
+        lines = lines.unionByName(part)
+    lines = lines.withColumn("path", _plain_path(F.col("path")))
+    ids = numbered_files.select(_plain_path(F.col("path")).alias("path"), "file_id")
+    lines = lines.join(ids, "path").checkpoint()
+    headers = lines.where(F.col("line_no") == 0).select("file_id", "header")
+    files = numbered_files.join(headers, "file_id", "left").select(
+        "file_id",
+        "path",
+        F.coalesce(F.col("header"), F.array().cast("array<string>")).alias("header"),
+        F.col("length").alias("byte_size"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+    )
+    classified = classify_files(files).select("file_id", "routed_to", "layout")
+    data = lines.where(F.col("line_no") > 0).join(classified, "file_id")
+    numbered_lines = with_consecutive_ids(data, [F.col("file_id").asc(), F.col("line_no").asc()], "line_id")
+    rows = {}
+    for table, (row_table, cols) in ROW_TABLES.items():
+        picked = numbered_lines.where(F.col("routed_to") == table)
+        # array_position is 0 when the header lacks the column; get() then gives NULL.
+        cells = [
+            F.get(F.col("cells"), F.array_position(F.col("layout"), F.lit(HEADER_NAME.get(c, c))).cast("int") - 1).alias(c)
+            for c in cols
+        ]
+        rows[row_table] = picked.select("line_id", "file_id", "line_no", *cells)
+    return Landing(files, rows)

@@ -227,7 +227,7 @@ rows_out AS (
 ),
 rejected AS (SELECT file_id, count(*) AS n FROM c_kept WHERE name IS NULL GROUP BY file_id),
 report AS (
-  SELECT f.file_id, f.path, CASE WHEN f.status = 'loaded' THEN f.routed END AS target_table, f.status,
+  SELECT f.file_id, f.path, f.routed AS target_table, f.status,
          coalesce(i.n, 0) AS rows_in, coalesce(i.n, 0) - coalesce(j.n, 0) - coalesce(o.n, 0) AS duplicates,
          coalesce(j.n, 0) AS rejected, coalesce(o.n, 0) AS rows_out
   FROM cls f LEFT JOIN rows_in i ON f.file_id = i.file_id LEFT JOIN rows_out o ON f.file_id = o.file_id

@@ -67,7 +67,8 @@ def classify_files(files: DataFrame) -> DataFrame:
     """Manifest plus admitted, layout (normalised header), target_table and status.
 
     status is 'refused' for a name the loader does not accept, 'unrouted' for an admitted file
-    whose header matches no table, and 'loaded' otherwise. has_name and has_email tell whether
+    whose header matches no table, and 'loaded' otherwise. target_table is the header's route
+    whatever the status. has_name and has_email tell whether
     the header carries the optional Name and Email Id columns.
     """
     layout = normalized_header(F.col("header"))
@@ -83,7 +84,7 @@ def classify_files(files: DataFrame) -> DataFrame:
         layout.alias("layout"),
         target.alias("routed_to"),
         F.when(~admitted, "refused").when(target.isNull(), "unrouted").otherwise("loaded").alias("status"),
-        F.when(admitted, target).alias("target_table"),
+        target.alias("target_table"),
         F.array_contains(layout, "name").alias("has_name"),
         F.array_contains(layout, "email_id").alias("has_email"),
     )

@@ -22,6 +22,7 @@ reuses the contacts and locations stored before.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -255,6 +256,9 @@ def load_facts(
         w.stage("_report", _report(table_files(files, table), rows, stored))
 
 
+# Tables whose load reads no dimension rows that another table of the same load creates.
+INDEPENDENT = frozenset({"contacts", "locations", "installedapps", "keylogs"})
+
 LOADERS = {
     "contacts": load_contacts,
     "locations": load_locations,
@@ -289,13 +293,22 @@ def ingest(
     # A step commits only its own table's files, so what is pending per table is known upfront.
     pending = pending_files(store, files).checkpoint()
     waiting = {r[0] for r in pending.where(F.col("status") == "loaded").select("target_table").distinct().collect()}
-    for table in LOAD_ORDER:
-        if table not in tables or table not in waiting:
-            continue
-        todo = table_files(pending, table)
+
+    def load(table: str) -> None:
         w = store.begin(f"load:{table}")
-        LOADERS[table](w, store, todo, landing, opts)
+        LOADERS[table](w, store, table_files(pending, table), landing, opts)
         w.commit()
+
+    todo = [t for t in LOAD_ORDER if t in tables and t in waiting]
+    # Tables that create no contacts or locations depend on nothing loaded in this run, so
+    # their steps run side by side; the facts follow one by one, each seeing the dimension
+    # rows the previous one created.
+    independent = [t for t in todo if t in INDEPENDENT]
+    with ThreadPoolExecutor(max_workers=max(1, len(independent))) as pool:
+        list(pool.map(load, independent))
+    for table in todo:
+        if table not in INDEPENDENT:
+            load(table)
     if set(tables) == set(LOAD_ORDER):
         others = pending_files(store, files).where(F.col("status") != "loaded")
         if not others.isEmpty():

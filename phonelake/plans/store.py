@@ -15,6 +15,7 @@ returns exactly the stored schema and :meth:`Store.provenance` the rows with the
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -62,6 +63,7 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log: list[dict] | None = None
+        self._commit_lock = threading.Lock()
 
     # -- commit log -------------------------------------------------------------------------
     def log(self) -> list[dict]:
@@ -121,6 +123,10 @@ class Store:
         return StepWriter(self, step)
 
     def _commit(self, step: str, outputs: dict[str, list[str]], max_ids: dict[str, int]) -> None:
+        with self._commit_lock:
+            self._append(step, outputs, max_ids)
+
+    def _append(self, step: str, outputs: dict[str, list[str]], max_ids: dict[str, int]) -> None:
         seq = len(self.log())
         body = {"batches": outputs, "max_ids": max_ids}
         record = [(seq, step, json.dumps(body, sort_keys=True))]

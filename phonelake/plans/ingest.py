@@ -245,10 +245,14 @@ def load_facts(
     # are found before resolution and only the kept rows are joined. New keys are found from
     # all rows (a repeat never appears before its first copy), reading only key columns.
     kept = first_of_repeats(rows, dedupe_on)
-    contact_ids = resolve_contacts(w, store, rows, table, opts)
+    # Contacts and locations are resolved independently, so both run at once.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        contacts_done = pool.submit(resolve_contacts, w, store, rows, table, opts)
+        locations_done = pool.submit(resolve_locations, w, store, rows, table) if table != "chat_messages" else None
+        contact_ids = contacts_done.result()
+        location_ids = locations_done.result() if locations_done is not None else None
     facts = kept.join(contact_ids, "__key", "left")
-    if table != "chat_messages":
-        location_ids = resolve_locations(w, store, rows, table)
+    if location_ids is not None:
         facts = facts.join(location_ids, "location", "left")
     numbered, last = numbered_rows(facts, arrival_order(), PRIMARY_KEY[table], store.max_id(table))
     stored = w.stage(table, numbered, last)

@@ -950,6 +950,17 @@ SELECT file_id, original_file_id, path = original_path AS same_path FROM ranked
 """
 )
 
+# DuckDB upper-cases 'ß' to 'ẞ'; full Unicode upper case, as the job uses, gives 'SS'.
+NAME_INITIALS_SQL = with_store(
+    """
+SELECT CAST(contact_id AS BIGINT) AS contact_id,
+       replace(upper(substring(coalesce(name, ''), 1, 1)), 'ẞ', 'SS') AS initial,
+       replace(upper(array_to_string(list_transform(string_split(coalesce(name, ''), ' '), lambda p: substring(p, 1, 1)), '')), 'ẞ', 'SS')
+         AS initials
+FROM contacts
+"""
+)
+
 # Jobs of :mod:`phonelake.plans.jobs` that have a reference statement above, by job name.
 REFERENCE_QUERIES: tuple[str, ...] = tuple(
     sorted(name[: -len("_SQL")].lower() for name in list(globals()) if name.endswith("_SQL") and name.isupper())

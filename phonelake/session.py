@@ -31,6 +31,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 _SHIPPED: set[int] = set()
 
 
+def _write_shared_file(spark: SparkSession, target: str, data: bytes) -> None:
+    """Write bytes to a path of the shared folder, local or on a cluster file system."""
+    import os
+
+    if "://" not in target or target.startswith("file:"):
+        local = target.split("file:", 1)[-1] if target.startswith("file:") else target
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        with open(local, "wb") as out:
+            out.write(data)
+        return
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(path, True)
+    try:
+        stream.write(bytearray(data))
+    finally:
+        stream.close()
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per SparkContext).
 
@@ -38,6 +58,7 @@ def ship_library(spark: SparkSession) -> None:
     is not installed cluster-wide, a zip of it is written to the shared folder and added with
     ``addPyFile``, which distributes it to every executor.
     """
+    import io
     import os
     import zipfile
 
@@ -45,14 +66,14 @@ def ship_library(spark: SparkSession) -> None:
     if id(sc) in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    folder = new_folder(spark, "pyfiles")
-    os.makedirs(folder, exist_ok=True)
-    target = os.path.join(folder, "phonelake.zip")
-    with zipfile.ZipFile(target, "w") as z:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
         for base, _, names in os.walk(root):
             for n in names:
                 if n.endswith(".py"):
                     full = os.path.join(base, n)
                     z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    target = f"{new_folder(spark, 'pyfiles')}/phonelake.zip"
+    _write_shared_file(spark, target, buf.getvalue())
     sc.addPyFile(target)
     _SHIPPED.add(id(sc))

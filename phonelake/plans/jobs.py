@@ -433,3 +433,12 @@ def time_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
 def late_rows_report(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
     return quality.late_rows_report(read_landing(spark, folder), days)
 
+
+
+def contact_timeline(spark: SparkSession, folder: str, contact_id: int | None = None) -> DataFrame:
+    t = stored(spark, folder)
+    return listings.contact_timeline(t["sms_messages"], t["chat_messages"], t["calls"], contact_id)
+
+
+def device_batch_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.device_batch_summary(read_landing(spark, folder).files, loaded_store(spark, folder).report())

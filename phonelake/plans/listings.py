@@ -145,3 +145,33 @@ def unified_timeline(sms: DataFrame, chats: DataFrame, calls: DataFrame, keylogs
     ]
     rows = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
     return ranked(rows, [F.col("time").desc_nulls_last(), F.col("kind").asc(), F.col("item_id").asc()])
+
+
+def contact_timeline(sms: DataFrame, chats: DataFrame, calls: DataFrame, contact_id: int | None = None) -> DataFrame:
+    """One contact's SMS, chats and calls, newest first, found through the resolved contact_id.
+
+    Unlike a thread on raw text, this gathers every spelling of a correspondent that resolved
+    to the same contact. ``contact_id`` defaults to the contact with the most such rows, ties
+    to the lowest id. Columns as the unified timeline.
+    """
+    parts = [
+        sms.select(F.lit("sms").alias("kind"), F.col("sms_id").alias("item_id"), F.col("time_dt").alias("time"),
+                   F.col("from_to").alias("party"), F.col("text").alias("detail"), "contact_id"),
+        chats.select(F.lit("chat").alias("kind"), F.col("message_id").alias("item_id"),
+                     F.col("time_dt").alias("time"), F.col("sender").alias("party"), F.col("text").alias("detail"),
+                     "contact_id"),
+        calls.select(F.lit("call").alias("kind"), F.col("call_id").alias("item_id"), F.col("time_dt").alias("time"),
+                     F.col("from_to").alias("party"), F.col("call_type").alias("detail"), "contact_id"),
+    ]
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    if contact_id is None:
+        top = (
+            rows.where(F.col("contact_id").isNotNull())
+            .groupBy("contact_id")
+            .count()
+            .orderBy(F.col("count").desc(), F.col("contact_id").asc())
+            .first()
+        )
+        contact_id = None if top is None else top[0]
+    picked = rows.where(F.col("contact_id") == F.lit(contact_id)).drop("contact_id")
+    return ranked(picked, [F.col("time").desc_nulls_last(), F.col("kind").asc(), F.col("item_id").asc()])

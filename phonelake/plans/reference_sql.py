@@ -961,6 +961,32 @@ FROM contacts
 """
 )
 
+CONTACT_TIMELINE_SQL = with_store(
+    f"""
+, t AS (
+  SELECT 'sms' AS kind, sms_id AS item_id, time_dt AS time, from_to AS party, text AS detail, contact_id FROM sms_messages
+  UNION ALL SELECT 'chat', message_id, time_dt, sender, text, contact_id FROM chat_messages
+  UNION ALL SELECT 'call', call_id, time_dt, from_to, call_type, contact_id FROM calls
+), who AS (
+  SELECT contact_id FROM t WHERE contact_id IS NOT NULL GROUP BY contact_id ORDER BY count(*) DESC, contact_id LIMIT 1
+)
+SELECT {_rank('time DESC NULLS LAST, kind, item_id')}, kind, CAST(item_id AS BIGINT) AS item_id, time, party, detail
+FROM t WHERE contact_id IN (SELECT contact_id FROM who)
+"""
+)
+
+DEVICE_BATCH_SUMMARY_SQL = with_store(
+    """
+SELECT CASE WHEN len(string_split(f.path, '/')) >= 3 THEN string_split(f.path, '/')[-3] END AS batch,
+       CASE WHEN len(string_split(f.path, '/')) >= 2 THEN string_split(f.path, '/')[-2] END AS device,
+       CAST(count(*) AS BIGINT) AS files, CAST(sum(f.byte_size) AS BIGINT) AS bytes,
+       CAST(count(*) FILTER (WHERE r.status = 'loaded') AS BIGINT) AS loaded_files,
+       CAST(sum(r.rows_in) AS BIGINT) AS rows_in, CAST(sum(r.duplicates) AS BIGINT) AS duplicates,
+       CAST(sum(r.rejected) AS BIGINT) AS rejected, CAST(sum(r.rows_out) AS BIGINT) AS rows_out
+FROM export_files f LEFT JOIN report r ON f.file_id = r.file_id GROUP BY 1, 2
+"""
+)
+
 # Jobs of :mod:`phonelake.plans.jobs` that have a reference statement above, by job name.
 REFERENCE_QUERIES: tuple[str, ...] = tuple(
     sorted(name[: -len("_SQL")].lower() for name in list(globals()) if name.endswith("_SQL") and name.isupper())

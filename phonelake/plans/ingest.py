@@ -170,13 +170,13 @@ def contact_key(table: str) -> tuple[Column, dict[str, Column]]:
 
 
 def resolve_contacts(
-    w: StepWriter, store: Store, kept: DataFrame, table: str, opts: LoadOptions
+    w: StepWriter, store: Store, rows: DataFrame, table: str, opts: LoadOptions
 ) -> DataFrame:
-    """Stage contacts created by ``kept`` (with a ``__key`` column); return key -> contact_id."""
+    """Stage contacts created by ``rows`` (with a ``__key`` column); return key -> contact_id."""
     _, carry = contact_key(table)
     carry = {k: F.col(f"__c_{k}") for k in carry}
     keys, created, last = resolve_keys(
-        kept,
+        rows,
         "__key",
         ARRIVAL,
         store.table("contacts").select("name", "contact_id"),
@@ -201,11 +201,11 @@ def resolve_contacts(
     return matched.unionByName(staged.select(F.col("name").alias("__key"), "contact_id"))
 
 
-def resolve_locations(w: StepWriter, store: Store, kept: DataFrame, table: str) -> DataFrame:
-    """Stage locations created by ``kept``; return location text -> location_id."""
+def resolve_locations(w: StepWriter, store: Store, rows: DataFrame, table: str) -> DataFrame:
+    """Stage locations created by ``rows``; return location text -> location_id."""
     carry = {"file_id": F.col("file_id"), "line_id": F.col("line_id"), "line_no": F.col("line_no")}
     keys, created, last = resolve_keys(
-        kept,
+        rows,
         "location",
         ARRIVAL,
         store.table("locations"),

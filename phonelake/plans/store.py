@@ -48,7 +48,22 @@ _EXTRA = {
 }
 
 
+# Lines a streaming load has seen: hashes of their cleaned cells, bucketed by file.
+LINE_INDEX = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("line_id", T.LongType()),
+        T.StructField("h1", T.LongType()),
+        T.StructField("h2", T.LongType()),
+        T.StructField("batch", T.StringType()),
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
+
+
 def batch_schema(table: str) -> T.StructType:
+    if table == "_chat_lines":
+        return LINE_INDEX
     if table == "_report":
         return REPORT
     if table == "_quarantine":
@@ -114,6 +129,14 @@ class Store:
     def quarantine(self) -> DataFrame:
         return self._read("_quarantine")
 
+    def line_index(self, buckets: list[int]) -> DataFrame:
+        """Committed line-index rows of the given buckets (only those folders are read)."""
+        committed = self.batches("_chat_lines")
+        if not committed or not buckets:
+            return self.spark.createDataFrame([], LINE_INDEX)
+        index = self.spark.read.schema(LINE_INDEX).parquet(f"{self.root}/_chat_lines")
+        return index.where(F.col("bucket").isin(*buckets) & F.col("batch").isin(*committed))
+
     def max_id(self, table: str) -> int:
         """Largest stored id of a table, from the commit records (no scan of the table)."""
         return max((int(rec["max_ids"].get(table, 0)) for rec in self.log()), default=0)
@@ -148,6 +171,17 @@ class StepWriter:
         self.outputs: dict[str, list[str]] = {}
         self.max_ids: dict[str, int] = {}
 
+    def stage_lines(self, df: DataFrame) -> None:
+        """Append line-index rows (file_id, line_id, h1, h2, bucket) under a new batch id.
+
+        The index is one folder partitioned by bucket; rows of a batch that is never committed
+        stay in it but are ignored, since readers keep only committed batch ids.
+        """
+        batch = uuid.uuid4().hex
+        rows = df.select("file_id", "line_id", "h1", "h2", F.lit(batch).alias("batch"), "bucket")
+        rows.write.mode("append").partitionBy("bucket").parquet(f"{self.store.root}/_chat_lines")
+        self.outputs.setdefault("_chat_lines", []).append(batch)
+
     def stage(self, table: str, df: DataFrame, max_id: int | None = None) -> DataFrame:
         """Write ``df`` as a new batch of ``table`` and return the written rows read back.
 

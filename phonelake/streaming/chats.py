@@ -7,8 +7,11 @@ row may be delivered again later.
 * :func:`start_chat_ingest` stores every micro-batch through the batch loader in one store
   commit named after the batch's epoch. A replayed epoch that was already committed is skipped
   and one that was not is redone from scratch, so every row is stored exactly once and ids
-  continue exactly as a batch load of the same files would number them. Rows already stored
-  (same ``line_id``) and rows repeating a stored row of the same file are dropped first.
+  continue exactly as a batch load of the same files would number them. Lines seen before
+  (same ``line_id``) and rows repeating an earlier row of the same file are dropped first,
+  found in a line index the loader keeps beside the table: file, line id and two independent
+  64-bit hashes of the cleaned cells, in 64 buckets by file, so a batch reads only the buckets
+  of its own files.
 * :func:`start_inbox` keeps each sender's latest message in Spark's state store (an
   update-mode aggregation without a watermark, so late rows are still compared).
 * :func:`start_daily_counts` keeps message counts per messenger and day in the state store,
@@ -54,30 +57,47 @@ class ChatBatchLoader:
         step = f"stream:chat_messages:{epoch_id}"
         if step in self.store.steps():
             return
-        rows = batch.select(*ROW_COLUMNS).dropDuplicates(["line_id"]).checkpoint()
-        # Copies of a line and repeats inside a file share the file, so only stored rows of
-        # the batch's files can match; the semi-join lets Spark prune the rest at runtime.
-        batch_files = rows.select("file_id").distinct()
-        stored = self.store.provenance("chat_messages").join(batch_files, "file_id", "left_semi")
-        rows = rows.join(stored.select("line_id"), "line_id", "left_anti")
-        cleaned = clean_columns(
-            rows.select(*ROW_COLUMNS, *[F.col(c).alias(f"__c_{c}") for c in CELLS]), [f"__c_{c}" for c in CELLS]
-        )
-        prior = stored.select("file_id", *[F.col(c).alias(f"__s_{c}") for c in CELLS])
-        same = reduce(
-            lambda a, b: a & b,
-            [cleaned["file_id"] == prior["file_id"]]
-            + [cleaned[f"__c_{c}"].eqNullSafe(prior[f"__s_{c}"]) for c in CELLS],
-        )
-        fresh = cleaned.join(prior, same, "left_anti").select(*ROW_COLUMNS).checkpoint()
+        rows = batch.select(*ROW_COLUMNS).dropDuplicates(["line_id"])
+        cleaned = clean_columns(rows.select(*ROW_COLUMNS, *[F.col(c).alias(f"__c_{c}") for c in CELLS]), [f"__c_{c}" for c in CELLS])
+        hashed = cleaned.select(
+            *ROW_COLUMNS,
+            line_bucket(F.col("file_id")).alias("bucket"),
+            _cells_hash("a").alias("h1"),
+            _cells_hash("b").alias("h2"),
+        ).checkpoint()
+        # Copies of a line and repeats inside a file share the file, so only the index
+        # buckets of the batch's files are read.
+        buckets = [r[0] for r in hashed.select("bucket").distinct().collect()]
+        seen = self.store.line_index(buckets)
+        fresh = hashed.join(seen.select("line_id"), "line_id", "left_anti")
+        prior = seen.select("file_id", F.col("h1").alias("__p1"), F.col("h2").alias("__p2"))
+        repeat = (fresh["file_id"] == prior["file_id"]) & (fresh["h1"] == prior["__p1"]) & (fresh["h2"] == prior["__p2"])
+        new_rows = fresh.join(prior, repeat, "left_anti")
         w = self.store.begin(step)
-        if not fresh.isEmpty():
-            landing = Landing(self.files, {"chat_rows": fresh})
+        if not new_rows.isEmpty():
+            landing = Landing(self.files, {"chat_rows": new_rows.select(*ROW_COLUMNS)})
             todo = table_files(classify_files(self.files), "chat_messages")
             load_facts(w, self.store, todo, landing, self.opts, "chat_messages", report=False)
+        w.stage_lines(fresh)
         w.commit()
 
 
+BUCKETS = 64
+
+
+def line_bucket(file_id: Column) -> Column:
+    """Index bucket of a file's lines."""
+    return F.pmod(F.xxhash64(file_id), F.lit(BUCKETS)).cast("int")
+
+
+def _cells_hash(salt: str) -> Column:
+    """64-bit hash of a row's cleaned cells, NULL told apart from every text."""
+    parts: list[Column] = [F.lit(salt)]
+    for c in CELLS:
+        parts += [F.col(f"__c_{c}"), F.col(f"__c_{c}").isNull()]
+    return F.xxhash64(*parts)
+
+
 def start_chat_ingest(
     rows: DataFrame,
     files: DataFrame,

@@ -186,3 +186,12 @@ def test_sessions_and_reply_latency_on_made_up_rows(spark):
     r = sms_reply_latency(sms).first()
     assert (r.from_to, r.received, r.replied) == ("x", 3, 2)
     assert r.avg_minutes == pytest.approx(2.5)
+
+
+def test_cross_file_duplicates_tell_null_from_empty(spark):
+    from phonelake.plans.quality import cross_file_duplicates
+
+    # Made-up stored messages: NULL and '' differ; NULL equals NULL.
+    rows = [(1, "A", "t", None, "x"), (2, "A", "t", None, "x"), (3, "A", "t", "", "x"), (4, "A", "t", None, "x"), (5, "B", "t", None, "x")]
+    chats = spark.createDataFrame(rows, "message_id long, messenger string, time string, sender string, text string")
+    assert sorted(tuple(r) for r in cross_file_duplicates(chats).collect()) == [(2, 1), (4, 1)]

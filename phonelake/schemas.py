@@ -27,6 +27,18 @@ ROUTING: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("locations", ("location_text",)),
 )
 
+# Full column lists of the stored tables, derived columns included. Routing on these instead
+# (strict routing) only accepts files that already carry every stored column.
+DECLARED_ROUTING: tuple[tuple[str, tuple[str, ...]], ...] = (
+    ("keylogs", ("application", "time", "time_dt", "text", "package_id")),
+    ("sms_messages", ("sms_type", "time", "time_dt", "from_to", "text", "location_id", "contact_id")),
+    ("chat_messages", ("messenger", "time", "time_dt", "sender", "text", "contact_id")),
+    ("contacts", ("name", "phone_number", "email_id", "last_contacted", "last_contacted_dt")),
+    ("calls", ("call_type", "time", "time_dt", "from_to", "duration", "location_id", "contact_id")),
+    ("installedapps", ("application_name", "package_name", "installed_date")),
+    ("locations", ("location_text",)),
+)
+
 # Landing row table holding the data rows of each stored table's files, and its text columns.
 ROW_TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "contacts": ("contact_rows", ("name", "phone_number", "email_id", "last_contacted")),

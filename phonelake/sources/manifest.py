@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phonelake.functions.cells import normalize_header_name
-from phonelake.schemas import ROUTING
+from phonelake.schemas import DECLARED_ROUTING, ROUTING
 
 # Extensions, compared lower-cased, that the loaders accept.
 ACCEPTED_EXTENSIONS: tuple[str, ...] = ("csv", "xlsx")
@@ -31,9 +31,12 @@ def normalized_header(header: Column) -> Column:
     return F.transform(header, lambda h: normalize_header_name(h))
 
 
-def routed_table(names: Column, strict_signatures: dict[str, tuple[str, ...]] | None = None) -> Column:
-    """First stored table whose signature is contained in the normalised header names, else NULL."""
-    routing = strict_signatures.items() if strict_signatures else ROUTING
+def routed_table(names: Column, strict: bool = False) -> Column:
+    """First stored table whose signature is contained in the normalised header names, else NULL.
+
+    ``strict`` routes on the stored tables' full column lists, derived columns included.
+    """
+    routing = DECLARED_ROUTING if strict else ROUTING
     expr = None
     for table, signature in routing:
         sig = F.array(*[F.lit(s) for s in signature])
@@ -58,9 +61,11 @@ def normalize_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def route_by_header(files: DataFrame) -> DataFrame:
+def route_by_header(files: DataFrame, strict: bool = False) -> DataFrame:
     """file_id, target_table: the stored table the file's rows belong to, or NULL."""
-    return files.select("file_id", routed_table(normalized_header(F.col("header"))).alias("target_table"))
+    return files.select(
+        "file_id", routed_table(normalized_header(F.col("header")), strict).alias("target_table")
+    )
 
 
 def classify_files(files: DataFrame) -> DataFrame:

@@ -120,3 +120,15 @@ def test_admission_and_routing(spark):
     df = spark.createDataFrame([(h,) for h in headers], "h array<string>")
     got = [r[0] for r in df.select(routed_table(F.transform("h", normalize_header_name))).collect()]
     assert got == ["keylogs", "chat_messages", None, "keylogs", "calls", None, None]
+
+
+def test_strict_routing_needs_every_stored_column(spark):
+    headers = [
+        ["Messenger", "Time", "Sender", "Text"],
+        ["messenger", "time", "time_dt", "sender", "text", "contact_id"],
+        ["Location Text"],
+    ]
+    df = spark.createDataFrame([(h,) for h in headers], "h array<string>")
+    names = F.transform("h", normalize_header_name)
+    got = [tuple(r) for r in df.select(routed_table(names), routed_table(names, strict=True)).collect()]
+    assert got == [("chat_messages", None), ("chat_messages", "chat_messages"), ("locations", "locations")]

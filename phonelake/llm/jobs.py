@@ -7,13 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phonelake.llm import decontamination, personal_data, pieces, quality, secrets, simhash
+from phonelake.llm import decontamination, language_model, neighbours, personal_data, pieces, quality, repeats, secrets, simhash
+from phonelake.session import ship_library
 
 #: Documents scored at least this are kept.
 QUALITY_THRESHOLD = 0.7
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder; also makes this package importable on the executors."""
+    ship_library(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -67,3 +70,19 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     decoded = pieces.with_decoded(pieces.with_pieces(docs, model), model)
     return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), F.col("text").eqNullSafe(F.col("decoded")).alias("round_trip"), "pieces")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest others of every twentieth embedding."""
+    return neighbours.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document, from a model that never saw fold 2 of 7."""
+    return language_model.score_texts(table(spark, folder, "documents"), fold("doc_id", 7) == 2)
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages of 50 words that an earlier one holds are gone."""
+    kept = repeats.without_repeats(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

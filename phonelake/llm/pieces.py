@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from phonelake.llm.words import CODES, powers, prefix_hashes, range_codes, range_hashes, row_slices, text_buffers
 
-_MARK, _SLICE, _SHIFT = "▁", 8 << 20, np.uint64(44)
+_MARK, _SLICE, _SHIFT = "▁", 1 << 20, np.uint64(44)
 
 
 @dataclass
@@ -184,7 +184,10 @@ def with_decoded(docs: DataFrame, pieces: Pieces, column: str = "pieces", text:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = decode_pieces(batch.column(batch.schema.get_field_index(column)), shared.value)
-            yield pa.RecordBatch.from_arrays([*batch.columns, made], [*batch.schema.names, text])
+            offsets = np.asarray(batch.column(batch.schema.get_field_index(column)).offsets)
+            for lo, hi in row_slices(offsets, _SLICE // 8):
+                part = batch.slice(lo, hi - lo)
+                made = decode_pieces(part.column(part.schema.get_field_index(column)), shared.value)
+                yield pa.RecordBatch.from_arrays([*part.columns, made], [*part.schema.names, text])
 
     return docs.mapInArrow(decode, T.StructType([*docs.schema.fields, T.StructField(text, T.StringType())]))

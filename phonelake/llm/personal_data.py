@@ -3,8 +3,8 @@
 Patterns find emails, IP addresses, payment cards and phone numbers. The field then labels every
 word that holds a digit or an ``@``: neighbours share a chain potential, and words that repeat
 elsewhere in the document share a skip potential, so that loopy message passing gives all
-mentions of one thing the same label. Potentials are estimated from how the patterns label the
-whole corpus. Words that it labels but no pattern covered are added as spans of their own.
+mentions of one thing the same label. Other potentials are estimated from how the patterns label
+the whole corpus. Words that it labels but no pattern covered are added as spans of their own.
 
 Null and empty texts have no spans. Offsets are code points, the end exclusive.
 """
@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 KINDS = ("email", "ip", "card", "phone")
 _LABELS = len(KINDS) + 1  # 0: not personal
 _ROUNDS, _SURE = 8, 0.95
+_AGREEMENT, _HELD = 4.0, 20.0
 _BUCKETS = 4096
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -112,34 +113,39 @@ class Mentions:
         self.edges = [np.array(e, np.int64).reshape(-1, 2) for e in (chain, skip)]
 
     def counts(self) -> Counter:
-        """How often labels occur with features (tables 0, 1), neighbours (2) and repeats (3)."""
+        """How often labels occur with features (tables 0 and 1) and with neighbours' labels (2)."""
         found: Counter = Counter()
         for k in range(2):
             found.update((k, int(v), int(y)) for v, y in zip(self.features[:, k], self.labels))
-            found.update((k + 2, int(a), int(b)) for a, b in self.labels[self.edges[k]])
+        found.update((2, int(a), int(b)) for a, b in self.labels[self.edges[0]])
         return found
 
 
 class SkipChainField:
-    """Log potentials of labels with features, chain neighbours and repeated words."""
+    """Log potentials of labels with features, chain neighbours and repeated words.
+
+    Patterns leave the very mentions unlabelled that the field is to find, so the agreement of
+    repeated words is a constant instead of a count, and labels given by a pattern are held.
+    """
 
     def __init__(self, counts: dict[tuple[int, int, int], int]):
-        seen = [np.zeros((_BUCKETS, _LABELS)), np.zeros((_BUCKETS, _LABELS)), np.zeros((_LABELS, _LABELS)), np.zeros((_LABELS, _LABELS))]
+        seen = [np.zeros((_BUCKETS, _LABELS)), np.zeros((_BUCKETS, _LABELS)), np.zeros((_LABELS, _LABELS))]
         for (table, a, b), n in counts.items():
             seen[table][a, b] += n
         prior = seen[0].sum(0) + 1
         self.prior = np.log(prior / prior.sum())
         smooth = prior / prior.sum()
         self.nodes = [np.log((t + smooth) / (t.sum(1, keepdims=True) + 1)) - self.prior for t in seen[:2]]
-        self.edges = []
-        for table in seen[2:]:
-            both = table + table.T + np.outer(smooth, smooth) + 0.1 * np.eye(_LABELS)
-            share = both / both.sum()
-            self.edges.append(np.log(share) - np.log(share.sum(1))[:, None] - np.log(share.sum(0))[None])
+        both = seen[2] + seen[2].T + np.outer(smooth, smooth) + 0.1 * np.eye(_LABELS)
+        share = both / both.sum()
+        chain = np.log(share) - np.log(share.sum(1))[:, None] - np.log(share.sum(0))[None]
+        self.edges = [chain, np.diag([0.0] + [_AGREEMENT] * len(KINDS))]
 
     def beliefs(self, m: Mentions) -> np.ndarray:
         """Label probabilities of every word after loopy message passing."""
         own = self.prior + self.nodes[0][m.features[:, 0]] + 0.5 * self.nodes[1][m.features[:, 1]]
+        given = np.flatnonzero(m.labels)
+        own[given, m.labels[given]] += _HELD
         pairs = np.concatenate([e for e in m.edges] + [e[:, ::-1] for e in m.edges])
         if len(pairs):
             sizes = [len(e) for e in m.edges]
@@ -182,7 +188,7 @@ class SkipChainField:
 def fit_field(docs: DataFrame, text: str = "text") -> SkipChainField:
     """Estimate the potentials from the pattern labels of all documents.
 
-    Only label counts are collected: at most ``2 * 4096 * 5 + 2 * 25`` of them at any input size.
+    Only label counts are collected: at most ``2 * 4096 * 5 + 25`` of them at any input size.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

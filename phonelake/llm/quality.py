@@ -106,6 +106,23 @@ def _tree(gradient: np.ndarray, weight: np.ndarray, splits: int) -> np.ndarray:
     return out
 
 
+def _quadrants(gradient: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Leaf value of every cell for the best pair of cuts, one on each feature."""
+
+    def sums(grid: np.ndarray) -> list[np.ndarray]:
+        low = grid.cumsum(0).cumsum(1)
+        rows, columns = low[:, -1:] - low, low[-1:] - low
+        return [low, rows, columns, low[-1, -1] - low - rows - columns]
+
+    leaves = [(g, g / (h + 1)) for g, h in zip(sums(gradient), sums(weight))]
+    cut = np.unravel_index(sum(g * value for g, value in leaves).argmax(), gradient.shape)
+    low, rows, columns, rest = (value[cut] for _, value in leaves)
+    out = np.full(gradient.shape, rest)
+    out[: cut[0] + 1], out[:, : cut[1] + 1] = rows, columns
+    out[: cut[0] + 1, : cut[1] + 1] = low
+    return out
+
+
 def fit_additive_model(
     features: np.ndarray, labels: np.ndarray, bins: int = 24, rounds: int = 120, pairs: int = 6, rate: float = 0.15
 ) -> QualityModel:
@@ -144,11 +161,7 @@ def fit_additive_model(
         table = np.zeros((len(model.tables[a]), len(model.tables[b])))
         for _ in range(rounds // 4):
             g, h = grid(a, b)
-            rows = _tree(g.sum(1), h.sum(1), 1)  # cut on one feature, then on the other within each part
-            leaf = np.zeros_like(table)
-            for value in np.unique(rows):
-                part = rows == value
-                leaf[part] = _tree(g[part].sum(0), h[part].sum(0), 1)
+            leaf = _quadrants(g, h)
             table += rate * leaf
             total += rate * leaf[at[:, a], at[:, b]]
         model.pairs.append((a, b, table))

@@ -184,7 +184,8 @@ def sms_reply_latency(sms: DataFrame) -> DataFrame:
     events = received.select("from_to", "time_dt", F.lit(0).alias("kind"), "n").unionByName(
         sent.select("from_to", "time_dt", F.lit(1).alias("kind"), F.lit(0).cast("long").alias("n"))
     )
-    w = Window.partitionBy("from_to").orderBy("time_dt", "kind").rowsBetween(0, Window.unboundedFollowing)
+    # Read from the latest back, the next reply is a running minimum: one pass per correspondent.
+    w = Window.partitionBy("from_to").orderBy(F.desc("time_dt"), F.desc("kind")).rowsBetween(Window.unboundedPreceding, 0)
     reply = F.min(F.when(F.col("kind") == 1, F.col("time_dt"))).over(w)
     paired = events.select("from_to", "time_dt", "kind", "n", reply.alias("reply")).where(F.col("kind") == 0)
     wait_ntz = F.timestamp_diff("SECOND", F.col("time_dt"), F.col("reply")) / 60.0

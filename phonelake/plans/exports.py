@@ -44,16 +44,17 @@ def export_columns(table: str) -> list[str]:
 
 
 def write_cleaned_csv(rows: DataFrame, files: DataFrame, table: str, folder: str, stamp: str) -> None:
-    """Write stored rows (with provenance) of one table as one CSV folder per source file."""
+    """Write stored rows (with provenance) of one table as one CSV per source file.
+
+    ``files`` lists all files to write; those without rows get a CSV that holds just the header.
+    """
     named = rows.join(files.select("file_id", base_name(F.col("path")).alias("__base")), "file_id").select(
         F.concat(F.col("__base"), F.lit("_cleaned_"), F.lit(stamp)).alias("cleaned_file"),
         "file_id",
         "line_no",
         *export_columns(table),
     )
-    ordered = named.repartitionByRange("cleaned_file", "file_id", "line_no").sortWithinPartitions(
-        "cleaned_file", "file_id", "line_no"
-    )
+    ordered = named.repartition("file_id").sortWithinPartitions("cleaned_file", "file_id", "line_no")
     (
         ordered.drop("line_no")
         .write.mode("append")
@@ -61,6 +62,12 @@ def write_cleaned_csv(rows: DataFrame, files: DataFrame, table: str, folder: str
         .options(**CSV_WRITE_OPTIONS)
         .csv(folder)
     )
+    empty = files.join(rows.select("file_id"), "file_id", "left_anti").select(
+        F.lit(",".join(export_columns(table))).alias("value"),
+        F.concat(base_name(F.col("path")), F.lit("_cleaned_"), F.lit(stamp)).alias("cleaned_file"),
+        "file_id",
+    )
+    empty.write.mode("append").partitionBy("cleaned_file", "file_id").text(folder)
 
 
 def export_committed(store: Store, folder: str, stamp: str | None = None) -> None:

@@ -74,6 +74,12 @@ def prepared_rows(landing: Landing, files: DataFrame, table: str, each_line_once
     return clean_columns(rows, list(cols))
 
 
+def with_time(rows: DataFrame, column: str, source: str, opts: LoadOptions) -> DataFrame:
+    """Add the parsed time of ``source``; rows from workbooks may bring a date of their own."""
+    time = parse_export_time(F.col(source), opts.year, cleaned=True)
+    return rows.withColumn(column, F.coalesce("date_cell", time) if "date_cell" in rows.columns else time)
+
+
 def _report(files_t: DataFrame, rows: DataFrame, stored: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     """Per-file counts; rows_in counts distinct line_ids, shuffling only (file_id, line_id)."""
     rows_in = rows.select("file_id", "line_id").distinct().groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_in"))
@@ -110,9 +116,7 @@ def _as_of_columns(opts: LoadOptions) -> dict[str, Column]:
 
 # -- dimension and plain tables ----------------------------------------------------------------
 def load_contacts(w: StepWriter, store: Store, files: DataFrame, landing: Landing, opts: LoadOptions) -> None:
-    rows = prepared_rows(landing, files, "contacts", each_line_once=False).withColumn(
-        "last_contacted_dt", parse_export_time(F.col("last_contacted"), opts.year, cleaned=True)
-    )
+    rows = with_time(prepared_rows(landing, files, "contacts", each_line_once=False), "last_contacted_dt", "last_contacted", opts)
     kept = first_of_repeats(rows, ["name", "phone_number", "email_id", "last_contacted"]).checkpoint()
     rejected = w.stage("_quarantine", kept.where(F.col("name").isNull()))
     good = kept.where(F.col("name").isNotNull())
@@ -130,9 +134,7 @@ def load_locations(w: StepWriter, store: Store, files: DataFrame, landing: Landi
 
 
 def load_installed_apps(w: StepWriter, store: Store, files: DataFrame, landing: Landing, opts: LoadOptions) -> None:
-    rows = prepared_rows(landing, files, "installedapps", each_line_once=False).withColumn(
-        "installed_date", parse_export_time(F.col("installed_date"), opts.year, cleaned=True)
-    )
+    rows = with_time(prepared_rows(landing, files, "installedapps", each_line_once=False), "installed_date", "installed_date", opts)
     kept = first_of_repeats(rows, ["application_name", "package_name", "installed_date"])
     numbered, last = numbered_rows(kept, arrival_order(), "package_id", store.max_id("installedapps"))
     stored = w.stage("installedapps", numbered, last)
@@ -140,10 +142,8 @@ def load_installed_apps(w: StepWriter, store: Store, files: DataFrame, landing:
 
 
 def load_keylogs(w: StepWriter, store: Store, files: DataFrame, landing: Landing, opts: LoadOptions) -> None:
-    rows = (
-        prepared_rows(landing, files, "keylogs", each_line_once=False)
-        .withColumn("time_dt", parse_export_time(F.col("time"), opts.year, cleaned=True))
-        .withColumn("package_id", parse_package_id(F.col("package_id")))
+    rows = with_time(prepared_rows(landing, files, "keylogs", each_line_once=False), "time_dt", "time", opts).withColumn(
+        "package_id", parse_package_id(F.col("package_id"))
     )
     kept = first_of_repeats(rows, ["application", "time", "text", "package_id"])
     numbered, last = numbered_rows(kept, arrival_order(), "keylog_id", store.max_id("keylogs"))
@@ -227,9 +227,7 @@ def load_facts(
     w: StepWriter, store: Store, files: DataFrame, landing: Landing, opts: LoadOptions, table: str, report: bool = True
 ) -> None:
     """SMS, chats or calls: parse, deduplicate in file, resolve keys, number and stage."""
-    rows = prepared_rows(landing, files, table, each_line_once=False).withColumn(
-        "time_dt", parse_export_time(F.col("time"), opts.year, cleaned=True)
-    )
+    rows = with_time(prepared_rows(landing, files, table, each_line_once=False), "time_dt", "time", opts)
     key, carry = contact_key(table)
     rows = rows.withColumn("__key", key)
     for name, expr in carry.items():

@@ -20,6 +20,7 @@ from phonelake.plans.ingest import LoadOptions, ingest
 from phonelake.plans.store import Store
 from phonelake.schemas import LOAD_ORDER, ROW_TABLES
 from phonelake.session import new_folder, shared_dir
+from phonelake.sources.contents import read_contents
 from phonelake.sources.landing import read_landing
 from phonelake.sources.manifest import admit_files as _admit
 from phonelake.sources.manifest import header_layouts as _layouts
@@ -80,6 +81,14 @@ def loaded_store(
     return store
 
 
+def ingest_raw_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Load whole export files from their bytes into a store of their own; one row per file and data row."""
+    landing, lines = read_contents(spark.read.parquet(f"{folder}/raw_files.parquet"))
+    root = new_folder(spark, "raw-exports")
+    ingest(landing, Store(spark, f"{root}/store"), export_root=f"{root}/cleaned")
+    return lines
+
+
 def stored(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     store = loaded_store(spark, folder)
     return {t: store.table(t) for t in LOAD_ORDER}

@@ -15,6 +15,7 @@ XML, shared strings and inline strings.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import zipfile
@@ -100,6 +101,32 @@ def _column_index(ref: str) -> int:
     return n - 1
 
 
+class DateText(str):
+    """Text of a date cell, ``yyyy-MM-dd HH:mm:ss``, told apart from typed text."""
+
+
+# Built-in number formats that show a date or a time.
+_DATE_FORMATS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
+
+
+def _date_styles(styles: bytes) -> list[bool]:
+    """For every cell style of a workbook whether its number format is a date."""
+    root = ElementTree.fromstring(styles)
+    custom = {}
+    for f in root.iterfind("m:numFmts/m:numFmt", _NS):
+        code = re.sub(r'"[^"]*"|\\.|\[[^\]]*\]', "", f.get("formatCode", ""))
+        custom[int(f.get("numFmtId"))] = bool(re.search("[dmyhs]", code, re.IGNORECASE))
+    ids = [int(xf.get("numFmtId", 0)) for xf in root.iterfind("m:cellXfs/m:xf", _NS)]
+    return [custom.get(i, i in _DATE_FORMATS) for i in ids]
+
+
+def _date_text(days: str, first_day: dt.datetime) -> str:
+    try:
+        return DateText(first_day + dt.timedelta(seconds=round(float(days) * 86400)))
+    except (ValueError, OverflowError):
+        return days
+
+
 def _number_text(v: str) -> str:
     """Numbers as a spreadsheet shows them: whole numbers without a decimal part."""
     try:
@@ -120,7 +147,11 @@ def read_first_sheet(content: bytes) -> list[list[str | None]]:
             root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
             for si in root.findall("m:si", _NS):
                 shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+        is_date = _date_styles(z.read("xl/styles.xml")) if "xl/styles.xml" in names else []
         workbook = ElementTree.fromstring(z.read("xl/workbook.xml"))
+        settings = workbook.find("m:workbookPr", _NS)
+        late = settings is not None and settings.get("date1904") in ("1", "true")
+        first_day = dt.datetime(1904, 1, 1) if late else dt.datetime(1899, 12, 30)
         first = workbook.find("m:sheets/m:sheet", _NS)
         target = "xl/worksheets/sheet1.xml"
         if first is not None and "xl/_rels/workbook.xml.rels" in names:
@@ -147,6 +178,8 @@ def read_first_sheet(content: bytes) -> list[list[str | None]]:
                 text = shared[int(v.text)]
             elif kind in ("str", "b", "e"):
                 text = v.text
+            elif int(c.get("s", 0)) < len(is_date) and is_date[int(c.get("s", 0))]:
+                text = _date_text(v.text, first_day)
             else:
                 text = _number_text(v.text)
             cells[idx] = text
@@ -155,6 +188,14 @@ def read_first_sheet(content: bytes) -> list[list[str | None]]:
     return rows
 
 
+def header_cells(row: list[str | None]) -> list[str]:
+    """A header row's cells, blank ones as '' so that later columns keep their place."""
+    cells = [h or "" for h in row]
+    while cells and not cells[-1]:
+        cells.pop()
+    return cells
+
+
 def _decoder(header_rows: bool):
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -169,7 +210,7 @@ def _decode_batch(batch: pd.DataFrame, header_rows: bool) -> pd.DataFrame:
         sheet = read_first_sheet(bytes(content))
         if not sheet:
             continue
-        header = [h for h in sheet[0] if h is not None]
+        header = header_cells(sheet[0])
         if header_rows:
             out.append((path, 0, header, header))
         for n, row in enumerate(sheet[1:], start=1):

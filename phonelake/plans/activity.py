@@ -9,7 +9,7 @@ key, however many messages a key has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phonelake.plans.listings import OWNER
@@ -224,3 +224,34 @@ def approx_call_duration_quantiles(calls: DataFrame, accuracy: int = 10000) -> D
         F.col("__q")[1].alias("p90"),
         F.col("__q")[2].alias("p99"),
     )
+
+
+def apply_key_marks(text: Column) -> Column:
+    """The text that key marks leave: [ENTER] and [TAB] type a character, [BKSP] deletes the last one."""
+    typed = F.replace(F.replace(text, F.lit("[ENTER]"), F.lit("\n")), F.lit("[TAB]"), F.lit("\t"))
+    parts = F.split(typed, r"\[BKSP\]", -1)
+    return F.aggregate(
+        F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))),
+        F.get(parts, 0),
+        lambda kept, part: F.concat(F.substring(kept, F.lit(1), F.length(kept) - 1), part),
+    )
+
+
+def typed_text(logs: list[DataFrame]) -> DataFrame:
+    """application, minute, entries, text: what was typed per application and minute.
+
+    ``logs`` are read one after another, each with id, application, time, time_dt and text, in
+    order of id. Rows that repeat an earlier one's application, time and text do not count.
+    """
+    rows = logs[0].select(F.lit(0).alias("log"), "id", "application", "time", "time_dt", "text")
+    for n, log in enumerate(logs[1:], 1):
+        rows = rows.unionByName(log.select(F.lit(n).alias("log"), "id", "application", "time", "time_dt", "text"))
+    firsts = rows.groupBy("application", "time", "text").agg(F.min(F.struct("log", "id", "time_dt")).alias("first"))
+    typed = firsts.select("application", F.col("first.time_dt").alias("minute"), "first", apply_key_marks(F.col("text")).alias("typed"))
+    texts = F.array_sort(F.collect_list(F.when(F.col("typed").isNotNull(), F.struct("first.log", "first.id", "typed"))))
+    return typed.groupBy("application", "minute").agg(F.count(F.lit(1)).alias("entries"), texts.alias("texts")).select(
+        "application",
+        "minute",
+        "entries",
+        F.when(F.size("texts") > 0, F.array_join(F.col("texts.typed"), "\n")).alias("text"),
+    )

@@ -37,11 +37,11 @@ def identifiers(contacts: DataFrame) -> DataFrame:
     )
 
 
-def identity_clusters(contacts: DataFrame, max_rounds: int = 100) -> DataFrame:
+def identity_clusters(contacts: DataFrame) -> DataFrame:
     """contact_id, cluster_id (lowest contact_id of its cluster), size."""
     edges = identifiers(contacts).checkpoint()
     labels = contacts.select("contact_id", F.col("contact_id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         per_ident = edges.join(labels, "contact_id").groupBy("ident").agg(F.min("label").alias("m"))
         reached = edges.join(per_ident, "ident").groupBy("contact_id").agg(F.min("m").alias("m"))
         step = labels.join(reached, "contact_id", "left").select(

@@ -14,6 +14,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phonelake.functions import clean_columns, parse_export_time
 from phonelake.plans import activity, identity, listings, quality, reports, rowjobs, search
 from phonelake.plans.exports import export_committed, exported_counts, write_json_lines
 from phonelake.plans.ingest import LoadOptions, ingest
@@ -451,3 +452,11 @@ def contact_timeline(spark: SparkSession, folder: str, contact_id: int | None =
 
 def device_batch_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quality.device_batch_summary(read_landing(spark, folder).files, loaded_store(spark, folder).report())
+
+
+def keylog_text_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Text typed per application and minute, from the stored keylogs and the second exporter's log."""
+    stored_logs = loaded_store(spark, folder).table("keylogs").withColumnRenamed("keylog_id", "id")
+    more = clean_columns(spark.read.parquet(f"{folder}/keystroke_rows.parquet"), ["application", "time", "text"])
+    more = more.withColumn("time_dt", parse_export_time(F.col("time"), cleaned=True)).withColumnRenamed("line_id", "id")
+    return activity.typed_text([stored_logs, more])

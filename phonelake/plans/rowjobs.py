@@ -75,7 +75,8 @@ def assign_surrogate_keys(landing: Landing, start: int = 0) -> DataFrame:
         (F.col("status") == "loaded") & (F.col("target_table") == "chat_messages")
     )
     kept = dedupe_rows_in_file(landing).join(files.select("file_id", "received_at"), "file_id")
-    return with_consecutive_ids(kept, arrival_order(), "message_id", start).select("line_id", "message_id")
+    placed = kept.select("line_id", *(c for c in ARRIVAL if c != "line_id"))  # texts stay out of the sort
+    return with_consecutive_ids(placed, arrival_order(), "message_id", start).select("line_id", "message_id")
 
 
 def listed_contacts(store: Store) -> DataFrame:

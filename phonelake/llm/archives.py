@@ -183,7 +183,6 @@ def write_warc(converted: DataFrame, path: str, records_per_file: int = 5000) ->
         converted.select(F.concat(header.cast("binary"), body).cast("string").alias("value"))
         .write.option("lineSep", _END.decode())
         .option("compression", "gzip")
-        .option("zlib.compress.level", "BEST_SPEED")
         .option("maxRecordsPerFile", records_per_file)
         .text(path)
     )

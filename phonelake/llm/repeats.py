@@ -29,6 +29,7 @@ WINDOW, GRAM = 50, 8
 #: Different stretches of one anchor that a single automaton takes.
 SHARD_STRETCHES = 2000
 
+
 def _least(values: np.ndarray, span: int) -> np.ndarray:
     """Minimum of every ``span`` consecutive values."""
     done = 1
@@ -38,6 +39,7 @@ def _least(values: np.ndarray, span: int) -> np.ndarray:
         done += step
     return values
 
+
 def stretches(w: Words) -> tuple[np.ndarray, ...]:
     """(row, anchor, first window, windows, hash of all words) of every stretch."""
     anchors = _least(gram_hashes(w.hashes, GRAM), WINDOW - GRAM + 1) if len(w.hashes) >= WINDOW else np.zeros(0, np.uint64)
@@ -53,6 +55,7 @@ def stretches(w: Words) -> tuple[np.ndarray, ...]:
     content = range_hashes(prefix_hashes(w.hashes), begin, begin + count + WINDOW - 1)
     return row[first], anchors[first], begin - w.bounds[row[first]], count, content
 
+
 class SuffixAutomaton:
     """All substrings of the sequences added so far."""
 
@@ -108,6 +111,7 @@ class SuffixAutomaton:
                     found.append([at - size, at])
         return [tuple(x) for x in found]
 
+
 def _repeats_in_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (anchor, key, first, words) sorted by anchor and key: ranges an earlier key holds."""
     anchor = key = automaton = None
@@ -128,6 +132,7 @@ def _repeats_in_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         columns = list(zip(*found)) or [(), (), ()]
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["key", "first", "last"])
 
+
 def _row_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for w in word_slices(batch.column(1), lower=False):
@@ -136,6 +141,7 @@ def _row_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             keys = batch.column(0).take(pa.array(w.first + row))
             yield pa.RecordBatch.from_arrays([keys, *map(pa.array, columns)], ["key", "anchor", "content", "first", "windows"])
 
+
 def _with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of the listed stretches of every text."""
     for batch in batches:
@@ -150,6 +156,7 @@ def _with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.bool_()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["anchor", "key", "first", "words", "many"])
 
+
 def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every window of every stretch by its hash."""
     for batch in batches:
@@ -158,6 +165,7 @@ def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             at = np.arange(first, first + len(hashes))
             yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.full(len(at), key)), pa.array(at)], ["window", "key", "first"])
 
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """(key, first, last): word ranges of documents (key, text) that earlier documents hold."""
     found = docs.mapInArrow(_row_stretches, "key long, anchor long, content long, first long, windows long").checkpoint()
@@ -189,6 +197,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     single = windows.join(earliest, "window").where("key > least").select("key", "first", (F.col("first") + WINDOW).alias("last"))
     return whole.unionAll(partly).unionAll(single)
 
+
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document its key, ``n_words``, ``n_removed`` and ``kept``: the other words, space-joined."""
     docs = docs.select(F.col(key).cast("long").alias("key"), text)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from phonelake.functions.display import iso_text
-from phonelake.plans.store import Store
-from phonelake.schemas import PRIMARY_KEY, STORED
+from phonelake.plans.store import Store, batch_schema
+from phonelake.schemas import PRIMARY_KEY, REPORT, STORED
 from phonelake.sources.manifest import file_name
 
 CSV_WRITE_OPTIONS = {
@@ -70,6 +70,17 @@ def write_cleaned_csv(rows: DataFrame, files: DataFrame, table: str, folder: str
     empty.write.mode("append").partitionBy("cleaned_file", "file_id").text(folder)
 
 
+def step_rows(store: Store, rec: dict, table: str) -> DataFrame:
+    """Rows stored from the files that a load step reported, those that a stream stored before it included."""
+    rows = store.spark.read.schema(batch_schema(table)).parquet(*rec["outputs"][table])
+    if table in ("contacts", "locations"):
+        return rows.where(F.col("origin") == table)
+    if not store.batches(table, "stream:"):
+        return rows
+    files = store.spark.read.schema(REPORT).parquet(*rec["outputs"]["_report"]).select("file_id")
+    return rows.unionByName(store.provenance(table, "stream:").join(files, "file_id", "left_semi"))
+
+
 def export_committed(store: Store, folder: str, stamp: str | None = None) -> None:
     """Export every committed table step not yet exported, then record it."""
     stamp = stamp or _dt.datetime.now().strftime("%Y%m%d_%H%M%S")
@@ -83,9 +94,7 @@ def export_committed(store: Store, folder: str, stamp: str | None = None) -> Non
         reports = rec["outputs"].get("_report", [])
         if not paths:
             continue
-        rows = spark.read.parquet(*paths)
-        if table in ("contacts", "locations"):
-            rows = rows.where(F.col("origin") == table)
+        rows = step_rows(store, rec, table)
         files = spark.read.parquet(*reports).select("file_id", "path")
         write_cleaned_csv(rows, files, table, folder, stamp)
         w = store.begin(f"export:{table}:{rec['seq']}")
@@ -108,9 +117,7 @@ def exported_counts(store: Store) -> DataFrame:
         paths = by_seq[seq]["outputs"].get(table, [])
         if not paths:
             continue
-        rows = spark.read.parquet(*paths)
-        if table in ("contacts", "locations"):
-            rows = rows.where(F.col("origin") == table)
+        rows = step_rows(store, by_seq[seq], table)
         parts.append(rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_written")))
     if not parts:
         return spark.createDataFrame([], "file_id bigint, rows_written bigint")

@@ -16,7 +16,8 @@ keylogs, sms_messages, chat_messages, calls -- and for each one:
 
 Files whose step is already committed are skipped, so a stopped load is resumed by running it
 again with the same inputs, and a later load of new files continues every id sequence and
-reuses the contacts and locations stored before.
+reuses the contacts and locations stored before. Of files that a stream has begun to store, only
+the rows it has not stored are added.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from __future__ import annotations
 import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -223,6 +226,20 @@ def resolve_locations(w: StepWriter, store: Store, rows: DataFrame, table: str)
     return matched.unionByName(staged.select(F.col("location_text").alias("location"), "location_id"))
 
 
+def streamed_rows(store: Store, files: DataFrame, table: str) -> DataFrame | None:
+    """Rows of the given files that streams have stored; None when no stream has filled the table."""
+    if not store.batches(table, "stream:"):
+        return None
+    return store.provenance(table, "stream:").join(table_files(files, table).select("file_id"), "file_id", "left_semi")
+
+
+def look_up(facts: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Left join of facts with a key table. Rows without a key are spread over all tasks by their line."""
+    spread = facts.withColumn("__spread", F.xxhash64(key, F.when(F.col(key).isNull(), F.col("line_id"))))
+    keyed = ids.withColumn("__spread", F.xxhash64(key, F.lit(None).cast("long")))
+    return spread.join(keyed, [key, "__spread"], "left").drop("__spread")
+
+
 def load_facts(
     w: StepWriter, store: Store, files: DataFrame, landing: Landing, opts: LoadOptions, table: str, report: bool = True
 ) -> None:
@@ -243,18 +260,25 @@ def load_facts(
     # are found before resolution and only the kept rows are joined. New keys are found from
     # all rows (a repeat never appears before its first copy), reading only key columns.
     kept = first_of_repeats(rows, dedupe_on)
+    streamed = streamed_rows(store, files, table) if report else None
+    if streamed is not None:
+        cells = ["file_id", *dedupe_on[:-1]]
+        held = streamed.select(*[F.col(c).alias(f"__s_{c}") for c in cells])
+        kept = kept.join(held, reduce(and_, [F.col(c).eqNullSafe(F.col(f"__s_{c}")) for c in cells]), "left_anti")
     # Contacts and locations are resolved independently, so both run at once.
     with ThreadPoolExecutor(max_workers=2) as pool:
         contacts_done = pool.submit(resolve_contacts, w, store, rows, table, opts)
         locations_done = pool.submit(resolve_locations, w, store, rows, table) if table != "chat_messages" else None
         contact_ids = contacts_done.result()
         location_ids = locations_done.result() if locations_done is not None else None
-    facts = kept.join(contact_ids, "__key", "left")
+    facts = look_up(kept, contact_ids, "__key")
     if location_ids is not None:
-        facts = facts.join(location_ids, "location", "left")
+        facts = look_up(facts, location_ids, "location")
     numbered, last = numbered_rows(facts, arrival_order(), PRIMARY_KEY[table], store.max_id(table))
     stored = w.stage(table, numbered, last)
     if report:
+        if streamed is not None:
+            stored = stored.select("file_id").unionByName(streamed.select("file_id"))
         w.stage("_report", _report(table_files(files, table), rows, stored))
 
 

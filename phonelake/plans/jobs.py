@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phonelake.functions import clean_columns, parse_export_time
-from phonelake.plans import activity, identity, listings, quality, reports, rowjobs, search
+from phonelake.plans import activity, identity, listings, quality, reports, rowjobs, search, upkeep
 from phonelake.plans.exports import export_committed, exported_counts, write_json_lines
 from phonelake.plans.ingest import LoadOptions, ingest
 from phonelake.plans.store import Store
@@ -62,17 +62,22 @@ def landing_fingerprint(spark: SparkSession, folder: str) -> str:
 
 
 def loaded_store(
-    spark: SparkSession, folder: str, tables: tuple[str, ...] = LOAD_ORDER, opts: LoadOptions = LoadOptions()
+    spark: SparkSession,
+    folder: str,
+    tables: tuple[str, ...] = LOAD_ORDER,
+    opts: LoadOptions = LoadOptions(),
+    purpose: str = "",
 ) -> Store:
     """The store holding the landing folder's data, loaded now if needed.
 
     ``tables`` loads only some tables, in load order, for stores that must look as they did
-    before the other tables were loaded.
+    before the other tables were loaded. A job that adds to its store names its ``purpose`` and
+    gets one of its own.
     """
     key = landing_fingerprint(spark, folder)
     stamp = opts.as_of.replace(" ", "T").replace(":", "")
     subset = "all" if tables == LOAD_ORDER else "-".join(t for t in LOAD_ORDER if t in tables)
-    root = f"{shared_dir(spark)}/phonelake/stores/{key}-{LOADER_VERSION}-{opts.year}-{stamp}-{subset}"
+    root = f"{shared_dir(spark)}/phonelake/stores/{key}-{LOADER_VERSION}-{opts.year}-{stamp}-{subset}{purpose and "-"}{purpose}"
     with _STORE_LOCK:
         store = Store(spark, root)
         if "report:done" not in store.steps():
@@ -134,15 +139,18 @@ def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_contact_by_identifier(spark: SparkSession, folder: str) -> DataFrame:
-    return rowjobs.resolve_contact_by_identifier(read_landing(spark, folder), loaded_store(spark, folder))
+    store = loaded_store(spark, folder, ("contacts",), purpose="senders")
+    return rowjobs.resolve_contact_by_identifier(read_landing(spark, folder), store)
 
 
 def resolve_contact_by_details(spark: SparkSession, folder: str) -> DataFrame:
-    return rowjobs.resolve_contact_by_details(read_landing(spark, folder), loaded_store(spark, folder))
+    store = loaded_store(spark, folder, ("contacts",), purpose="details")
+    return rowjobs.resolve_contact_by_details(read_landing(spark, folder), store)
 
 
 def resolve_location(spark: SparkSession, folder: str) -> DataFrame:
-    return rowjobs.resolve_location(read_landing(spark, folder), loaded_store(spark, folder))
+    store = loaded_store(spark, folder, ("locations",), purpose="places")
+    return rowjobs.resolve_location(read_landing(spark, folder), store)
 
 
 def reject_nameless_contacts(spark: SparkSession, folder: str) -> DataFrame:
@@ -411,6 +419,23 @@ def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return identity.identity_clusters(loaded_store(spark, folder).table("contacts"))
 
 
+# -- repairs of a store, each on a branch so that the loaded one stays as it is -----------------------
+def repair_stored_events(spark: SparkSession, folder: str) -> DataFrame:
+    store = loaded_store(spark, folder).branch(new_folder(spark, "repaired"))
+    return upkeep.repair_stored_events(store, read_landing(spark, folder))
+
+
+def merge_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    return upkeep.merge_contacts(loaded_store(spark, folder).branch(new_folder(spark, "merged")))
+
+
+def erase_person(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Erase a person; ``name`` defaults to the busiest chat sender other than the owner."""
+    store = loaded_store(spark, folder).branch(new_folder(spark, "erased"))
+    name = name or listings.busiest(store.table("chat_messages"), "sender", (listings.OWNER,))
+    return upkeep.erase_person(store, name, f"{store.root}/_exports")
+
+
 # -- data quality ------------------------------------------------------------------------------------
 def reupload_detection(spark: SparkSession, folder: str) -> DataFrame:
     return quality.reupload_detection(read_landing(spark, folder))

@@ -15,10 +15,16 @@ from phonelake.operators.keys import with_consecutive_ids
 OWNER = "You"
 
 
-def ranked(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
-    """``df`` with ``rank_col`` first: 1-based position in ``order``."""
-    out = with_consecutive_ids(df, order, rank_col)
-    return out.select(rank_col, *df.columns)
+def ranked(df: DataFrame, order: list[Column], key: tuple[str, ...] = (), by: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` with ``rank`` first: 1-based position in ``order``.
+
+    With a unique ``key`` and the other columns ``by`` that the order reads, only these are sorted and
+    kept for numbering, and the positions are joined to the rows; their texts are never copied.
+    """
+    if not key:
+        return with_consecutive_ids(df, order, "rank").select("rank", *df.columns)
+    places = with_consecutive_ids(df.select(*key, *by), order, "rank").select(*key, "rank")
+    return df.join(places, list(key)).select("rank", *df.columns)
 
 
 def newest_first(time_col: str, key: str) -> list[Column]:
@@ -63,11 +69,11 @@ def chat_inbox(chats: DataFrame, tie: list[Column] | None = None) -> DataFrame:
 
 def list_calls(calls: DataFrame) -> DataFrame:
     rows = calls.select("call_id", "from_to", "call_type", F.col("time_dt").alias("time"), "duration")
-    return ranked(rows, newest_first("time", "call_id")).drop("call_id")
+    return ranked(rows, newest_first("time", "call_id"), ("call_id",), ("time",)).drop("call_id")
 
 
 def list_keylogs(keylogs: DataFrame) -> DataFrame:
-    return ranked(keylogs, newest_first("time_dt", "keylog_id"))
+    return ranked(keylogs, newest_first("time_dt", "keylog_id"), ("keylog_id",), ("time_dt",))
 
 
 def list_contacts(contacts: DataFrame) -> DataFrame:
@@ -76,7 +82,7 @@ def list_contacts(contacts: DataFrame) -> DataFrame:
 
 def list_sms(sms: DataFrame) -> DataFrame:
     rows = sms.select("sms_id", "from_to", "text", F.col("time_dt").alias("time"))
-    return ranked(rows, newest_first("time", "sms_id")).drop("sms_id")
+    return ranked(rows, newest_first("time", "sms_id"), ("sms_id",), ("time",)).drop("sms_id")
 
 
 def list_installed_apps(apps: DataFrame) -> DataFrame:
@@ -99,7 +105,7 @@ def chat_thread(chats: DataFrame, name: str | None = None) -> DataFrame:
     if name is None:
         name = busiest(chats, "sender", (OWNER,))
     rows = chats.where(F.col("sender").isin(*([OWNER] if name is None else [name, OWNER])))
-    return ranked(rows, [F.col("time_dt").asc_nulls_first(), F.col("message_id").asc()])
+    return ranked(rows, [F.col("time_dt").asc_nulls_first(), F.col("message_id").asc()], ("message_id",), ("time_dt",))
 
 
 def sms_thread(sms: DataFrame, name: str | None = None) -> DataFrame:
@@ -107,7 +113,7 @@ def sms_thread(sms: DataFrame, name: str | None = None) -> DataFrame:
     if name is None:
         name = busiest(sms, "from_to")
     rows = sms.where(F.col("from_to") == F.lit(name))
-    return ranked(rows, newest_first("time_dt", "sms_id"))
+    return ranked(rows, newest_first("time_dt", "sms_id"), ("sms_id",), ("time_dt",))
 
 
 def all_sms_threads(sms: DataFrame) -> DataFrame:
@@ -130,6 +136,10 @@ def all_sms_threads(sms: DataFrame) -> DataFrame:
     )
 
 
+def item_order() -> list[Column]:
+    return [F.col("time").desc_nulls_last(), F.col("kind").asc(), F.col("item_id").asc()]
+
+
 def unified_timeline(sms: DataFrame, chats: DataFrame, calls: DataFrame, keylogs: DataFrame) -> DataFrame:
     """SMS, chats, calls and keylogs in one newest-first list: kind, item_id, time, party, detail."""
     parts = [
@@ -144,7 +154,7 @@ def unified_timeline(sms: DataFrame, chats: DataFrame, calls: DataFrame, keylogs
                        F.col("text").alias("detail")),
     ]
     rows = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
-    return ranked(rows, [F.col("time").desc_nulls_last(), F.col("kind").asc(), F.col("item_id").asc()])
+    return ranked(rows, item_order(), ("kind", "item_id"), ("time",))
 
 
 def contact_timeline(sms: DataFrame, chats: DataFrame, calls: DataFrame, contact_id: int | None = None) -> DataFrame:
@@ -174,4 +184,4 @@ def contact_timeline(sms: DataFrame, chats: DataFrame, calls: DataFrame, contact
         )
         contact_id = None if top is None else top[0]
     picked = rows.where(F.col("contact_id") == F.lit(contact_id)).drop("contact_id")
-    return ranked(picked, [F.col("time").desc_nulls_last(), F.col("kind").asc(), F.col("item_id").asc()])
+    return ranked(picked, item_order(), ("kind", "item_id"), ("time",))

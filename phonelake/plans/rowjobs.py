@@ -17,9 +17,18 @@ from phonelake.functions.numbers import parse_duration as duration_of
 from phonelake.functions.times import parse_export_time
 from phonelake.operators.dedupe import first_of_repeats
 from phonelake.operators.keys import with_consecutive_ids
-from phonelake.operators.resolve import resolve_keys
-from phonelake.plans.ingest import ARRIVAL, arrival_order, prepared_rows
+from phonelake.plans.ingest import (
+    ARRIVAL,
+    LoadOptions,
+    arrival_order,
+    contact_key,
+    look_up,
+    prepared_rows,
+    resolve_contacts,
+    resolve_locations,
+)
 from phonelake.plans.store import Store
+from phonelake.schemas import ROW_TABLES
 from phonelake.sources.landing import Landing
 from phonelake.sources.manifest import classify_files
 
@@ -88,64 +97,58 @@ def listed_locations(store: Store) -> DataFrame:
     return store.provenance("locations").where(F.col("origin") == "locations")
 
 
-def _max(df: DataFrame, col: str) -> int:
-    return int(df.agg(F.max(col)).first()[0] or 0)
+def _with_contacts(rows: DataFrame, store: Store, table: str, opts: LoadOptions) -> DataFrame:
+    """Rows with their contact's id, details and origin; contacts not stored yet are appended."""
+    key, carry = contact_key(table)
+    rows = rows.withColumns({"__key": key, **{f"__c_{name}": value for name, value in carry.items()}})
+    w = store.begin(f"resolve:{table}")
+    ids = resolve_contacts(w, store, rows, table, opts)
+    w.commit()
+    details = store.provenance("contacts").select(
+        "contact_id", "origin", F.col("phone_number").alias("contact_phone"), F.col("email_id").alias("contact_email")
+    )
+    return look_up(rows, ids.join(details, "contact_id"), "__key")
 
 
-def resolve_contact_by_identifier(landing: Landing, store: Store) -> DataFrame:
-    """line_id, sender, contact_id, created for chat rows, against the listed contacts."""
-    files = classify_files(landing.files)
-    rows = prepared_rows(landing, files, "chat_messages")
-    dim = listed_contacts(store)
-    keys, _, _ = resolve_keys(rows, "sender", ARRIVAL, dim, "name", "contact_id", _max(dim, "contact_id"))
-    return rows.join(keys, "sender", "left").select(
-        "line_id", "sender", "contact_id", F.coalesce(F.col("created"), F.lit(False)).alias("created")
-    )
+def resolve_contact_by_identifier(landing: Landing, store: Store, opts: LoadOptions = LoadOptions()) -> DataFrame:
+    """line_id, sender, contact_id, created for chat rows, against the store's contacts.
 
+    Unknown senders are appended to the store, so a second run creates nothing; ``created`` tells
+    contacts made from senders from listed ones.
+    """
+    rows = prepared_rows(landing, classify_files(landing.files), "chat_messages")
+    found = _with_contacts(rows, store, "chat_messages", opts)
+    created = F.coalesce(F.col("origin") == "chat_messages", F.lit(False))
+    return found.select("line_id", "sender", "contact_id", created.alias("created"))
 
-def resolve_contact_by_details(landing: Landing, store: Store) -> DataFrame:
-    """line_id, name, contact_id, contact_phone, contact_email for SMS rows of Name files."""
-    files = classify_files(landing.files)
-    rows = prepared_rows(landing, files, "sms_messages").where(F.col("has_name"))
-    dim = listed_contacts(store)
-    keys, created, _ = resolve_keys(
-        rows,
-        "name",
-        ARRIVAL,
-        dim,
-        "name",
-        "contact_id",
-        _max(dim, "contact_id"),
-        {"phone_number": F.col("from_to"), "email_id": F.col("email_id")},
-    )
-    details = dim.select("contact_id", "phone_number", "email_id").unionByName(
-        created.select("contact_id", "phone_number", "email_id")
-    ).select("contact_id", F.col("phone_number").alias("contact_phone"), F.col("email_id").alias("contact_email"))
-    return (
-        rows.select("line_id", "name")
-        .join(keys.select("name", "contact_id"), "name", "left")
-        .join(details, "contact_id", "left")
-        .select("line_id", "name", "contact_id", "contact_phone", "contact_email")
-    )
+
+def resolve_contact_by_details(landing: Landing, store: Store, opts: LoadOptions = LoadOptions()) -> DataFrame:
+    """line_id, name, contact_id, contact_phone, contact_email for SMS rows of Name files.
+
+    Unknown names are appended to the store with the phone number and email of their first row.
+    """
+    rows = prepared_rows(landing, classify_files(landing.files), "sms_messages").where(F.col("has_name"))
+    found = _with_contacts(rows, store, "sms_messages", opts)
+    return found.select("line_id", "name", "contact_id", "contact_phone", "contact_email")
 
 
 def resolve_location(landing: Landing, store: Store) -> DataFrame:
-    """source_table, line_id, location, location_id for SMS then call rows."""
-    files = classify_files(landing.files)
-    sms = prepared_rows(landing, files, "sms_messages").select(
-        F.lit("sms_rows").alias("source_table"), F.lit(0).alias("__t"), *ARRIVAL, "location"
-    )
-    calls = prepared_rows(landing, files, "calls").select(
-        F.lit("call_rows").alias("source_table"), F.lit(1).alias("__t"), *ARRIVAL, "location"
-    )
-    rows = sms.unionByName(calls)
-    dim = listed_locations(store)
-    keys, _, _ = resolve_keys(
-        rows, "location", ["__t", *ARRIVAL], dim, "location_text", "location_id", _max(dim, "location_id")
-    )
-    return rows.join(keys.select("location", "location_id"), "location", "left").select(
-        "source_table", "line_id", "location", "location_id"
-    )
+    """source_table, line_id, location, location_id for SMS then call rows.
+
+    Unknown locations are appended to the store, those of SMS rows first.
+    """
+    files, parts = classify_files(landing.files), []
+    for table in ("sms_messages", "calls"):
+        rows = prepared_rows(landing, files, table)
+        w = store.begin(f"resolve:{table}")
+        ids = resolve_locations(w, store, rows, table)
+        w.commit()
+        parts.append(
+            look_up(rows, ids, "location").select(
+                F.lit(ROW_TABLES[table][0]).alias("source_table"), "line_id", "location", "location_id"
+            )
+        )
+    return parts[0].unionByName(parts[1])
 
 
 def reject_nameless_contacts(store: Store) -> DataFrame:

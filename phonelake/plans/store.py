@@ -10,6 +10,9 @@ them. Readers only read batches named by a commit record, so a step stopped half
 nothing visible, and a restarted load simply repeats that step. Batches also keep the rows'
 provenance (file_id, line_id, line_no) next to the stored columns; :meth:`Store.table`
 returns exactly the stored schema and :meth:`Store.provenance` the rows with their origin.
+
+A step may also replace tables: its batches then stand for all earlier ones of those tables. The
+replaced files stay on disk for whoever owns the store to remove (:meth:`Store.replaced`).
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from phonelake.schemas import PRIMARY_KEY, QUARANTINE, REPORT, STORED
+from phonelake.schemas import MERGED_CONTACTS, PRIMARY_KEY, QUARANTINE, REPORT, STORED
 
 _LOG_SCHEMA = T.StructType(
     [
@@ -68,6 +71,8 @@ def batch_schema(table: str) -> T.StructType:
         return REPORT
     if table == "_quarantine":
         return QUARANTINE
+    if table == "_merged_contacts":
+        return MERGED_CONTACTS
     return T.StructType(STORED[table].fields + PROVENANCE.fields + _EXTRA.get(table, []))
 
 
@@ -96,21 +101,50 @@ class Store:
             for r in rows:
                 body = json.loads(r.outputs)
                 records.append(
-                    {"seq": r.seq, "step": r.step, "outputs": body["batches"], "max_ids": body["max_ids"]}
+                    {
+                        "seq": r.seq,
+                        "step": r.step,
+                        "outputs": body["batches"],
+                        "max_ids": body["max_ids"],
+                        "replaces": body.get("replaces", []),
+                    }
                 )
             self._log = sorted(records, key=lambda r: r["seq"])
         return self._log
 
-    def batches(self, table: str) -> list[str]:
-        return [p for rec in self.log() for p in rec["outputs"].get(table, [])]
+    def batches(self, table: str, step: str = "") -> list[str]:
+        """Batches of a table in force, of steps whose name begins with ``step``."""
+        found: list[str] = []
+        for rec in self.log():
+            if table in rec["replaces"]:
+                found = []
+            if rec["step"].startswith(step):
+                found += rec["outputs"].get(table, [])
+        return found
+
+    def replaced(self) -> list[str]:
+        """Batch folders that a later step replaced; nothing reads them any more."""
+        tables = {t for rec in self.log() for t in rec["replaces"]}
+        return [p for t in sorted(tables) for rec in self.log() for p in rec["outputs"].get(t, []) if p not in self.batches(t)]
+
+    def branch(self, root: str) -> "Store":
+        """A new store that starts from this one's tables without copying them.
+
+        Streams keep their place in the store they began with, so they do not go on in a branch.
+        """
+        other = Store(self.spark, root)
+        tables = {t for rec in self.log() for t in rec["outputs"]} - {"_chat_lines"}
+        outputs = {t: self.batches(t) for t in sorted(tables)}
+        other._commit("branch", outputs, {t: self.max_id(t) for t in sorted(tables & set(STORED))})
+        return other
 
     def steps(self) -> list[str]:
         return [rec["step"] for rec in self.log()]
 
     # -- reading ----------------------------------------------------------------------------
-    def _read(self, table: str) -> DataFrame:
+    def _read(self, table: str, step: str = "") -> DataFrame:
         schema = batch_schema(table)
-        paths = self.batches(table)
+        paths = self.batches(table, step)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -119,9 +153,16 @@ class Store:
         """A stored table with exactly its stored columns."""
         return self._read(table).select(*[f.name for f in STORED[table].fields])
 
-    def provenance(self, table: str) -> DataFrame:
-        """A stored table with file_id, line_id, line_no (and origin for the dimensions)."""
-        return self._read(table)
+    def provenance(self, table: str, step: str = "") -> DataFrame:
+        """A stored table with file_id, line_id, line_no (and origin for the dimensions).
+
+        ``step`` keeps only rows stored by steps whose name begins with it.
+        """
+        return self._read(table, step)
+
+    def merged_contacts(self) -> DataFrame:
+        """What merged contacts hold beyond their stored row: every name, phone number and email."""
+        return self._read("_merged_contacts")
 
     def report(self) -> DataFrame:
         return self._read("_report")
@@ -145,13 +186,13 @@ class Store:
     def begin(self, step: str) -> "StepWriter":
         return StepWriter(self, step)
 
-    def _commit(self, step: str, outputs: dict[str, list[str]], max_ids: dict[str, int]) -> None:
+    def _commit(self, step: str, outputs: dict[str, list[str]], max_ids: dict[str, int], replaces: tuple[str, ...] = ()) -> None:
         with self._commit_lock:
-            self._append(step, outputs, max_ids)
+            self._append(step, outputs, max_ids, list(replaces))
 
-    def _append(self, step: str, outputs: dict[str, list[str]], max_ids: dict[str, int]) -> None:
+    def _append(self, step: str, outputs: dict[str, list[str]], max_ids: dict[str, int], replaces: list[str]) -> None:
         seq = len(self.log())
-        body = {"batches": outputs, "max_ids": max_ids}
+        body = {"batches": outputs, "max_ids": max_ids, "replaces": replaces}
         record = [(seq, step, json.dumps(body, sort_keys=True))]
         (
             self.spark.createDataFrame(record, _LOG_SCHEMA)
@@ -159,7 +200,10 @@ class Store:
             .write.mode("errorifexists")
             .json(f"{self.root}/_log/{seq:09d}")
         )
-        self._log = [*self.log(), {"seq": seq, "step": step, "outputs": outputs, "max_ids": max_ids}]
+        self._log = [
+            *self.log(),
+            {"seq": seq, "step": step, "outputs": outputs, "max_ids": max_ids, "replaces": replaces},
+        ]
 
 
 class StepWriter:
@@ -199,5 +243,6 @@ class StepWriter:
                 self.max_ids[table] = max(int(top), self.max_ids.get(table, 0))
         return written
 
-    def commit(self) -> None:
-        self.store._commit(self.step, self.outputs, self.max_ids)
+    def commit(self, replaces: tuple[str, ...] = ()) -> None:
+        """Make the staged batches visible; they stand alone for the tables in ``replaces``."""
+        self.store._commit(self.step, self.outputs, self.max_ids, replaces)

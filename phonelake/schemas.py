@@ -114,3 +114,12 @@ REPORT = _fields(
 QUARANTINE = _fields(
     "line_id L, file_id L, line_no L, phone_number S, email_id S, last_contacted S"
 )
+
+# What a merged contact holds beyond its stored row.
+MERGED_CONTACTS = T.StructType(
+    [
+        T.StructField("contact_id", T.LongType()),
+        T.StructField("name", T.StringType()),
+        *[T.StructField(c, T.ArrayType(T.StringType())) for c in ("other_names", "phone_numbers", "email_ids")],
+    ]
+)

@@ -5,17 +5,18 @@ sender, text``) delivered in file arrival order; a file's rows may span micro-ba
 row may be delivered again later.
 
 * :func:`start_chat_ingest` stores every micro-batch through the batch loader in one store
-  commit named after the batch's epoch. A replayed epoch that was already committed is skipped
+  commit named after the stream and the batch's epoch. A replayed epoch that was already committed is skipped
   and one that was not is redone from scratch, so every row is stored exactly once and ids
   continue exactly as a batch load of the same files would number them. Lines seen before
   (same ``line_id``) and rows repeating an earlier row of the same file are dropped first,
   found in a line index the loader keeps beside the table: file, line id and two independent
   64-bit hashes of the cleaned cells, in 64 buckets by file, so a batch reads only the buckets
-  of its own files.
+  of its own files. Files that a batch load has stored whole are skipped, so streams and batch
+  loads can share a store.
 * :func:`start_inbox` keeps each sender's latest message in Spark's state store (an
   update-mode aggregation without a watermark, so late rows are still compared).
 * :func:`start_daily_counts` keeps message counts per messenger and day in the state store,
-  after a stateful removal of in-file repeats, and emits the changed counts every batch.
+  after a stateful removal of in-file repeats (by two hashes, so no texts are kept), and emits the changed counts every batch.
 
 Both views write each batch's changed rows to ``<folder>/epoch=<n>`` (a replay overwrites
 the same folder); :func:`inbox_result` and :func:`daily_counts_result` read the latest state.
@@ -23,8 +24,6 @@ the same folder); :func:`inbox_result` and :func:`daily_counts_result` read the
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,16 +47,19 @@ def _chat_files(files: DataFrame) -> DataFrame:
 class ChatBatchLoader:
     """foreachBatch function storing one micro-batch of chat rows, idempotently per epoch."""
 
-    def __init__(self, files: DataFrame, store: Store, opts: LoadOptions = LoadOptions()):
+    def __init__(self, files: DataFrame, store: Store, opts: LoadOptions = LoadOptions(), stream: str = ""):
+        """``stream`` tells the epochs of several streams into one store apart."""
+        self.stream = stream
         self.files = files
         self.store = store
         self.opts = opts
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        step = f"stream:chat_messages:{epoch_id}"
+        step = f"stream:chat_messages:{self.stream}:{epoch_id}"
         if step in self.store.steps():
             return
         rows = batch.select(*ROW_COLUMNS).dropDuplicates(["line_id"])
+        rows = rows.join(self.store.report().select("file_id"), "file_id", "left_anti")
         cleaned = clean_columns(rows.select(*ROW_COLUMNS, *[F.col(c).alias(f"__c_{c}") for c in CELLS]), [f"__c_{c}" for c in CELLS])
         hashed = cleaned.select(
             *ROW_COLUMNS,
@@ -91,10 +93,14 @@ def line_bucket(file_id: Column) -> Column:
 
 
 def _cells_hash(salt: str) -> Column:
+    return _hash([f"__c_{c}" for c in CELLS], salt)
+
+
+def _hash(columns: list[str], salt: str) -> Column:
     """64-bit hash of a row's cleaned cells, NULL told apart from every text."""
     parts: list[Column] = [F.lit(salt)]
-    for c in CELLS:
-        parts += [F.col(f"__c_{c}"), F.col(f"__c_{c}").isNull()]
+    for c in columns:
+        parts += [F.col(c), F.col(c).isNull()]
     return F.xxhash64(*parts)
 
 
@@ -107,7 +113,7 @@ def start_chat_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Store a stream of chat rows; ``available_now`` processes what has landed, then stops."""
-    writer = rows.writeStream.foreachBatch(ChatBatchLoader(files, store, opts)).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.foreachBatch(ChatBatchLoader(files, store, opts, checkpoint)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -182,7 +188,8 @@ def start_daily_counts(
 ) -> StreamingQuery:
     """Count stored messages per messenger and day; emit the changed counts every batch."""
     timed = _prepared(rows, files, year)
-    kept = timed.dropDuplicates(["file_id", *CELLS])
+    marked = timed.select("file_id", "messenger", "time_dt", *[_hash(CELLS, salt).alias(salt) for salt in ("a", "b")])
+    kept = marked.dropDuplicates(["file_id", "a", "b"])
     counts = kept.groupBy("messenger", F.to_date("time_dt").alias("day")).agg(F.count(F.lit(1)).alias("messages"))
     writer = (
         counts.writeStream.outputMode("update")

@@ -1,4 +1,4 @@
-"""Structured Streaming jobs over chat export rows arriving file by file."""
+"""Structured Streaming jobs: loading files as they land, and views kept current from chat rows."""
 
 from phonelake.streaming.chats import (
     ChatBatchLoader,
@@ -8,10 +8,12 @@ from phonelake.streaming.chats import (
     start_daily_counts,
     start_inbox,
 )
+from phonelake.streaming.folder import start_folder_ingest
 
 __all__ = [
     "ChatBatchLoader",
     "start_chat_ingest",
+    "start_folder_ingest",
     "start_inbox",
     "start_daily_counts",
     "inbox_result",

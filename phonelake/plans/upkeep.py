@@ -55,19 +55,27 @@ def _values(column: str) -> F.Column:
     return F.sort_array(F.filter(F.collect_set(column), lambda x: x != ""))
 
 
+def _known(store: Store) -> DataFrame:
+    """Contacts, with one more row for every name, number and address that merged contacts hold."""
+    merged, rows = store.merged_contacts(), store.table("contacts").select("contact_id", "name", "phone_number", "email_id")
+    for column, values in (("name", "other_names"), ("phone_number", "phone_numbers"), ("email_id", "email_ids")):
+        rows = rows.unionByName(merged.select("contact_id", F.explode(values).alias(column)), allowMissingColumns=True)
+    return rows
+
+
 def merge_contacts(store: Store) -> DataFrame:
     """Make one contact of all that are the same person and point SMS, chats and calls to it.
 
     The contact with the lowest id of each cluster stays. Returns every merged contact with all names,
     phone numbers and email addresses of its cluster (kept in the store too) and its rows per table.
     """
-    contacts = store.provenance("contacts")
-    clusters = identity_clusters(contacts).select("contact_id", "cluster_id").checkpoint()
+    contacts, known = store.provenance("contacts"), _known(store)
+    clusters = identity_clusters(known).select("contact_id", "cluster_id").checkpoint()
     w = store.begin("merge:contacts")
     w.stage("contacts", contacts.join(clusters.where("contact_id = cluster_id"), "contact_id", "left_semi"), store.max_id("contacts"))
 
     heads = contacts.select(F.col("contact_id").alias("cluster_id"), F.col("name").alias("head"))
-    members = contacts.join(clusters, "contact_id").join(heads, "cluster_id")
+    members = known.join(clusters, "contact_id").join(heads, "cluster_id")
     details = members.groupBy("cluster_id").agg(
         F.first("head").alias("name"),
         _values("name").alias("names"),
@@ -93,7 +101,7 @@ def erase_person(store: Store, name: str, export_root: str, stamp: str = "erased
     CSV files of the four tables are written anew under ``export_root`` without the erased rows; the
     earlier ones are the owner's to remove. Returns source_table and item_id of the erased rows.
     """
-    contacts = store.table("contacts")
+    contacts = _known(store)
     clusters = identity_clusters(contacts).select("contact_id", "cluster_id")
     named = contacts.where(F.col("name") == F.lit(name)).select("contact_id")
     hit = clusters.join(named, "contact_id").select("cluster_id").distinct()
@@ -110,8 +118,9 @@ def erase_person(store: Store, name: str, export_root: str, stamp: str = "erased
         )
         gone = person.select(F.col("contact_id").alias("__gone"))
         left[table] = w.stage(table, rows.join(gone, F.col("contact_id") == F.col("__gone"), "left_anti"), store.max_id(table))
+    w.stage("_merged_contacts", store.merged_contacts().join(person, "contact_id", "left_anti"))
     found = reduce(DataFrame.unionByName, erased).checkpoint()
-    w.commit(replaces=tables)
+    w.commit(replaces=("_merged_contacts", *tables))
     for table, rows in left.items():
         files = store.report().where((F.col("status") == "loaded") & (F.col("target_table") == table)).select("file_id", "path")
         rows = rows.where(F.col("origin") == table) if table == "contacts" else rows

@@ -90,14 +90,17 @@ def test_events_are_repaired_once(spark, scratch):
 def test_contacts_are_merged(spark, scratch):
     store = Store(spark, f"{scratch}/store")
     ingest(people(spark), store)
-    merged = {r.contact_id: tuple(r)[1:] for r in upkeep.merge_contacts(store).collect()}
-    assert merged == {
+    merged, again = ({r.contact_id: tuple(r)[1:] for r in upkeep.merge_contacts(store).collect()} for _ in range(2))
+    assert merged == again == {
         1: ("Ann", ["Anna"], ["+49 30 5550100", "030 4930 5550100"], ["a@x"], 1, 2, 0),
         3: ("Bo", [], ["1"], ["b@x"], 1, 0, 0),
         4: ("Zed", [], ["Zed"], ["Zed"], 0, 2, 0),
     }
     assert {r.contact_id for r in store.table("contacts").collect()} == {1, 3, 4}
     assert {r.contact_id for r in store.table("chat_messages").collect()} == {1, 4, None}
+    # A name that was merged away still finds the person.
+    assert upkeep.erase_person(store, "Anna", f"{scratch}/csv").count() == 4
+    assert {r.contact_id for r in store.merged_contacts().collect()} == {3, 4}
 
 
 def test_a_person_is_erased(spark, scratch):

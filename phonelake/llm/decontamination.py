@@ -2,12 +2,14 @@
 
 A seed is a fixed mask over consecutive words: positions marked 0 are ignored, so a hash of the
 others survives substituted words. Test items are hashed under every mask; documents are hashed
-the same way at each word and joined to them. Around each hit the item is laid over the document
-and the best-matching stretch is kept when it is long enough and at most a fifth of it differs.
+the same way at each word and joined to them. Around each hit the item is laid over the document;
+of the stretches of which at most a fifth differs, the one with most matches is kept when it has
+enough of them. The masks are chosen so that every such stretch has a hit, wherever its
+substituted words are.
 
 Words are lower-cased (A-Z). Null and empty texts have no leaks; items of fewer than
-``MIN_WORDS`` words say too little to prove one and are left out; items shorter than a mask are
-looked up by the hash of all their words. Repeated items are found like single ones.
+``MIN_WORDS`` words say too little to prove one and are left out. Repeated items are found like
+single ones.
 """
 
 from __future__ import annotations
@@ -23,13 +25,17 @@ from pyspark.sql import types as T
 
 from phonelake.llm.words import Words, mix, word_slices
 
-SEEDS = ("111010010100110111", "1101100101011", "11101110111")
-MIN_WORDS = 5
-#: Fewest matching words of a leak (all of a shorter item's), and their least share of the stretch.
+MIN_WORDS, LONG_WORDS = 5, 10
+#: Masks for items of at least ``LONG_WORDS`` words, and for shorter ones.
+SEEDS = ("11010011", "111011", "11111")
+SHORT_SEEDS = ("11101", "11011", "10111", "1111")
+#: Fewest matching words of a leak (of a shorter item, this share), and their least share of the stretch.
 MIN_MATCHES, MIN_SHARE = 12, 0.8
 #: Test text sent to the executors at once; larger benchmarks take several passes.
 BLOCK_BYTES = 8 << 20
 _SLOTS = 20
+#: Words compared at once when hits are sifted.
+_SIFTED = 1 << 20
 
 
 def seed_hashes(words: np.ndarray, seed: str) -> np.ndarray:
@@ -57,10 +63,10 @@ class ItemIndex:
 
 def index_items(ids: list[int], texts: list[str | None]) -> ItemIndex:
     words = [w.hashes[a:b] for w in word_slices(pa.array(texts, pa.string())) for a, b in zip(w.bounds, w.bounds[1:])]
-    whole = {"1" * len(w) for w in words if MIN_WORDS <= len(w) < max(map(len, SEEDS))}
     index = ItemIndex(ids, words, [], [], [], [], [])
-    for seed in (*SEEDS, *sorted(whole)):
-        own = [k for k, w in enumerate(words) if len(w) >= len(seed) and (seed in SEEDS or len(w) == len(seed))]
+    long_items = [k for k, w in enumerate(words) if len(w) >= LONG_WORDS]
+    short_items = [k for k, w in enumerate(words) if MIN_WORDS <= len(w) < LONG_WORDS]
+    for seed, own in [*((s, long_items) for s in SEEDS), *((s, short_items) for s in SHORT_SEEDS)]:
         found = [seed_hashes(words[k], seed) for k in own]
         if not found:
             continue
@@ -91,24 +97,48 @@ def _hits(w: Words, index: ItemIndex) -> np.ndarray:
     return np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 3), np.int64)
 
 
+def _least_matches(words: np.ndarray | int) -> np.ndarray:
+    """Fewest matching words that make a leak of an item with so many words."""
+    return np.minimum(MIN_MATCHES, MIN_SHARE * words)
+
+
+def _sift(w: Words, index: ItemIndex, hits: np.ndarray) -> np.ndarray:
+    """The hits around which enough words match for a leak; common phrases alone do not."""
+    row, item, begin = hits.T
+    sizes = np.array([len(x) for x in index.words], np.int64)
+    starts, flat = np.cumsum(sizes) - sizes, np.concatenate([*index.words, np.zeros(0, np.uint64)])
+    lo, hi = np.maximum(begin, w.bounds[row]), np.minimum(begin + sizes[item], w.bounds[row + 1])
+    n, kept = hi - lo, np.zeros(len(hits), bool)
+    block = np.cumsum(n) // _SIFTED
+    for part in np.split(np.arange(len(hits)), np.flatnonzero(np.diff(block)) + 1):
+        first = np.cumsum(n[part]) - n[part]
+        at = np.arange(n[part].sum()) - np.repeat(first - lo[part], n[part])
+        same = w.hashes[at] == flat[at + np.repeat((starts[item] - begin)[part], n[part])]
+        kept[part] = np.add.reduceat(same, first, dtype=np.int64) >= _least_matches(sizes[item[part]])
+    return hits[kept]
+
+
 def _best_stretch(same: np.ndarray) -> tuple[int, int, int]:
-    """(matches, start, end) of the stretch where matches most outweigh four times the rest."""
-    gain = np.concatenate([[0], np.where(same, 1, -4).cumsum()])
-    rise = gain - np.minimum.accumulate(gain)
-    end = int(rise.argmax())
-    start = int(gain[: end + 1].argmin())
-    return int(same[start:end].sum()), start, end
+    """(matches, start, end) of the stretch with most matches among those with a share of ``MIN_SHARE``."""
+    weigh = round(MIN_SHARE / (1 - MIN_SHARE))  # a share is reached when matches make up for the rest
+    gain = np.concatenate([[0], np.where(same, 1, -weigh).cumsum()])
+    start = np.searchsorted(-np.minimum.accumulate(gain), -gain)  # the longest stretch to each end
+    count = np.concatenate([[0], same.cumsum()])
+    end = int((count - count[start]).argmax())
+    first = int(start[end])
+    matches = int(count[end] - count[first])
+    return matches, first + int(same[first:end].argmax()) if matches else first, end
 
 
 def find_leaks(texts: pa.Array, index: ItemIndex) -> list[tuple[int, int, int, int, int, int]]:
     """(row, item id, first document word, first item word, words, matches), best per row and item."""
     best: dict[tuple[int, int], tuple] = {}
     for w in word_slices(texts):
-        for row, item, begin in _hits(w, index).tolist():
+        for row, item, begin in _sift(w, index, _hits(w, index)).tolist():
             words, first, last = index.words[item], int(w.bounds[row]), int(w.bounds[row + 1])
             lo, hi = max(begin, first), min(begin + len(words), last)
             matches, start, end = _best_stretch(w.hashes[lo:hi] == words[lo - begin : hi - begin])
-            if matches >= min(MIN_MATCHES, MIN_SHARE * len(words)) and matches >= MIN_SHARE * (end - start):
+            if matches >= _least_matches(len(words)):
                 key = w.first + row, index.ids[item]
                 leak = (matches, first - lo - start, lo + start - first, lo + start - begin, end - start)
                 best[key] = max(best.get(key, leak), leak)

@@ -4,7 +4,8 @@ Every rule's regex becomes a nondeterministic automaton; subset construction ove
 together gives one deterministic automaton, which is minimised and stored as a transition array.
 Threads of a rule are kept in order of their start, so the automaton itself finds leftmost
 matches that do not overlap. A rule must keep matching until its match ends (as patterns that
-finish in a run of characters do); other rules are refused when compiled.
+finish in a run of characters do); other rules are refused when compiled. What follows a match and
+belongs to the secret, such as the key under its first line, is added by the rule's ``rest``.
 
 Null and empty texts have no spans. Offsets are code points, the end exclusive.
 """
@@ -12,6 +13,7 @@ Null and empty texts have no spans. Offsets are code points, the end exclusive.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -24,11 +26,24 @@ from pyspark.sql import types as T
 
 @dataclass(frozen=True)
 class Rule:
-    """``min_tail``: characters from the first one that completes the pattern to the match's end."""
+    """``min_tail``: characters from the first one that completes the pattern to the match's end.
+
+    ``rest``: regex for what else belongs to the secret, from the match's end on.
+    """
 
     kind: str
     pattern: str
     min_tail: int = 1
+    rest: bytes = b""
+
+
+#: A key up to its END line. Without one, header lines and whole runs of base64, however the lines
+#: are quoted or escaped, and a shorter run that fills the last line.
+_KEY = (
+    rb"(?:[^-]|-(?!----))*+-----END[A-Z ]*-*"
+    rb"|(?:\s*[A-Za-z-]+: [^\n]*\n)*+(?:(?:[\s\"',;>|#]|\\[nrt])*+[A-Za-z0-9+/=]{24,}+)*+"
+    rb"(?:(?:[\s\"',;>|#]|\\[nrt])*+[A-Za-z0-9+/=]++(?=[\"',;]*[ \t\r]*(?:\n|\Z)))?"
+)
 
 
 RULES = (
@@ -40,7 +55,7 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 14),
     Rule("hex", r"[0-9a-f]{16,}"),
     Rule("hosting", r"gh[opsu]_[A-Za-z0-9]+", 36),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-+", 5),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY(\x20BLOCK)?-+", 5, _KEY),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -312,7 +327,7 @@ def automaton(rules: tuple[Rule, ...] = RULES) -> Automaton:
 def find_secrets(text: str | None, rules: tuple[Rule, ...] = RULES) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, by start and then in the rules' order."""
     data = (text or "").encode("utf-8", "surrogatepass")
-    spans = automaton(rules).scan(data)
+    spans = [(a, r, re.compile(rules[r].rest).match(data, b).end()) for a, r, b in automaton(rules).scan(data)]
     if spans and len(data) != len(text):
         points = np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
         place = lambda at: int(points[at - 1]) if at else 0

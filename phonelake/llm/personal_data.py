@@ -26,7 +26,8 @@ from pyspark.sql import types as T
 KINDS = ("email", "ip", "card", "phone")
 _LABELS = len(KINDS) + 1  # 0: not personal
 _ROUNDS, _SURE = 8, 0.95
-_AGREEMENT, _HELD = 4.0, 20.0
+#: Log counts of any corpus sum to less than the first, and all of them to less than the second.
+_AGREEMENT, _HELD = 200.0, 1000.0
 _BUCKETS = 4096
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -84,7 +85,7 @@ class Mentions:
             if not text or not _HINT.search(text):
                 continue
             cover = sorted((a, b, k + 1) for k, a, b in found)
-            last: dict[str, int] = {}
+            mentions: dict[str, list[int]] = {}
             before, previous, near = "", None, 0
             for m in _WORD.finditer(text):
                 word = m[0]
@@ -103,21 +104,29 @@ class Mentions:
                     chain.append((previous, node))
                 same = re.sub("[^0-9]", "", core) if "@" not in core else core.lower()
                 if len(same) >= 4:
-                    if same in last:
-                        skip.append((last[same], node))
-                    last[same] = node
+                    mentions.setdefault(same, []).append(node)
                 self.at.append((row, start, end))
                 before, previous = word, node
+            for nodes in mentions.values():
+                hub = next((n for n in nodes if labels[n]), nodes[0])
+                skip += [(hub, n) for n in nodes if n != hub]
         self.labels = np.array(labels, np.int64)
         self.features = np.array(features, np.int64).reshape(-1, 2)
         self.edges = [np.array(e, np.int64).reshape(-1, 2) for e in (chain, skip)]
 
     def counts(self) -> Counter:
-        """How often labels occur with features (tables 0 and 1) and with neighbours' labels (2)."""
+        """How often labels occur with features (tables 0 and 1) and with neighbours' labels (2).
+
+        Unlabelled words that repeat a labelled one are no evidence against it and are left out.
+        """
         found: Counter = Counter()
+        chain, skip = self.edges
+        counted = np.ones(len(self.labels), bool)
+        counted[skip[self.labels[skip[:, 0]] > 0, 1]] = False
+        counted |= self.labels > 0
         for k in range(2):
-            found.update((k, int(v), int(y)) for v, y in zip(self.features[:, k], self.labels))
-        found.update((2, int(a), int(b)) for a, b in self.labels[self.edges[0]])
+            found.update((k, int(v), int(y)) for v, y in zip(self.features[counted, k], self.labels[counted]))
+        found.update((2, int(a), int(b)) for a, b in self.labels[chain[counted[chain].all(1)]])
         return found
 
 
@@ -125,7 +134,9 @@ class SkipChainField:
     """Log potentials of labels with features, chain neighbours and repeated words.
 
     Patterns leave the very mentions unlabelled that the field is to find, so the agreement of
-    repeated words is a constant instead of a count, and labels given by a pattern are held.
+    repeated words is a constant instead of a count, and labels given by a pattern are held. Both
+    outweigh all other evidence: a word that repeats a labelled one takes its label, however common
+    its shape is among other words.
     """
 
     def __init__(self, counts: dict[tuple[int, int, int], int]):
@@ -139,7 +150,7 @@ class SkipChainField:
         both = seen[2] + seen[2].T + np.outer(smooth, smooth) + 0.1 * np.eye(_LABELS)
         share = both / both.sum()
         chain = np.log(share) - np.log(share.sum(1))[:, None] - np.log(share.sum(0))[None]
-        self.edges = [chain, np.diag([0.0] + [_AGREEMENT] * len(KINDS))]
+        self.edges = [chain, _AGREEMENT * np.eye(_LABELS)]
 
     def beliefs(self, m: Mentions) -> np.ndarray:
         """Label probabilities of every word after loopy message passing."""

@@ -27,11 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from phonelake.operators.keys import with_consecutive_ids
-from phonelake.schemas import ROW_TABLES
-from phonelake.session import ship_library
+from phonelake.session import new_folder, ship_library
 from phonelake.sources.landing import Landing
-from phonelake.sources.manifest import classify_files, is_admitted
 
 # Header names whose landing column is spelled differently.
 HEADER_NAME = {"duration_sec": "duration_(sec)"}
@@ -228,62 +225,48 @@ def scan_xlsx(spark: SparkSession, paths: list[str], header_rows: bool = False)
     return files.mapInPandas(_decoder(header_rows), SCAN_SCHEMA)
 
 
-def _plain_path(path: F.Column) -> F.Column:
-    return F.regexp_replace(path, r"^file:(//)?", "")
+def folder_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under ``folder`` as (file_id, path, received_at, content), none left out.
 
-
-def landing_from_files(spark: SparkSession, folder: str, width: int = 64) -> Landing:
+    Numbers follow the modification time and then the path. Spark's readers pass over empty files
+    and over names starting with '_' or '.': the first need no reading, and the others are read
+    from copies under the shared folder. Only the listing itself is held by the driver.
+    """
+    hadoop, settings = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    root = hadoop.Path(folder)
+    store = root.getFileSystem(settings)
+    top = store.makeQualified(root).toString().rstrip("/")
+    found, listing = [], store.listFiles(root, True)
+    while listing.hasNext():
+        status = listing.next()
+        found.append((status.getModificationTime(), status.getPath().toString(), status.getLen()))
+    copies = new_folder(spark, "hidden-files")
+    rows, hidden = [], False
+    for file_id, (modified, path, length) in enumerate(sorted(found), 1):
+        source = path
+        if length and re.search(r"/[_.]|\._COPYING_(/|$)", path[len(top) :]):
+            target = hadoop.Path(f"{copies}/{file_id}")
+            shared = target.getFileSystem(settings)
+            hadoop.FileUtil.copy(store, hadoop.Path(path), shared, target, False, settings)
+            source, hidden = shared.makeQualified(target).toString(), True
+        rows.append((file_id, path, modified, length, source))
+    files = spark.createDataFrame(rows, "file_id long, path string, modified long, length long, source string")
+    files = files.withColumn("received_at", F.timestamp_millis("modified").cast("timestamp_ntz"))
+    read = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    contents = read.load([folder, copies] if hidden else folder).select(F.col("path").alias("source"), "content")
+    columns = ["file_id", "path", "received_at", "content"]
+    filled = contents.join(F.broadcast(files.where("length > 0")), "source").select(columns)
+    return filled.unionAll(files.where("length = 0").withColumn("content", F.lit(b"")).select(columns))
+
+
+def landing_from_files(spark: SparkSession, folder: str) -> Landing:
     """A landing area from a folder of export files, ready for the load.
 
     Every file under ``folder`` gets a manifest row (file_id in order of modification time and
-    path, size, header, modification time as arrival). Admitted CSV and XLSX files are read with
-    every cell as text and their rows placed in the row table of the layout their header routes
-    to, columns matched by normalised header name. ``width`` bounds the cells read per CSV row.
-    Spark's file listing skips empty files and names starting with '_' or '.', so those get no
-    manifest row.
+    path, size, header, modification time as arrival), hidden and empty ones too. Admitted CSV and
+    XLSX files are read with every cell as text, however wide, and their rows placed in the row
+    table of the layout their header routes to, columns matched by normalised header name.
     """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select("path", "length", "modificationTime")
-    )
-    numbered_files = with_consecutive_ids(
-        listing, [F.col("modificationTime").asc(), F.col("path").asc()], "file_id"
-    ).checkpoint()
-    name = F.lower(F.col("path"))
-    admitted = is_admitted(F.col("path"))
-    csv_paths = [r.path for r in numbered_files.where(admitted & name.endswith(".csv")).select("path").collect()]
-    xlsx_paths = [r.path for r in numbered_files.where(admitted & name.endswith(".xlsx")).select("path").collect()]
-    parts = []
-    if csv_paths:
-        parts.append(scan_csv(spark, csv_paths, width, header_rows=True))
-    if xlsx_paths:
-        parts.append(scan_xlsx(spark, xlsx_paths, header_rows=True))
-    lines = spark.createDataFrame([], SCAN_SCHEMA)
-    for part in parts:
-        lines = lines.unionByName(part)
-    lines = lines.withColumn("path", _plain_path(F.col("path")))
-    ids = numbered_files.select(_plain_path(F.col("path")).alias("path"), "file_id")
-    lines = lines.join(ids, "path").checkpoint()
-    headers = lines.where(F.col("line_no") == 0).select("file_id", "header")
-    files = numbered_files.join(headers, "file_id", "left").select(
-        "file_id",
-        "path",
-        F.coalesce(F.col("header"), F.array().cast("array<string>")).alias("header"),
-        F.col("length").alias("byte_size"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-    )
-    classified = classify_files(files).select("file_id", "routed_to", "layout")
-    data = lines.where(F.col("line_no") > 0).join(classified, "file_id")
-    numbered_lines = with_consecutive_ids(data, [F.col("file_id").asc(), F.col("line_no").asc()], "line_id")
-    rows = {}
-    for table, (row_table, cols) in ROW_TABLES.items():
-        picked = numbered_lines.where(F.col("routed_to") == table)
-        # array_position is 0 when the header lacks the column; get() then gives NULL.
-        cells = [
-            F.get(F.col("cells"), F.array_position(F.col("layout"), F.lit(HEADER_NAME.get(c, c))).cast("int") - 1).alias(c)
-            for c in cols
-        ]
-        rows[row_table] = picked.select("line_id", "file_id", "line_no", *cells)
-    return Landing(files, rows)
+    from phonelake.sources.contents import read_contents  # that module builds on this one
+
+    return read_contents(folder_contents(spark, folder))[0]

@@ -29,6 +29,7 @@ def test_folder_of_files_loads(spark, scratch):
     # All file contents below are made up for the test.
     folder = f"{scratch}/landing"
     os.makedirs(f"{folder}/b1/dev", exist_ok=True)
+    os.makedirs(f"{folder}/b1/_dev", exist_ok=True)
     files = {
         "b1/dev/contacts.xlsx": _xlsx([["Name", "Phone Number", "Email Id", "Last Contacted"], ["Ann", "+0555", None, "Jan 2, 1:00 PM"], [None, "1", None, None]]),
         "b1/dev/chats.CSV": 'Messenger,Time,Sender,Text\nA,"Jan 5, 3:07 PM",Ann,"hi\nthere"\nA,"Jan 5, 3:07 PM",Ann,"hi\nthere"\nB,"Jan 6, 9:00 AM",You,"say ""ok"""\n',
@@ -37,6 +38,8 @@ def test_folder_of_files_loads(spark, scratch):
         "b1/dev/notes.txt": "Messenger,Time,Sender,Text\nA,t,s,x\n",
         "b1/dev/empty.csv": "",
         "b1/dev/odd.csv": "Foo,Bar\n1,2\n",
+        "b1/_dev/.calls.csv": 'Call Type,Time,From To,Duration (Sec),Location\nmissed,"Jan 8, 1:00 PM",777,0,Home\n',
+        "b1/dev/_wide.csv": ",".join([*(f"x{k}" for k in range(70)), "Application Name", "Package Name", "Installed Date"]) + "\n" + "," * 70 + "a,b,c\n",
     }
     for i, (name, content) in enumerate(files.items()):
         path = f"{folder}/{name}"
@@ -48,8 +51,11 @@ def test_folder_of_files_loads(spark, scratch):
     report = {os.path.basename(r.path): r for r in ingest(landing, store).collect()}
     assert report["notes.txt"].status == "refused"
     assert report["odd.csv"].status == "unrouted"
-    # Spark's file listing leaves out empty files, so they get no manifest row.
-    assert "empty.csv" not in report
+    assert len(report) == len(files)
+    assert report["empty.csv"].status == "unrouted"
+    assert (report[".calls.csv"].status, report[".calls.csv"].rows_out) == ("loaded", 1)
+    assert (report["_wide.csv"].status, report["_wide.csv"].rows_out) == ("loaded", 1)
+    assert [r.package_name for r in store.table("installedapps").collect()] == ["b"]
     assert (report["header_only.csv"].status, report["header_only.csv"].rows_in) == ("loaded", 0)
     assert (report["chats.CSV"].rows_in, report["chats.CSV"].duplicates, report["chats.CSV"].rows_out) == (3, 1, 2)
     assert (report["contacts.xlsx"].rejected, report["contacts.xlsx"].rows_out) == (1, 1)

@@ -27,6 +27,7 @@ from xxhash import xxh64_intdigest
 
 from phonelake.llm.components import connected_components
 from phonelake.llm.words import row_slices, text_buffers
+from phonelake.session import new_folder
 
 SHINGLE_WORDS, MAX_BITS = 4, 4
 #: Fingerprints that the top of the tree is built from, its depth, and the most a shard holds.
@@ -210,7 +211,7 @@ def near_duplicates(
     """Per document its ``fingerprint`` (16 hex digits) and ``component_id``, the least key of its group.
 
     Documents are in one group when a chain of fingerprints joins them, each at most ``max_bits``
-    bits from the next.
+    bits from the next. Null keys are passed over when the least is sought.
     """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,6 +232,15 @@ def near_duplicates(
 
 
 def first_of_near_duplicates(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The documents with the least key of each group, with all their columns."""
-    kept = near_duplicates(docs, key, **options).where(F.col(key) == F.col("component_id")).select(key)
-    return docs.join(kept, key, "left_semi").select(docs.columns)
+    """One document of each group, with all its columns: the one with the least key.
+
+    Rows are told apart by themselves, not by their keys: of rows that share the least key one
+    stays, and a row without a key stays when no row of its group has one.
+    """
+    path = new_folder(docs.sparkSession, "numbered")  # written, as row numbers differ from run to run
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = docs.sparkSession.read.parquet(path)
+    order = F.struct(F.col(key).isNull().alias("keyless"), F.col(key).alias("key"), F.col("__row").alias("row"))
+    groups = near_duplicates(numbered.withColumn("__order", order), "__order", **options)
+    kept = groups.where(F.col("__order.row") == F.col("component_id.row")).select(F.col("__order.row").alias("__row"))
+    return numbered.join(kept, "__row", "left_semi").select(docs.columns)

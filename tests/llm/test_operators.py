@@ -46,6 +46,14 @@ def test_near_duplicates_share_a_component(spark, docs):
     assert {r.doc_id for r in simhash.first_of_near_duplicates(docs).collect()} == {c for _, c in found.values()}
 
 
+def test_one_of_each_group_stays_without_or_with_repeated_keys(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(30)) for name in "abcd"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (5, texts[2]), (5, texts[2]), (None, texts[2]), (5, texts[3]), (4, texts[3])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((r.text, r.doc_id) for r in simhash.first_of_near_duplicates(table).collect())
+    assert kept == [(texts[0], None), (texts[1], None), (texts[2], 5), (texts[3], 4)]
+
+
 @pytest.mark.parametrize("most", [2000, 0])
 def test_repeated_passages_go(spark, docs, monkeypatch, most):
     monkeypatch.setattr(repeats, "SHARD_STRETCHES", most)

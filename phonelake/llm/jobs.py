@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phonelake.llm import decontamination, language_model, neighbours, personal_data, pieces, quality, repeats, secrets, simhash
+from phonelake.llm import decontamination, language_model, neighbours, personal_data, pieces, quality, repeats, secrets, sharding, simhash, vector_codes
 from phonelake.session import ship_library
 
 #: Documents scored at least this are kept.
@@ -86,3 +86,13 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once passages of 50 words that an earlier one holds are gone."""
     kept = repeats.without_repeats(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a code of 16 codebook entries, with its error."""
+    return vector_codes.coded_vectors(table(spark, folder, "embeddings"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in eight shards of even size, equal texts together where they fit."""
+    return sharding.sharded_documents(table(spark, folder, "documents"))

@@ -106,14 +106,19 @@ def handle(phone: Column | str, email: Column | str) -> Column:
     return F.when(phone.isNull() | (phone == ""), null_as_empty(email)).otherwise(phone)
 
 
-def _ascii_lower(c: Column) -> Column:
+def ascii_lower(c: Column) -> Column:
+    """The text with only A-Z folded to lower case."""
     return F.translate(c, _UPPER, _LOWER)
 
 
+def lower_text(text: str) -> str:
+    """:func:`ascii_lower` of a Python string."""
+    return text.translate(str.maketrans(_UPPER, _LOWER))
+
+
 def like_pattern(term: str) -> str:
     """LIKE pattern for a containment search: ASCII letters lowered, backslash literal."""
-    lowered = term.translate(str.maketrans(_UPPER, _LOWER))
-    return "%" + lowered.replace("\\", "\\\\") + "%"
+    return "%" + lower_text(term).replace("\\", "\\\\") + "%"
 
 
 def like_folded(c: Column | str, term: str) -> Column:
@@ -121,4 +126,4 @@ def like_folded(c: Column | str, term: str) -> Column:
 
     '%' and '_' in the term stay wildcards ('_' matches a newline too); NULL never matches.
     """
-    return F.coalesce(_ascii_lower(_col(c)).like(like_pattern(term)), F.lit(False))
+    return F.coalesce(ascii_lower(_col(c)).like(like_pattern(term)), F.lit(False))

@@ -37,7 +37,7 @@ from phonelake.functions.times import parse_export_time
 from phonelake.operators.dedupe import first_of_repeats
 from phonelake.operators.keys import numbered as numbered_rows
 from phonelake.operators.resolve import resolve_keys
-from phonelake.plans.store import Store, StepWriter
+from phonelake.plans.store import StepWriter, Store, StoreConflict
 from phonelake.schemas import LOAD_ORDER, PRIMARY_KEY, ROW_TABLES
 from phonelake.sources.landing import Landing
 from phonelake.sources.manifest import classify_files
@@ -321,9 +321,13 @@ def ingest(
     waiting = {r[0] for r in pending.where(F.col("status") == "loaded").select("target_table").distinct().collect()}
 
     def load(table: str) -> None:
-        w = store.begin(f"load:{table}")
-        LOADERS[table](w, store, table_files(pending, table), landing, opts)
-        w.commit()
+        while True:
+            w = store.begin(f"load:{table}", shared=True)
+            LOADERS[table](w, store, table_files(pending, table), landing, opts)
+            try:
+                return w.commit()
+            except StoreConflict:  # another load was first; what it stored counts now
+                continue
 
     todo = [t for t in LOAD_ORDER if t in tables and t in waiting]
     # Tables that create no contacts or locations depend on nothing loaded in this run, so

@@ -10,17 +10,20 @@ a no-op, and a changed folder gets a store of its own.
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phonelake.functions import clean_columns, parse_export_time
-from phonelake.plans import activity, identity, listings, quality, reports, rowjobs, search, upkeep
+from phonelake.plans import activity, changes, devices, identity, listings, pages, quality, reports, rowjobs, search, search_index, upkeep
 from phonelake.plans.exports import export_committed, exported_counts, write_json_lines
 from phonelake.plans.ingest import LoadOptions, ingest
+from phonelake.plans.sql import open_sql
 from phonelake.plans.store import Store
-from phonelake.schemas import LOAD_ORDER, ROW_TABLES
+from phonelake.schemas import LOAD_ORDER, ROW_TABLES, STORED
 from phonelake.session import new_folder, shared_dir
+from phonelake.sources.blocks import load_blocks
 from phonelake.sources.contents import read_contents
 from phonelake.sources.landing import read_landing
 from phonelake.sources.manifest import admit_files as _admit
@@ -95,11 +98,47 @@ def ingest_raw_exports(spark: SparkSession, folder: str) -> DataFrame:
     return lines
 
 
+def load_huge_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of the CSV files that are kept as blocks, written to a table of their own."""
+    return load_blocks(spark.read.parquet(f"{folder}/csv_blocks.parquet"), new_folder(spark, "huge-csv"))
+
+
 def stored(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     store = loaded_store(spark, folder)
     return {t: store.table(t) for t in LOAD_ORDER}
 
 
+def scan_table(spark: SparkSession, folder: str, table: str = "sms_messages") -> DataFrame:
+    """All rows of one stored table."""
+    if table not in STORED:
+        raise ValueError(f"no stored table is called {table!r}; there are {', '.join(STORED)}")
+    return loaded_store(spark, folder).table(table)
+
+
+def sink_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Two loads fill one store at the same time; returns the chats they stored, with their origin."""
+    landing, root = read_landing(spark, folder), new_folder(spark, "two-loads")
+    halves = [landing.restrict(landing.files.where(F.col("file_id") % 2 == k)) for k in (0, 1)]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(lambda half: ingest(half, Store(spark, root)), halves))
+    chats = Store(spark, root).provenance("chat_messages")
+    return chats.select("line_id", "file_id", *[f.name for f in STORED["chat_messages"].fields])
+
+
+LOCATIONS_OF_A_THREAD = """
+SELECT location_id, location_text, count(*) AS messages
+FROM sms_thread(:name) LEFT JOIN locations USING (location_id) GROUP BY location_id, location_text
+"""
+
+
+def sql_over_store(spark: SparkSession, folder: str, statement: str = LOCATIONS_OF_A_THREAD, args: dict | None = None) -> DataFrame:
+    """Run a user's SQL over the store; the default counts the busiest SMS thread's messages per place."""
+    store = loaded_store(spark, folder)
+    if args is None:
+        args = {"name": listings.busiest(store.table("sms_messages"), "from_to")} if statement == LOCATIONS_OF_A_THREAD else {}
+    return open_sql(store).sql(statement, args=args)
+
+
 # -- landing manifest ---------------------------------------------------------------------------
 def admit_files(spark: SparkSession, folder: str) -> DataFrame:
     return _admit(read_landing(spark, folder).files)
@@ -293,6 +332,13 @@ def unified_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return listings.unified_timeline(t["sms_messages"], t["chat_messages"], t["calls"], t["keylogs"])
 
 
+def publish_timeline_pages(spark: SparkSession, folder: str, page_size: int = 50) -> DataFrame:
+    """The timeline written as pages of ``page_size`` rows; one row per page."""
+    root = new_folder(spark, "timeline-pages")
+    pages.publish_pages(unified_timeline(spark, folder), root, page_size)
+    return pages.timeline_pages(spark, root)
+
+
 def all_sms_threads(spark: SparkSession, folder: str) -> DataFrame:
     return listings.all_sms_threads(loaded_store(spark, folder).table("sms_messages"))
 
@@ -317,6 +363,9 @@ search_apps = _search("installedapps", "chat")
 DEFAULT_TERMS = ["ok", "lol", "50%", "cl_ck", "école", "a\\b", ""]
 
 
+INDEXED_TERMS = [*DEFAULT_TERMS[:-1], "bksp", "555", "miss", "k", ""]
+
+
 def search_all_tables(spark: SparkSession, folder: str, term: str | None = "ok") -> DataFrame:
     return reports.search_all_tables(stored(spark, folder), term)
 
@@ -326,6 +375,14 @@ def batch_search_terms(spark: SparkSession, folder: str, terms: list[str] | None
     return search.batch_search(chats, DEFAULT_TERMS if terms is None else terms)
 
 
+def indexed_search(spark: SparkSession, folder: str, terms: list[str] | None = None) -> DataFrame:
+    """Hits of many terms in every searchable table, through the store's index."""
+    store = loaded_store(spark, folder)
+    with _STORE_LOCK:
+        search_index.extend_index(store)
+    return search_index.count_hits(store, INDEXED_TERMS if terms is None else terms)
+
+
 # -- display columns ---------------------------------------------------------------------------------
 def format_times(spark: SparkSession, folder: str) -> DataFrame:
     return reports.format_times(loaded_store(spark, folder).table("chat_messages"))
@@ -425,6 +482,30 @@ def repair_stored_events(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep.repair_stored_events(store, read_landing(spark, folder))
 
 
+def repaired_store(spark: SparkSession, folder: str) -> Store:
+    """A branch of the loaded store with events in their real year, repaired once and kept."""
+    loaded = loaded_store(spark, folder)
+    with _STORE_LOCK:
+        store = Store(spark, f"{loaded.root}-repaired")
+        if not store.steps():
+            store = loaded.branch(store.root)
+        if "repair:events" not in store.steps():
+            upkeep.repair_stored_events(store, read_landing(spark, folder))
+    return store
+
+
+def chat_places(spark: SparkSession, folder: str) -> DataFrame:
+    return devices.chat_places(repaired_store(spark, folder), read_landing(spark, folder).files)
+
+
+def messages_during_calls(spark: SparkSession, folder: str) -> DataFrame:
+    return devices.messages_during_calls(repaired_store(spark, folder), read_landing(spark, folder).files)
+
+
+def activity_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return devices.activity_cube(repaired_store(spark, folder), read_landing(spark, folder).files)
+
+
 def merge_contacts(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep.merge_contacts(loaded_store(spark, folder).branch(new_folder(spark, "merged")))
 
@@ -436,6 +517,10 @@ def erase_person(spark: SparkSession, folder: str, name: str | None = None) -> D
     return upkeep.erase_person(store, name, f"{store.root}/_exports")
 
 
+def list_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.list_changes(read_landing(spark, folder))
+
+
 # -- data quality ------------------------------------------------------------------------------------
 def reupload_detection(spark: SparkSession, folder: str) -> DataFrame:
     return quality.reupload_detection(read_landing(spark, folder))

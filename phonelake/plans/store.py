@@ -3,7 +3,7 @@
 Layout under the store root::
 
     <table>/<batch>/part-*.parquet     one folder per staged batch of rows
-    _log/<seq>/part-*.json             one commit record per finished load step
+    _log/<seq>.json                    one commit record per finished load step
 
 A load step stages new batches of several tables and then writes one commit record naming
 them. Readers only read batches named by a commit record, so a step stopped half way leaves
@@ -11,6 +11,10 @@ nothing visible, and a restarted load simply repeats that step. Batches also kee
 provenance (file_id, line_id, line_no) next to the stored columns; :meth:`Store.table`
 returns exactly the stored schema and :meth:`Store.provenance` the rows with their origin.
 
+Several loads may append to one store at once. Each takes the next place in the log by creating its record,
+which only one writer can do; whoever finds that another has filled the same table since does that
+step again from the new state, so ids stay unique and without gaps.
+
 A step may also replace tables: its batches then stand for all earlier ones of those tables. The
 replaced files stay on disk for whoever owns the store to remove (:meth:`Store.replaced`).
 """
@@ -27,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from phonelake.schemas import MERGED_CONTACTS, PRIMARY_KEY, QUARANTINE, REPORT, STORED
+from phonelake.session import create_once
 
 _LOG_SCHEMA = T.StructType(
     [
@@ -64,7 +69,17 @@ LINE_INDEX = T.StructType(
 )
 
 
+# The search index: rows by piece of text, rows per piece, and the last id indexed of each table.
+SEARCH_INDEX = {
+    "_search_pieces": "source_table string, piece string, item_id long",
+    "_search_counts": "source_table string, piece string, rows long",
+    "_search_extent": "source_table string, last_id long",
+}
+
+
 def batch_schema(table: str) -> T.StructType:
+    if table in SEARCH_INDEX:
+        return T.StructType.fromDDL(SEARCH_INDEX[table])
     if table == "_chat_lines":
         return LINE_INDEX
     if table == "_report":
@@ -87,7 +102,8 @@ class Store:
 
     # -- commit log -------------------------------------------------------------------------
     def log(self) -> list[dict]:
-        if self._log is None:
+        log = self._log
+        if log is None:
             try:
                 rows = (
                     self.spark.read.schema(_LOG_SCHEMA)
@@ -109,8 +125,12 @@ class Store:
                         "replaces": body.get("replaces", []),
                     }
                 )
-            self._log = sorted(records, key=lambda r: r["seq"])
-        return self._log
+            self._log = log = sorted(records, key=lambda r: r["seq"])
+        return log
+
+    def refresh(self) -> None:
+        """Forget the log as read so far, to see what other writers have added."""
+        self._log = None
 
     def batches(self, table: str, step: str = "") -> list[str]:
         """Batches of a table in force, of steps whose name begins with ``step``."""
@@ -164,6 +184,10 @@ class Store:
         """What merged contacts hold beyond their stored row: every name, phone number and email."""
         return self._read("_merged_contacts")
 
+    def internal(self, table: str) -> DataFrame:
+        """A table that the store keeps for itself, such as a part of its search index."""
+        return self._read(table)
+
     def report(self) -> DataFrame:
         return self._read("_report")
 
@@ -183,27 +207,41 @@ class Store:
         return max((int(rec["max_ids"].get(table, 0)) for rec in self.log()), default=0)
 
     # -- writing ----------------------------------------------------------------------------
-    def begin(self, step: str) -> "StepWriter":
-        return StepWriter(self, step)
-
-    def _commit(self, step: str, outputs: dict[str, list[str]], max_ids: dict[str, int], replaces: tuple[str, ...] = ()) -> None:
+    def begin(self, step: str, shared: bool = False) -> "StepWriter":
+        """A writer for one step. A ``shared`` step starts from what all writers have stored so far."""
+        w = StepWriter(self, step)
+        if shared:
+            with self._commit_lock:
+                self.refresh()
+                w.seen = len(self.log())
+        return w
+
+    def _commit(
+        self, step: str, outputs: dict[str, list[str]], max_ids: dict[str, int], replaces: tuple[str, ...] = (), seen: int | None = None
+    ) -> None:
+        """Add a record to the log after those of other writers.
+
+        ``seen`` is the length of the log that the step was worked out from. When a later record has
+        filled a table that this step fills too, its ids would clash, so the step has to be done again.
+        """
         with self._commit_lock:
-            self._append(step, outputs, max_ids, list(replaces))
-
-    def _append(self, step: str, outputs: dict[str, list[str]], max_ids: dict[str, int], replaces: list[str]) -> None:
-        seq = len(self.log())
-        body = {"batches": outputs, "max_ids": max_ids, "replaces": replaces}
-        record = [(seq, step, json.dumps(body, sort_keys=True))]
-        (
-            self.spark.createDataFrame(record, _LOG_SCHEMA)
-            .coalesce(1)
-            .write.mode("errorifexists")
-            .json(f"{self.root}/_log/{seq:09d}")
-        )
-        self._log = [
-            *self.log(),
-            {"seq": seq, "step": step, "outputs": outputs, "max_ids": max_ids, "replaces": replaces},
-        ]
+            checked = len(self.log()) if seen is None else seen
+            while True:
+                for record in self.log()[checked:]:
+                    shared = {t for t in outputs if t in STORED} & {*record["outputs"], *record["replaces"]}
+                    if shared:
+                        raise StoreConflict(f"{step}: {', '.join(sorted(shared))} changed meanwhile")
+                checked = seq = len(self.log())
+                body = {"batches": outputs, "max_ids": max_ids, "replaces": list(replaces)}
+                record = {"seq": seq, "step": step, "outputs": json.dumps(body, sort_keys=True)}
+                if create_once(self.spark, f"{self.root}/_log/{seq:09d}.json", json.dumps(record).encode()):
+                    self._log = [*self.log(), {"seq": seq, "step": step, "outputs": outputs, "max_ids": max_ids, "replaces": list(replaces)}]
+                    return
+                self.refresh()
+
+
+class StoreConflict(Exception):
+    """Another load has changed a table of this step since the step began."""
 
 
 class StepWriter:
@@ -212,6 +250,7 @@ class StepWriter:
     def __init__(self, store: Store, step: str):
         self.store = store
         self.step = step
+        self.seen: int | None = None
         self.outputs: dict[str, list[str]] = {}
         self.max_ids: dict[str, int] = {}
 
@@ -245,4 +284,4 @@ class StepWriter:
 
     def commit(self, replaces: tuple[str, ...] = ()) -> None:
         """Make the staged batches visible; they stand alone for the tables in ``replaces``."""
-        self.store._commit(self.step, self.outputs, self.max_ids, replaces)
+        self.store._commit(self.step, self.outputs, self.max_ids, replaces, self.seen)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +29,36 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/phonelake/{purpose}/{uuid.uuid4().hex}"
 
 
+def create_once(spark: SparkSession, target: str, data: bytes) -> bool:
+    """Write a new file in one step; False, with nothing changed, when another writer was first.
+
+    The bytes are written under another name first, so readers see all of the file or none. Relies on
+    the atomic rename of HDFS or the links of a POSIX file system.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    draft = jvm.org.apache.hadoop.fs.Path(path.getParent(), f"_{uuid.uuid4().hex}")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(draft, False)
+    try:
+        stream.write(bytearray(data))
+    finally:
+        stream.close()
+    try:
+        if fs.getUri().getScheme() != "file":
+            return not fs.exists(path) and fs.rename(draft, path)
+        link, written = (jvm.java.io.File(fs.makeQualified(p).toUri().getPath()).toPath() for p in (path, draft))
+        jvm.java.nio.file.Files.createLink(link, written)
+        return True
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
+            return False
+        raise
+    finally:
+        if fs.exists(draft):
+            fs.delete(draft, False)
+
+
 _SHIPPED: set[int] = set()
 
 

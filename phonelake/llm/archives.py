@@ -5,15 +5,19 @@ five fields, version 2 ten. Each header line declares the length of the bytes af
 fields that ARC lacks are synthesised: record ids from the record's place, ISO dates, record types
 and payload digests. Records whose payload repeats an earlier one become revisits of it.
 
-Files are read whole, one per task step, so writers here start a new file after a set number of
-records. A record cut off by the end of its file keeps what is there and is marked truncated.
-Empty files hold no records.
+A task holds one file's packed bytes and unpacks them record by record; writers here start a new file
+after a set number of records. A record cut off by the end of its file keeps what is there and is
+marked truncated. Damaged stretches are passed over and leave a row each, to be counted: it has
+no url in ARC and no type in WARC. Empty files hold no records.
 """
 
 from __future__ import annotations
 
 import gzip
-from collections.abc import Iterator
+import io
+import zlib
+from collections.abc import Callable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,44 +46,85 @@ def _split_http(url: str, body: bytes) -> tuple[bytes, bytes]:
     return b"", body
 
 
-def parse_arc(data: bytes) -> Iterator[tuple]:
-    """(offset, url, ip, date, mime, HTTP headers, payload, truncated) of every captured record."""
-    at, version = 0, b"1"
-    while at < len(data):
-        stop = data.find(b"\n", at)
-        line = data[at : stop if stop >= 0 else len(data)].rstrip(b"\r")
-        begin = stop + 1 if stop >= 0 else len(data)
+def _open(data: bytes | BinaryIO) -> BinaryIO:
+    """A file's bytes as a stream, unpacked piece by piece when they are gzip."""
+    if not isinstance(data, bytes):
+        return data
+    return gzip.GzipFile(fileobj=io.BytesIO(data)) if data[:2] == b"\x1f\x8b" else io.BytesIO(data)
+
+
+def _length(value: bytes | str | None) -> int | None:
+    return int(value) if value and value.isascii() and value.isdigit() else None
+
+
+def _unless_broken(records: Callable[[BinaryIO], Iterator[tuple]], damaged: tuple) -> Callable[[bytes | BinaryIO], Iterator[tuple]]:
+    """Also ends with the row ``damaged`` when a file cannot be unpacked any further."""
+
+    def parse(data: bytes | BinaryIO) -> Iterator[tuple]:
+        try:
+            yield from records(_open(data))
+        except (EOFError, gzip.BadGzipFile, zlib.error):
+            yield damaged
+
+    return parse
+
+
+def _arc_records(stream: BinaryIO) -> Iterator[tuple]:
+    version, skipped = b"1", None
+    while True:
+        at = stream.tell()
+        raw = stream.readline()
+        line = raw.rstrip(b"\r\n")
+        names = _FIELDS[version]
+        head = dict(zip(names, (x.decode("utf-8", "replace") for x in line.rsplit(b" ", len(names) - 1))))
+        length = _length(line.rsplit(b" ", 1)[-1])
+        known = length is not None and (line.startswith(b"filedesc:") or len(head) == len(names) and head["date"].isdigit())
+        if skipped is not None and (known or not raw):
+            yield skipped, None, None, None, None, b"", b"", True
+            skipped = None
+        if not raw:
+            return
         if not line:
-            at = begin
             continue
+        if not known:
+            skipped = at if skipped is None else skipped
+            continue
+        body = stream.read(length)
         if line.startswith(b"filedesc:"):
-            length = int(line.rsplit(b" ", 1)[-1])
-            version = data[begin : begin + length].split(b" ", 1)[0].strip()
-            if version not in _FIELDS:
-                raise ValueError(f"unknown ARC version {version!r}")
-        else:
-            names = _FIELDS[version]
-            head = dict(zip(names, (x.decode("utf-8", "replace") for x in line.rsplit(b" ", len(names) - 1))))
-            length = int(head["length"])
-            http, payload = _split_http(head["url"], data[begin : begin + length])
-            yield at, head["url"], head["ip"], head["date"], head["mime"], http, payload, begin + length > len(data)
-        at = begin + length
-
-
-def parse_warc(data: bytes) -> Iterator[tuple]:
-    """(id, type, date, url, refers to, digest, payload length, HTTP headers, payload) of every record."""
-    at = 0
-    while (at := data.find(b"WARC/", at)) >= 0:
-        stop = data.index(_END, at)
-        lines = data[at:stop].decode("utf-8").split("\r\n")[1:]
-        head = {k.lower(): v for k, v in (line.split(": ", 1) for line in lines)}
-        begin, length = stop + 4, int(head["content-length"])
+            named = body.split(b" ", 1)[0].strip()
+            version = named if named in _FIELDS else version
+            continue
+        yield at, head["url"], head["ip"], head["date"], head["mime"], *_split_http(head["url"], body), len(body) < length
+
+
+#: (offset, url, ip, date, mime, HTTP headers, payload, truncated) of every captured record. A stretch that is no record,
+#: such as one without a valid length, gives one row without a url.
+parse_arc = _unless_broken(_arc_records, (None, None, None, None, None, b"", b"", True))
+
+
+def _warc_records(stream: BinaryIO) -> Iterator[tuple]:
+    while line := stream.readline():
+        if not line.startswith(b"WARC/"):
+            continue
+        head: dict[str, str] = {}
+        while (line := stream.readline()).strip():
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            head[name.strip().lower()] = value.strip()
+        length = _length(head.get("content-length"))
+        if length is None:
+            yield head.get("warc-record-id"), None, None, None, None, None, None, b"", b""
+            continue
         url = head.get("warc-target-uri", "")
-        http, payload = _split_http(url, data[begin : begin + length])
+        http, payload = _split_http(url, stream.read(length))
+        size = _length(head.get("warc-payload-length"))
         digest = head.get("warc-payload-digest", "").rpartition(":")[2]
-        size = int(head.get("warc-payload-length", len(payload)))
-        yield head["warc-record-id"], head["warc-type"], head["warc-date"], url, head.get("warc-refers-to"), digest, size, http, payload
-        at = begin + length
+        size = len(payload) if size is None else size
+        yield head.get("warc-record-id"), head.get("warc-type"), head.get("warc-date"), url, head.get("warc-refers-to"), digest, size, http, payload
+
+
+#: (id, type, date, url, refers to, digest, payload length, HTTP headers, payload) of every record. A record without a valid
+#: length gives a row without a type; reading goes on at the next record.
+parse_warc = _unless_broken(_warc_records, (None, None, None, None, None, None, None, b"", b""))
 
 
 def _read(spark: SparkSession, path: str, parse, schema: str) -> DataFrame:
@@ -88,10 +133,8 @@ def _read(spark: SparkSession, path: str, parse, schema: str) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data = content.as_py()
-                data = gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
                 held, size = [], 0
-                for record in parse(data):
+                for record in parse(content.as_py()):
                     held.append((name, *record))
                     size += len(record[-1]) if isinstance(record[-1], bytes) else len(record[-2])
                     if size > _BATCH_BYTES:
@@ -124,12 +167,13 @@ def convert_to_warc(records: DataFrame, order: str = "offset", min_revisit_bytes
 
     Of the HTTP records whose payloads are equal and hold at least ``min_revisit_bytes`` bytes, the
     one lowest in ``order`` (then in archive and offset) is the response and the others revisit it.
-    Smaller payloads are always responses; records of other protocols are resources.
+    Smaller payloads are always responses; records of other protocols are resources. Damaged stretches
+    are left out.
     """
     place = F.md5(F.concat_ws(" ", F.col("archive"), F.col("offset").cast("string")))
     uuid = F.regexp_replace(place, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "<urn:uuid:$1-$2-$3-$4-$5>")
     moment = F.try_to_timestamp(F.substring("date", 1, 14), F.lit("yyyyMMddHHmmss"))
-    ready = records.withColumns(
+    ready = records.where("url IS NOT NULL").withColumns(
         {
             "record_id": uuid,
             "warc_date": F.coalesce(F.date_format(moment, "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit("1970-01-01T00:00:00Z")),

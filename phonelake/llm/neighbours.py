@@ -1,9 +1,11 @@
 """Approximate nearest neighbours by largest inner product, over robust-pruned directed graphs.
 
-Distinct vectors are dealt over shards, and each shard links its vectors in a graph: greedy searches
-from a central vector propose neighbours, and of these a node keeps the ones that no kept neighbour
-is much closer to, so edges stay diverse. Queries stream past every shard and search its graph
-with a beam. The scores returned are recomputed in double precision from the original vectors.
+Distinct vectors are dealt over shards by direction, and each shard links its vectors in a graph: greedy
+searches from a central vector propose neighbours, and of these a node keeps the ones that no kept
+neighbour is much closer to, so edges stay diverse. Edges also lead back, first to the nodes that fewest
+others lead to, so that every vector can be reached. Queries go to the shards whose directions are closest and
+search their graphs with a beam. The scores returned are recomputed in double precision from the original
+vectors.
 
 Vectors that are null, empty, zero, or hold null or non-finite components take no part. Only vectors
 of equal length are compared. Equal vectors are one node that carries their smallest keys, which
@@ -13,6 +15,7 @@ are all that a top-k can hold; ties go to the smaller key.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,25 +23,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Most edges of a node, candidates kept while building and searching, nodes expanded at once.
-DEGREE, BUILD_BEAM, SEARCH_BEAM, WIDTH = 32, 64, 384, 8
+DEGREE, BUILD_BEAM, SEARCH_BEAM, WIDTH = 32, 64, 256, 8
 #: How much closer a kept neighbour must be to a candidate to make it redundant.
 SLACK = 1.2
 SHARD_ROWS = 8192
+#: Directions that a query visits, and the most vectors and bytes that directions are learned from.
+PROBES, SAMPLE_ROWS, SAMPLE_BYTES = 16, 1 << 17, 1 << 26
 _BATCH = 512
 
 
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    """The vectors at length 1; scaled first, so that no square overflows or vanishes."""
+    scaled = vectors / np.abs(vectors).max(1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 class Graph:
-    """The vectors of one shard and up to :data:`DEGREE` out-edges of each.
+    """The vectors of one shard and the edges between them.
 
-    Vectors get one more component that makes their lengths equal, so that the largest inner
-    product is also the least distance.
+    Edges are chosen by direction alone, since a large inner product needs a close direction first. Chosen by
+    inner product, they would lead to the longest vectors only.
     """
 
     def __init__(self, vectors: np.ndarray):
         self.exact = vectors
-        norms = np.einsum("ij,ij->i", vectors, vectors)
-        self.top = float(norms.max())
-        self.points = np.column_stack([vectors, np.sqrt(np.maximum(self.top - norms, 0))]).astype(np.float32)
+        self.points = _directions(vectors).astype(np.float32)
         n = len(vectors)
         self.entry = int((self.points @ self.points.mean(0)).argmax())
         rng = np.random.default_rng(n)
@@ -46,10 +55,26 @@ class Graph:
         for slack in (1.0, SLACK):
             for part in np.array_split(rng.permutation(n), 1 + n // _BATCH):
                 self._relink(part, slack)
+        self._lead_back()
+        longest = np.abs(vectors).max()
+        self.points = (vectors / longest).astype(np.float32)
+        self.entry = int(np.einsum("ij,ij->i", self.points, self.points).argmax())
+
+    def _lead_back(self) -> None:
+        """Give every node up to DEGREE edges to nodes that lead to it, those with fewest edges to them first."""
+        n, width = self.edges.shape
+        source, target = np.repeat(np.arange(n), width), self.edges.ravel()
+        source, target = source[source != target], target[source != target]
+        order = np.lexsort((np.bincount(target, minlength=n)[source], target))
+        source, target = source[order], target[order]
+        place = np.arange(len(target)) - np.searchsorted(target, np.arange(n))[target]
+        back = np.repeat(np.arange(n, dtype=np.int32)[:, None], width, axis=1)
+        back[target[place < width], place[place < width]] = source[place < width]
+        self.edges = np.concatenate([self.edges, back], axis=1)
 
     def _far(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Squared distance of each row of ``a`` to its candidates ``b``."""
-        return np.maximum(2 * (self.top - np.einsum("id,ijd->ij", a, b)), 0)
+        return np.maximum(2 * (1 - np.einsum("id,ijd->ij", a, b)), 0)
 
     def _relink(self, nodes: np.ndarray, slack: float) -> None:
         found, _ = self.search(self.points[nodes], BUILD_BEAM)
@@ -118,8 +143,7 @@ class Graph:
 
     def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """(nodes, scores) of the ``k`` best found, best first; scores in double precision."""
-        wide = np.column_stack([queries, np.zeros(len(queries))]).astype(np.float32)
-        nodes, near = self.search(wide, max(SEARCH_BEAM, 2 * k))
+        nodes, near = self.search(_directions(queries).astype(np.float32), max(SEARCH_BEAM, 2 * k))
         score = np.where(np.isfinite(near), np.einsum("id,ijd->ij", queries, self.exact[nodes]), -np.inf)
         best = np.argsort(-score, axis=1, kind="stable")[:, :k]
         rows = np.arange(len(queries))[:, None]
@@ -165,6 +189,86 @@ def _search_shards(k: int):
     return run
 
 
+@dataclass
+class Routes:
+    """The shards of all vectors of one length: by closest centre, those of a crowded one in several parts."""
+
+    centres: np.ndarray
+    first: np.ndarray
+    parts: np.ndarray
+
+    def closest(self, vectors: np.ndarray, count: int) -> np.ndarray:
+        near = _directions(vectors) @ self.centres.T
+        count = min(count, len(self.centres))
+        return np.argpartition(-near, count - 1, axis=1)[:, :count]
+
+
+def _centres(sample: np.ndarray, count: int) -> np.ndarray:
+    """Directions that the sample gathers around."""
+    points = _directions(sample)
+    centres = points[np.linspace(0, len(points) - 1, min(count, len(points))).astype(int)]
+    for _ in range(5 if len(centres) > 1 else 0):
+        home = np.concatenate([(part @ centres.T).argmax(1) for part in np.array_split(points, 1 + len(points) // 4096)])
+        sums = np.zeros_like(centres)
+        np.add.at(sums, home, points)
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(length > 1e-9, sums / np.maximum(length, 1e-9), centres)
+    return centres
+
+
+def _routes(nodes: DataFrame, sizes: dict[int, int], shard_rows: int) -> dict[int, Routes]:
+    """Shards of about ``shard_rows`` vectors, for each length of vector."""
+    routes, start = {}, 0
+    for size, rows in sorted(sizes.items()):
+        own = nodes.where(F.size("vector") == size).select("vector")
+        wanted, most = -(-rows // shard_rows), max(1, min(SAMPLE_ROWS, SAMPLE_BYTES // (8 * size)))
+        if wanted > 1:
+            sample = np.array([r.vector for r in own.orderBy(F.xxhash64("vector")).limit(min(most, 64 * wanted)).collect()])
+        else:
+            sample = np.ones((1, size))
+        found = Routes(_centres(sample, min(wanted, max(1, most // 16))), np.zeros(1, int), np.ones(1, int))
+        held = np.zeros(len(found.centres), int)
+        if wanted > 1:
+
+            def count(batches: Iterator[pa.RecordBatch], found: Routes = found) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    if batch.num_rows:
+                        yield pa.RecordBatch.from_arrays([pa.array(found.closest(_matrix(batch.column(0)), 1)[:, 0])], ["centre"])
+
+            for r in own.mapInArrow(count, "centre long").groupBy("centre").agg(F.count(F.lit(1)).alias("n")).collect():
+                held[r.centre] = r.n
+        found.parts = np.maximum(1, -(-held // shard_rows))
+        found.first = start + np.cumsum(found.parts) - found.parts
+        start = int(found.first[-1] + found.parts[-1])
+        routes[size] = found
+    return routes
+
+
+def _deal(routes: dict[int, Routes]):
+    """Task body: vectors go to one shard, queries to all shards of the closest directions."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = batch.column(2)
+            size, is_query = np.diff(np.asarray(vectors.offsets)), np.asarray(batch.column(0))
+            for length in np.unique(size).tolist():
+                for asks in (0, 1):
+                    at = np.flatnonzero((size == length) & (is_query == asks))
+                    if not len(at) or length not in routes:
+                        continue
+                    r, part = routes[length], batch.take(pa.array(at))
+                    centre = r.closest(_matrix(part.column(2)), PROBES if asks else 1)
+                    if asks:
+                        shards = [np.concatenate([np.arange(r.first[c], r.first[c] + r.parts[c]) for c in row]) for row in centre]
+                        part = part.take(pa.array(np.repeat(np.arange(len(at)), [len(x) for x in shards])))
+                        shard = np.concatenate(shards)
+                    else:
+                        shard = r.first[centre[:, 0]] + np.asarray(part.column(4)) % r.parts[centre[:, 0]]
+                    yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int32()), *part.columns[:4]], ["shard", "is_query", "id", "vector", "ids"])
+
+    return run
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: Column, k: int = 20, key: str = "vec_id", vector: str = "embedding", shard_rows: int = SHARD_ROWS
 ) -> DataFrame:
@@ -181,20 +285,16 @@ def nearest_neighbours(
         .agg(F.sort_array(F.collect_list("id")).alias("ids"))
         .checkpoint()
     )
-    sizes = {r["size"]: -(-r["n"] // shard_rows) for r in nodes.groupBy(F.size("vector").alias("size")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    sizes = {r["size"]: r["n"] for r in nodes.groupBy(F.size("vector").alias("size")).agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    starts, total = {}, 0
-    for size, shards in sizes.items():
-        starts[size], total = total, total + shards
-    table = F.create_map(*[F.lit(x) for size in sizes for x in (size, starts[size])])
-    counts = F.create_map(*[F.lit(x) for size in sizes for x in (size, sizes[size])])
-    first, number = table[F.size("vector")], counts[F.size("vector")]
-    indexed = nodes.select((first + F.pmod(F.xxhash64("vector"), number.cast("long")).cast("int")).alias("shard"), F.lit(0).alias("is_query"), F.lit(None).cast("long").alias("id"), "vector", "ids")
-    asked = rows.where("asks").select(
-        F.explode(F.sequence(first, first + number - 1)).alias("shard"), F.lit(1).alias("is_query"), "id", "vector", F.lit(None).cast("array<long>").alias("ids")
-    )
-    streams = indexed.unionAll(asked).repartitionById(total, F.col("shard")).sortWithinPartitions("shard", "is_query")
+    routes = _routes(nodes, sizes, shard_rows)
+    none = F.lit(None)
+    indexed = nodes.select(F.lit(0).alias("is_query"), none.cast("long").alias("id"), "vector", "ids", F.xxhash64("vector").alias("lot"))
+    asked = rows.where("asks").select(F.lit(1).alias("is_query"), "id", "vector", none.cast("array<long>").alias("ids"), none.cast("long").alias("lot"))
+    dealt = indexed.unionAll(asked).mapInArrow(_deal(routes), "shard int, is_query int, id long, vector array<double>, ids array<long>")
+    total = max(int(r.first[-1] + r.parts[-1]) for r in routes.values())
+    streams = dealt.repartitionById(total, F.col("shard")).sortWithinPartitions("shard", "is_query")
     found = streams.mapInArrow(_search_shards(k + 1), "query_id long, score double, ids array<long>")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (

@@ -1,8 +1,9 @@
 """Operators as Spark jobs, on small made-up tables with odd rows."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,6 +106,22 @@ def test_nearest_neighbours_with_ties_and_odd_vectors(spark):
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("spread", [0, 1])
+def test_neighbours_are_found_across_shards(spark, spread):
+    """Made-up vectors without clusters, the hardest to search, of equal and of very different length."""
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(5000, 48)) * np.exp(spread * rng.normal(size=(5000, 1)))
+    table = spark.createDataFrame([(k, v) for k, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    found = defaultdict(list)
+    for r in neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0, shard_rows=1000).orderBy("query_id", "rank").collect():
+        found[r.query_id].append(r.vec_id)
+        assert r.score == pytest.approx(vectors[r.query_id] @ vectors[r.vec_id])
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(250), np.arange(0, 5000, 20)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert np.mean([len(set(found[20 * k]) & set(row)) / 20 for k, row in enumerate(best.tolist())]) > 0.95
+
+
 def test_scans_keep_every_row(spark, docs):
     assert secrets.scan_secrets(docs).count() == len(TEXTS)
     assert personal_data.find_personal_data(docs, personal_data.fit_field(docs)).count() == len(TEXTS)

@@ -1,10 +1,11 @@
 """Personal data: exact patterns, extended by a skip-chain conditional random field.
 
-Patterns find emails, IP addresses, payment cards and phone numbers. The field then labels every
-word that holds a digit or an ``@``: neighbours share a chain potential, and words that repeat
-elsewhere in the document share a skip potential, so that loopy message passing gives all
-mentions of one thing the same label. Other potentials are estimated from how the patterns label
-the whole corpus. Words that it labels but no pattern covered are added as spans of their own.
+Patterns find emails, IP addresses, payment cards and phone numbers. The field then labels every whole
+value: a number of 7 digits or more with its separators, or a word with an ``@``. Neighbours share a chain
+potential, and values written again elsewhere in the document, a phone number also in its shorter
+national or local form, share a skip potential, so that loopy message passing gives all mentions of
+one thing the same label. Other potentials are estimated from how the patterns label the whole corpus.
+Values that it labels but no pattern covered are added as spans of their own.
 
 Null and empty texts have no spans. Offsets are code points, the end exclusive.
 """
@@ -14,8 +15,11 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
+from itertools import chain as chain_iterables
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +33,18 @@ _ROUNDS, _SURE = 8, 0.95
 #: Log counts of any corpus sum to less than the first, and all of them to less than the second.
 _AGREEMENT, _HELD = 200.0, 1000.0
 _BUCKETS = 4096
+#: Digits of a value that can be recognised when it is written again.
+MIN_DIGITS, MAX_DIGITS = 7, 19
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_WORD = re.compile(r"[^\s]+")
+_WORD = re.compile(r"\S+")
+_ATOM = re.compile(r"[0-9]+")
+_GAP = re.compile(r"[\x20().\-/]{1,3}")
+_LAST_WORD = re.compile(r"(\S+)\s*\Z")
 _HINT = re.compile(r"[0-9@]")
 
 
@@ -72,8 +81,45 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
+def phone_forms(text: str) -> set[str]:
+    """The digits of a phone number as it may be written again: whole, or without country and area code."""
+    atoms = _ATOM.findall(text)
+    digits = "".join(atoms)
+    cuts = {0, 1, 2, 3, *np.cumsum([len(x) for x in atoms]).tolist()}
+    short = {digits[k:] for k in cuts if len(digits) - k >= MIN_DIGITS}
+    return short | {"0" + x for x in short if x != digits}
+
+
+def _numbers(text: str, known: dict[str, int]) -> Iterator[tuple[int, int, str]]:
+    """(start, end, digits) of whole numbers: known values wherever they stand, else all that separators join."""
+    run: list[re.Match] = []
+
+    def values() -> Iterator[tuple[int, int, str]]:
+        lo, found = 0, False
+        while known and lo < len(run):
+            digits, best = "", None
+            for hi in range(lo, len(run)):
+                digits += run[hi][0]
+                if len(digits) > MAX_DIGITS:
+                    break
+                best = (run[lo].start(), run[hi].end(), digits, hi) if digits in known else best
+            if best:
+                found = True
+                yield best[:3]
+            lo = best[3] + 1 if best else lo + 1
+        if not found and MIN_DIGITS <= sum(m.end() - m.start() for m in run) <= MAX_DIGITS:
+            yield run[0].start(), run[-1].end(), "".join(m[0] for m in run)
+
+    for m in _ATOM.finditer(text):
+        if run and not _GAP.fullmatch(text, run[-1].end(), m.start()):
+            yield from values()
+            run = []
+        run.append(m)
+    yield from values()
+
+
 class Mentions:
-    """Words that may be personal data in a batch of texts, and the edges between them."""
+    """Values that may be personal data in a batch of texts, and the edges between them."""
 
     def __init__(self, texts: list[str | None]):
         self.spans: list[list[tuple[int, int, int]]] = []
@@ -84,32 +130,40 @@ class Mentions:
             self.spans.append(found)
             if not text or not _HINT.search(text):
                 continue
-            cover = sorted((a, b, k + 1) for k, a, b in found)
-            mentions: dict[str, list[int]] = {}
-            before, previous, near = "", None, 0
-            for m in _WORD.finditer(text):
-                word = m[0]
-                if not _HINT.search(word):
-                    before, previous = word, None
-                    continue
-                core = word.strip(".,;:!?\"'<>[]{}|")
-                start = m.start() + word.find(core) if core else m.start()
-                end, node = start + len(core or word), len(self.at)
-                while near < len(cover) and cover[near][1] <= start:
-                    near += 1
-                labels.append(next((k for a, b, k in cover[near : near + 4] if a < end and b > start), 0))
-                shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", core))
-                features.append([zlib.crc32(x.encode("utf-8", "replace")) % _BUCKETS for x in (shape[:40], before.lower())])
-                if previous is not None:
-                    chain.append((previous, node))
-                same = re.sub("[^0-9]", "", core) if "@" not in core else core.lower()
-                if len(same) >= 4:
-                    mentions.setdefault(same, []).append(node)
-                self.at.append((row, start, end))
-                before, previous = word, node
-            for nodes in mentions.values():
-                hub = next((n for n in nodes if labels[n]), nodes[0])
-                skip += [(hub, n) for n in nodes if n != hub]
+            known: dict[str, int] = {}  # how a value may be written, and the pattern's span that says so
+            for n, (kind, a, b) in enumerate(found):
+                same = phone_forms(text[a:b]) if KINDS[kind] == "phone" else {re.sub("[^0-9]", "", text[a:b])} if KINDS[kind] == "card" else ()
+                known |= dict.fromkeys(same - known.keys() if same else (), n)
+            values = [(a, b, k + 1, n) for n, (k, a, b) in enumerate(found)]
+            cover = sorted((a, b) for _, a, b in found)
+            starts = [a for a, _ in cover]
+            reach = list(accumulate((b for _, b in cover), max))
+            words = ((m.start(), m.end(), m[0].lower()) for m in _WORD.finditer(text) if "@" in m[0]) if "@" in text else ()
+            for a, b, same in chain_iterables(_numbers(text, known), words):
+                near = bisect_left(starts, b)
+                whole = not (a and text[a - 1].isalnum() or text[b : b + 1].isalnum())
+                if whole and not (near and reach[near - 1] > a):
+                    values.append((a, b, 0, same))
+            mentions: dict[int | str, int] = {}
+            first = len(self.at)
+            for a, b, label, same in sorted(values, key=lambda v: v[:3]):
+                node = len(self.at)
+                shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", text[a:b]))
+                before = _LAST_WORD.search(text, max(0, a - 40), a)
+                features.append([zlib.crc32(x.encode("utf-8", "replace")) % _BUCKETS for x in (shape, before[1].lower() if before else "")])
+                if node > first:
+                    chain.append((node - 1, node))
+                labels.append(label)
+                self.at.append((row, a, b))
+                if label:
+                    mentions[same] = node
+            for node in range(first, len(self.at)):
+                if not labels[node]:
+                    _, a, b = self.at[node]
+                    same = text[a:b].lower() if "@" in text[a:b] else re.sub("[^0-9]", "", text[a:b])
+                    hub = mentions.setdefault(known.get(same, same), node)
+                    if hub != node:
+                        skip.append((hub, node))
         self.labels = np.array(labels, np.int64)
         self.features = np.array(features, np.int64).reshape(-1, 2)
         self.edges = [np.array(e, np.int64).reshape(-1, 2) for e in (chain, skip)]
@@ -117,7 +171,7 @@ class Mentions:
     def counts(self) -> Counter:
         """How often labels occur with features (tables 0 and 1) and with neighbours' labels (2).
 
-        Unlabelled words that repeat a labelled one are no evidence against it and are left out.
+        Unlabelled values that repeat a labelled one are no evidence against it and are left out.
         """
         found: Counter = Counter()
         chain, skip = self.edges
@@ -131,12 +185,12 @@ class Mentions:
 
 
 class SkipChainField:
-    """Log potentials of labels with features, chain neighbours and repeated words.
+    """Log potentials of labels with features, chain neighbours and repeated values.
 
     Patterns leave the very mentions unlabelled that the field is to find, so the agreement of
-    repeated words is a constant instead of a count, and labels given by a pattern are held. Both
-    outweigh all other evidence: a word that repeats a labelled one takes its label, however common
-    its shape is among other words.
+    repeated values is a constant instead of a count, and labels given by a pattern are held. Both
+    outweigh all other evidence: a value that repeats a labelled one takes its label, however common
+    its shape is among other values.
     """
 
     def __init__(self, counts: dict[tuple[int, int, int], int]):
@@ -153,7 +207,7 @@ class SkipChainField:
         self.edges = [chain, _AGREEMENT * np.eye(_LABELS)]
 
     def beliefs(self, m: Mentions) -> np.ndarray:
-        """Label probabilities of every word after loopy message passing."""
+        """Label probabilities of every value after loopy message passing."""
         own = self.prior + self.nodes[0][m.features[:, 0]] + 0.5 * self.nodes[1][m.features[:, 1]]
         given = np.flatnonzero(m.labels)
         own[given, m.labels[given]] += _HELD
@@ -178,22 +232,16 @@ class SkipChainField:
         return np.column_stack([np.bincount(to, message[:, k], n) for k in range(_LABELS)])
 
     def added_spans(self, texts: list[str | None], m: Mentions) -> list[list[tuple[int, int, int]]]:
-        """Per text, runs of words with one sure label that no pattern covers."""
+        """Per text, values with a sure label that no pattern covers."""
         out: list[list[tuple[int, int, int]]] = [[] for _ in texts]
         if not len(m.labels):
             return out
         belief = self.beliefs(m)
         label = np.where((belief.max(1) >= _SURE) & (m.labels == 0), belief.argmax(1), 0)
-        linked, run = set(m.edges[0][:, 1].tolist()), None
         for node in np.flatnonzero(label).tolist():
-            (row, start, end), kind = m.at[node], int(label[node]) - 1
-            if run and run[0] == row and run[1] == kind and run[4] == node - 1 and node in linked:
-                run[3:] = [end, node]
-            else:
-                run = [row, kind, start, end, node]
-                out[row].append(run)
-        long_enough = lambda t, r: "@" in t[r[2] : r[3]] or sum(c.isdigit() for c in t[r[2] : r[3]]) >= 7
-        return [[(r[1], r[2], r[3]) for r in runs if long_enough(t, r)] for t, runs in zip(texts, out)]
+            row, start, end = m.at[node]
+            out[row].append((int(label[node]) - 1, start, end))
+        return out
 
 
 def fit_field(docs: DataFrame, text: str = "text") -> SkipChainField:

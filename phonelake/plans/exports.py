@@ -10,14 +10,18 @@ Each export is recorded in the store's log, so a restarted load exports a file o
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from phonelake.functions.display import iso_text
 from phonelake.plans.store import Store, batch_schema
 from phonelake.schemas import PRIMARY_KEY, REPORT, STORED
+from phonelake.session import ship_library
+from phonelake.sources.blocks import row_ends
 from phonelake.sources.manifest import file_name
 
 CSV_WRITE_OPTIONS = {
@@ -48,11 +52,14 @@ def write_cleaned_csv(rows: DataFrame, files: DataFrame, table: str, folder: str
 
     ``files`` lists all files to write; those without rows get a CSV that holds just the header.
     """
+    columns = export_columns(table)
+    if len(columns) == 1:  # a line must not be empty, or the writer leaves it out
+        rows = rows.withColumn(columns[0], F.coalesce(columns[0], F.lit("")))
     named = rows.join(files.select("file_id", base_name(F.col("path")).alias("__base")), "file_id").select(
         F.concat(F.col("__base"), F.lit("_cleaned_"), F.lit(stamp)).alias("cleaned_file"),
         "file_id",
         "line_no",
-        *export_columns(table),
+        *columns,
     )
     ordered = named.repartition("file_id").sortWithinPartitions("cleaned_file", "file_id", "line_no")
     (
@@ -101,30 +108,21 @@ def export_committed(store: Store, folder: str, stamp: str | None = None) -> Non
         w.commit()
 
 
-def exported_counts(store: Store) -> DataFrame:
-    """file_id, rows_written for every file whose rows were exported.
+def exported_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """file_id, rows_written for every file exported to ``folder``, counted in the CSV files themselves.
 
-    Counted from the exported batches themselves rather than by parsing the CSV back, since a
-    one-column row holding NULL is written as an empty line, which CSV readers skip.
+    Line breaks outside quotes are counted.
     """
-    spark = store.spark
-    by_seq = {str(rec["seq"]): rec for rec in store.log()}
-    parts = []
-    for step in store.steps():
-        if not step.startswith("export:"):
-            continue
-        _, table, seq = step.split(":", 2)
-        paths = by_seq[seq]["outputs"].get(table, [])
-        if not paths:
-            continue
-        rows = step_rows(store, by_seq[seq], table)
-        parts.append(rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_written")))
-    if not parts:
-        return spark.createDataFrame([], "file_id bigint, rows_written bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [len(row_ends(content.as_py(), False)) - 1 for content in batch.column(1)]  # without the header
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.int64())], ["file_id", "rows"])
+
+    ship_library(spark)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    named = files.where("length > 0").select(F.regexp_extract("path", "file_id=([0-9]+)", 1).cast("long").alias("file_id"), "content")
+    return named.mapInArrow(count, "file_id long, rows long").groupBy("file_id").agg(F.sum("rows").alias("rows_written"))
 
 
 def to_json_lines(df: DataFrame) -> DataFrame:

@@ -280,7 +280,7 @@ def export_cleaned_csv(spark: SparkSession, folder: str) -> DataFrame:
     store = loaded_store(spark, folder)
     export_committed(store, f"{store.root}/_exports")
     loaded = store.report().where(F.col("status") == "loaded").select("file_id")
-    counts = exported_counts(store)
+    counts = exported_counts(spark, f"{store.root}/_exports")
     return loaded.join(counts, "file_id", "left").select(
         "file_id", F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written")
     )

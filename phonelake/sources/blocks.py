@@ -39,7 +39,7 @@ def split_cells(row: bytes) -> list[str] | None:
     return [m[3] if m[1] is None else m[1].replace('""', '"') + m[2] for m in _CELL.finditer(text)]
 
 
-def _row_ends(content: bytes, inside: bool) -> np.ndarray:
+def row_ends(content: bytes, inside: bool) -> np.ndarray:
     """Positions of the line breaks that end a row."""
     data = np.frombuffer(content, np.uint8)
     quoted = (np.cumsum(data == 34) + inside) % 2
@@ -49,7 +49,7 @@ def _row_ends(content: bytes, inside: bool) -> np.ndarray:
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         contents = [x.as_py() for x in batch.column(3)]
-        counts = [[c.count(b'"') for c in contents], *([len(_row_ends(c, inside)) for c in contents] for inside in (False, True))]
+        counts = [[c.count(b'"') for c in contents], *([len(row_ends(c, inside)) for c in contents] for inside in (False, True))]
         yield pa.RecordBatch.from_arrays([*batch.columns[:3], *(pa.array(c, pa.int64()) for c in counts)], [*_BLOCK, "quotes", "ends_outside", "ends_inside"])
 
 
@@ -65,7 +65,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file_id, block_no, block_id, inside, row, content in zip(*batch.columns):
             block = (file_id.as_py(), block_no.as_py(), block_id.as_py())
             first, data = row.as_py(), content.as_py()
-            ends = _row_ends(data, inside.as_py()).tolist()
+            ends = row_ends(data, inside.as_py()).tolist()
             head = data[: ends[0]] if ends else data
             rows = [(*block, 0, first, bool(ends), head, None)] if ends or head else []
             if ends and ends[-1] + 1 < len(data):

@@ -1,23 +1,18 @@
-"""Readers for export files on disk: CSV through Spark's CSV source, XLSX through binaryFile.
+"""Readers for export files on disk: CSV files and the first sheets of workbooks.
 
 Both return one row per data row -- ``path``, ``line_no`` (1-based, in file order),
 ``header`` (the first row's cells) and ``cells`` (the row's cells as text, NULL where a cell
 is missing) -- so files of any layout share one DataFrame. Nothing is inferred: every cell
-stays text, so phone numbers keep their '+' and leading zeros.
-
-CSV files are parsed with quotes, doubled quotes and quoted newlines honoured, which makes
-Spark read each file in one task; row order inside a file is then the order of
-``monotonically_increasing_id`` within that task, and a file's line number is its id minus
-the file's smallest id (an aggregation and a join, no window). Workbooks are decoded on the
-executors with ``mapInPandas``: each task unzips its own files and reads the first sheet's
-XML, shared strings and inline strings.
+stays text, so phone numbers keep their '+' and leading zeros. Each task decodes whole files of its own.
 """
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import io
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
@@ -43,46 +38,37 @@ SCAN_SCHEMA = T.StructType(
 )
 
 
-def scan_csv(spark: SparkSession, paths: list[str], width: int, header_rows: bool = False) -> DataFrame:
-    """Read CSV files with a header row; ``width`` is at least the widest row's cell count.
+def _csv_decoder(header_rows: bool):
+    """Task body: the rows of whole CSV files, some thousand at a time."""
 
-    With ``header_rows`` each file's header also comes back as line 0, so a file without
-    data rows still shows its header.
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(sys.maxsize)
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                text = io.StringIO(bytes(content).decode("utf-8-sig", "replace"), newline="")
+                rows = ([c or None for c in row] for row in csv.reader(text) if row)
+                header = next(rows, [])
+                held = [(path, 0, header, header)] if header_rows and header else []
+                for n, row in enumerate(rows, 1):
+                    held.append((path, n, header, row + [None] * (len(header) - len(row))))
+                    if len(held) == 10_000:
+                        yield pd.DataFrame(held, columns=SCAN_SCHEMA.names)
+                        held = []
+                yield pd.DataFrame(held, columns=SCAN_SCHEMA.names)
+
+    return decode
+
+
+def scan_csv(spark: SparkSession, paths: list[str], header_rows: bool = False) -> DataFrame:
+    """Read CSV files with a header row, however wide, every cell as text and empty ones as NULL.
+
+    Blank lines are skipped. Short rows are filled up with NULL, and cells beyond the header stay. With
+    ``header_rows`` each file's header also comes back as line 0, so a file without data rows still
+    shows its header. Files too large for one task are read by :mod:`phonelake.sources.blocks`.
     """
-    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
-    raw = (
-        spark.read.schema(schema)
-        .option("header", "false")
-        .option("multiLine", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(paths)
-    )
-    rows = raw.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.monotonically_increasing_id().alias("__id"),
-        F.array(*[F.col(f"c{i}") for i in range(width)]).alias("__cells"),
-    )
-    first = rows.groupBy("path").agg(F.min("__id").alias("__first"))
-    numbered = rows.join(first, "path").select("path", (F.col("__id") - F.col("__first")).alias("line_no"), "__cells")
-    last_named = F.aggregate(
-        F.sequence(F.lit(1), F.lit(width)),
-        F.lit(0),
-        lambda acc, i: F.when(F.element_at("__cells", i).isNotNull(), i).otherwise(acc),
-    )
-    headers = numbered.where(F.col("line_no") == 0).select(
-        "path", F.slice("__cells", 1, last_named).alias("header")
-    )
-    data = (numbered if header_rows else numbered.where(F.col("line_no") > 0)).join(headers, "path")
-    return data.select(
-        "path",
-        "line_no",
-        "header",
-        F.slice("__cells", 1, F.size("header")).alias("cells"),
-    )
+    ship_library(spark)
+    files = spark.read.format("binaryFile").load(paths).select("path", "content")
+    return files.mapInPandas(_csv_decoder(header_rows), SCAN_SCHEMA)
 
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}

@@ -10,7 +10,7 @@ def test_csv_quotes_and_newlines(spark, scratch):
     # Made-up export content for the test.
     with open(f"{scratch}/a.csv", "w") as f:
         f.write('Messenger,Time,Sender,Text\nA,"Jan 5, 3:07 PM",+0123,"say ""hi""\nthere"\nB,,"",x\n\nC,t,s\n')
-    rows = [tuple(r.cells) for r in scan_csv(spark, [f"{scratch}/a.csv"], 6).orderBy("line_no").collect()]
+    rows = [tuple(r.cells) for r in scan_csv(spark, [f"{scratch}/a.csv"]).orderBy("line_no").collect()]
     assert rows == [
         ("A", "Jan 5, 3:07 PM", "+0123", 'say "hi"\nthere'),
         ("B", None, None, "x"),
@@ -18,6 +18,15 @@ def test_csv_quotes_and_newlines(spark, scratch):
     ]
 
 
+def test_wide_csv_files_keep_every_cell(spark, scratch):
+    # Made-up export with 500 columns, one row longer than the header and one that is empty but for quotes.
+    with open(f"{scratch}/wide.csv", "w") as f:
+        f.write(",".join(f"c{k}" for k in range(500)) + "\n" + ",".join("x" * 501) + '\n""\n')
+    rows = scan_csv(spark, [f"{scratch}/wide.csv"], header_rows=True).orderBy("line_no").collect()
+    assert [len(r.cells) for r in rows] == [500, 501, 500]
+    assert rows[0].cells[499] == "c499" and set(rows[1].cells) == {"x"} and set(rows[2].cells) == {None}
+
+
 def _workbook(sheet_xml: str, shared: list[str]) -> bytes:
     main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
     rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"

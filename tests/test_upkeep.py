@@ -40,7 +40,7 @@ def test_streams_and_batch_loads_share_a_store(spark, scratch):
     ChatBatchLoader(landing.files, store, stream="three")(rows, 0)
     assert len(texts(store)) == 8
     export_committed(store, f"{scratch}/csv")
-    assert {r.file_id: r.rows_written for r in exported_counts(store).collect()} == {1: 6, 2: 2}
+    assert {r.file_id: r.rows_written for r in exported_counts(spark, f"{scratch}/csv").collect()} == {1: 6, 2: 2}
 
 
 def people(spark):

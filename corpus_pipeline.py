@@ -18,8 +18,8 @@ from phonelake.session import new_folder
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score below the quality threshold."""
     model = quality.fit_quality_model(docs, jobs.table(spark, sf_dir, "labels"))
-    scored = quality.with_quality(docs, model, column="quality_score")
-    return scored.where(F.col("quality_score") >= jobs.QUALITY_THRESHOLD).select(docs.columns)
+    scored = quality.with_quality(docs, model, column="__quality")
+    return scored.where(F.col("__quality") >= jobs.QUALITY_THRESHOLD).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

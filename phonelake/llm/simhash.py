@@ -1,12 +1,13 @@
 """Near-duplicate documents by SimHash fingerprints, searched with vantage-point trees.
 
 A fingerprint bit is set when it is set in over half of the hashes of a text's word shingles.
-A vantage-point tree over a bounded sample cuts the fingerprints into shards: each node sends
-those within its radius of its vantage point one way and the rest the other. By the triangle
-inequality only fingerprints near a radius can have partners on its far side, so just those also
-visit the other shard as guests. Inside a shard the same search goes on down to small leaves,
-where distances are compared exactly. A shard reports one link per fingerprint and
-group rather than all pairs, so large groups of near copies stay cheap.
+Fingerprints are cut into one band of bits more than may differ, so any two that are near agree in
+at least one band. Each band value is a cell, searched with a vantage-point tree: a node sends those
+within its radius of its vantage point one way and the rest the other. By the triangle inequality only
+fingerprints near a radius can have partners on its far side, so just those also visit the other side
+as guests, down to small leaves, where distances are compared exactly. Cells too common for one task
+are first cut into shards by the top of such a tree, built from a bounded sample. Every search reports
+one link per fingerprint and group rather than all pairs, so large groups of near copies stay cheap.
 
 Null and empty texts have fingerprint zero and are linked like any other. Texts with fewer words
 than a shingle count as one shingle.
@@ -26,12 +27,16 @@ from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
 from phonelake.llm.components import connected_components
-from phonelake.llm.words import row_slices, text_buffers
+from phonelake.llm.words import mix, row_slices, text_buffers
 from phonelake.session import new_folder
 
 SHINGLE_WORDS, MAX_BITS = 4, 4
-#: Fingerprints that the top of the tree is built from, its depth, and the most a shard holds.
+#: Most bits of a band that tell cells apart, and about how many rows are searched in one call.
+BAND_BITS, BUCKET_ROWS = 13, 100_000
+#: Of the tree that cuts common cells: fingerprints it is built from, its depth, and the most a shard holds.
 SAMPLE_ROWS, DEPTH, SHARD_ROWS = 8192, 6, 200_000
+#: Bits of a cell number that count the blocks of a shard.
+BLOCK_BITS = 24
 _LEAF = 256
 
 
@@ -168,41 +173,92 @@ def links_in_shard(own: np.ndarray, guests: np.ndarray, reach: int = MAX_BITS) -
     return values[moved], values[labels[moved]]
 
 
-def near_links(distinct: DataFrame, reach: int = MAX_BITS) -> DataFrame:
+def band_cells(values: np.ndarray, reach: int) -> Iterator[np.ndarray]:
+    """One cell number per fingerprint and band; two within ``reach`` bits share a cell in some band."""
+    edges = np.arange(reach + 2) * 64 // (reach + 1)
+    for band, (low, high) in enumerate(zip(edges, edges[1:])):
+        bits = min(high - low, BAND_BITS)
+        yield (values >> np.uint64(low) & np.uint64((1 << bits) - 1)).astype(np.int64) + (band << BAND_BITS)
+
+
+def cell_links(cells: np.ndarray, held: np.ndarray, guest: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """The links of :func:`links_in_shard` for each of many cells at once."""
+    order = np.argsort(cells, kind="stable")
+    held, guest = held[order], guest[order]
+    first = np.flatnonzero(np.diff(cells[order], prepend=-1))
+    found = [(held[:0], held[:0])]
+    for a, b in zip(first, np.append(first[1:], len(held))):
+        if b - a > 1:
+            found.append(links_in_shard(held[a:b][~guest[a:b]], held[a:b][guest[a:b]], reach))
+    left, right = zip(*found)
+    return np.concatenate(left), np.concatenate(right)
+
+
+def near_links(distinct: DataFrame, reach: int = MAX_BITS, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Links (a, b) that connect all of the distinct ``fingerprint`` values within ``reach`` bits."""
-    sample = distinct.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(SAMPLE_ROWS).toPandas()
-    tree = build_tree(sample["fingerprint"].to_numpy(np.int64).view(np.uint64))
-    empty = np.zeros(0, np.uint64)
     values = lambda batch: np.asarray(batch.column(0)).view(np.uint64)
+    empty = np.zeros(0, np.uint64)
 
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(reach + 1 << BAND_BITS, np.int64)
         for batch in batches:
-            rows = [(shard, len(own)) for shard, own, _ in shards_of(tree, values(batch), empty, reach)]
-            yield pa.RecordBatch.from_pylist([{"shard": s, "n": n} for s, n in rows], pa.schema([("shard", pa.int32()), ("n", pa.int64())]))
+            for cells in band_cells(values(batch), reach):
+                total += np.bincount(cells, minlength=len(total))
+        cells = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
+
+    def sizes(function) -> dict[int, int]:
+        """Rows per cell; there are at most ``reach + 1 << BAND_BITS`` cells, or a tree's shards for each common one."""
+        counted = distinct.select("fingerprint").mapInArrow(function, "cell long, n long")
+        return {r["cell"]: r["n"] for r in counted.groupBy("cell").agg(F.sum("n").alias("n")).collect()}
+
+    held = sizes(count_cells)
+    buckets = 1 + sum(held.values()) // BUCKET_ROWS
+    common = np.array(sorted(cell for cell, n in held.items() if n > shard_rows), np.int64)
+    tree, blocks = Node(0), {}
+
+    def shards(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(cell, own fingerprints, guests) for each shard of each common cell."""
+        for cells in band_cells(values(batch), reach):
+            for cell in np.intersect1d(cells, common):
+                for shard, own, guests in shards_of(tree, values(batch)[cells == cell], empty, reach):
+                    yield int(cell << DEPTH) + shard, own, guests
+
+    def count_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [{"cell": shard, "n": len(own)} for shard, own, _ in shards(batch)]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("cell", pa.int64()), ("n", pa.int64())]))
+
+    if len(common):
+        sample = distinct.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(SAMPLE_ROWS).toPandas()
+        tree = build_tree(sample["fingerprint"].to_numpy(np.int64).view(np.uint64))
+        blocks = {shard: 1 + n // shard_rows for shard, n in sizes(count_shards).items()}
 
-    counted = distinct.select("fingerprint").mapInArrow(sizes, "shard int, n long").groupBy("shard").agg(F.sum("n").alias("n"))
-    blocks = {r["shard"]: 1 + r["n"] // SHARD_ROWS for r in counted.collect()}
+    def rows(cells: np.ndarray, held: np.ndarray, guest: np.ndarray) -> pa.RecordBatch:
+        bucket = (mix(cells.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        return pa.RecordBatch.from_arrays([*map(pa.array, (bucket, cells, held.view(np.int64), guest))], ["bucket", "cell", "fingerprint", "guest"])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send fingerprints to shards; an oversized shard is cut in blocks that guests all visit."""
+        """Send fingerprints to their cells; a shard too large for one task is cut in blocks that guests all visit."""
         for batch in batches:
-            for shard, own, guests in shards_of(tree, values(batch), empty, reach):
+            for cells in band_cells(values(batch), reach):
+                few = ~np.isin(cells, common)
+                yield rows(cells[few] << DEPTH + BLOCK_BITS, values(batch)[few], np.zeros(few.sum(), bool))
+            for shard, own, guests in shards(batch):
                 n = blocks.get(shard, 1)
                 home = own % np.uint64(n)
                 for block in range(n):
                     visits = np.concatenate([guests, own[home < block]])
-                    held = np.concatenate([own[home == block], visits])
-                    columns = [np.full(len(held), shard, np.int32), np.full(len(held), block, np.int32), held.view(np.int64)]
-                    guest = np.arange(len(held)) >= len(held) - len(visits)
-                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(guest)], ["shard", "block", "fingerprint", "guest"])
+                    everyone = np.concatenate([own[home == block], visits])
+                    cells = np.full(len(everyone), (shard << BLOCK_BITS) + block, np.int64)
+                    yield rows(cells, everyone, np.arange(len(everyone)) >= len(everyone) - len(visits))
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
-        held, guest = group["fingerprint"].to_numpy(np.int64).view(np.uint64), group["guest"].to_numpy(bool)
-        a, b = links_in_shard(held[~guest], held[guest], reach)
+        a, b = cell_links(group["cell"].to_numpy(), group["fingerprint"].to_numpy(np.int64).view(np.uint64), group["guest"].to_numpy(bool), reach)
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    dealt = distinct.select("fingerprint").mapInArrow(deal, "shard int, block int, fingerprint long, guest boolean")
-    return dealt.groupBy("shard", "block").applyInPandas(link, "a long, b long")
+    dealt = distinct.select("fingerprint").mapInArrow(deal, "bucket long, cell long, fingerprint long, guest boolean")
+    return dealt.groupBy("bucket").applyInPandas(link, "a long, b long")
 
 
 def near_duplicates(

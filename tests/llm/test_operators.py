@@ -47,6 +47,21 @@ def test_near_duplicates_share_a_component(spark, docs):
     assert {r.doc_id for r in simhash.first_of_near_duplicates(docs).collect()} == {c for _, c in found.values()}
 
 
+@pytest.mark.parametrize("shard_rows", [200_000, 60])
+def test_links_join_what_brute_force_joins(spark, shard_rows):
+    """Made-up fingerprints: unrelated ones, near copies of some, and many that share their low bits."""
+    rng = np.random.default_rng(8)
+    base = rng.integers(0, 2**64, 1500, dtype=np.uint64)
+    base[:400] &= ~np.uint64(0xFFFFFF)
+    flips = np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 64, (4, 700)).astype(np.uint64), axis=0)
+    values = np.unique(np.concatenate([base, base[:700] ^ flips]))
+    table = spark.createDataFrame([(int(v),) for v in values.view(np.int64)], "fingerprint long")
+    links = simhash.near_links(table, shard_rows=shard_rows).toPandas().to_numpy(np.int64).view(np.uint64)
+    a, b = np.searchsorted(values, links.T)
+    i, j = np.nonzero(simhash.distance(values[:, None], values[None]) <= 4)
+    assert (simhash._unite(len(values), a, b) == simhash._unite(len(values), i, j)).all()
+
+
 def test_one_of_each_group_stays_without_or_with_repeated_keys(spark):
     texts = [" ".join(f"{name}{k}" for k in range(30)) for name in "abcd"]
     rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (5, texts[2]), (5, texts[2]), (None, texts[2]), (5, texts[3]), (4, texts[3])]

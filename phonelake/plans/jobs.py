@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phonelake.functions import clean_columns, parse_export_time
-from phonelake.plans import activity, changes, devices, identity, listings, pages, quality, reports, rowjobs, search, search_index, upkeep
+from phonelake.plans import activity, changes, devices, identity, listings, masking, pages, quality, reports, rowjobs, search, search_index, upkeep
 from phonelake.plans.exports import export_committed, exported_counts, write_json_lines
 from phonelake.plans.ingest import LoadOptions, ingest
 from phonelake.plans.sql import open_sql
@@ -517,6 +517,20 @@ def erase_person(spark: SparkSession, folder: str, name: str | None = None) -> D
     return upkeep.erase_person(store, name, f"{store.root}/_exports")
 
 
+def withdraw_file(spark: SparkSession, folder: str, file_id: int | None = None) -> DataFrame:
+    """Undo the load of a file; ``file_id`` defaults to the one with the most stored SMS."""
+    store = loaded_store(spark, folder).branch(new_folder(spark, "withdrawn"))
+    if file_id is None:
+        sizes = store.provenance("sms_messages").groupBy("file_id").count()
+        largest = sizes.orderBy(F.desc("count"), "file_id").first()
+        file_id = largest["file_id"] if largest else -1
+    return upkeep.withdraw_file(store, read_landing(spark, folder), file_id)
+
+
+def mask_store(spark: SparkSession, folder: str) -> DataFrame:
+    return masking.mask_store(loaded_store(spark, folder), new_folder(spark, "masked"))
+
+
 def list_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changes.list_changes(read_landing(spark, folder))
 

@@ -145,7 +145,8 @@ class Store:
     def replaced(self) -> list[str]:
         """Batch folders that a later step replaced; nothing reads them any more."""
         tables = {t for rec in self.log() for t in rec["replaces"]}
-        return [p for t in sorted(tables) for rec in self.log() for p in rec["outputs"].get(t, []) if p not in self.batches(t)]
+        written = {t: dict.fromkeys(p for rec in self.log() for p in rec["outputs"].get(t, [])) for t in sorted(tables)}
+        return [p for t, paths in written.items() for p in paths if p not in self.batches(t)]
 
     def branch(self, root: str) -> "Store":
         """A new store that starts from this one's tables without copying them.
@@ -282,6 +283,24 @@ class StepWriter:
                 self.max_ids[table] = max(int(top), self.max_ids.get(table, 0))
         return written
 
+    def replace_rows(self, table: str, gone: DataFrame, instead: DataFrame | None = None) -> None:
+        """Stage the table without the rows whose ids are in ``gone``, and with those of ``instead``.
+
+        Only batches that hold such rows are written anew; the others stay part of the table. The
+        table has to be among those that the commit replaces.
+        """
+        key, paths = PRIMARY_KEY[table], self.store.batches(table)
+        gone = gone.select(F.col(key).alias("__gone"))
+        named = self.store.provenance(table).select(key, F.regexp_extract(F.input_file_name(), "([0-9a-f]{32})/[^/]*$", 1).alias("batch"))
+        found = named.join(gone, F.col(key) == F.col("__gone"), "left_semi").select("batch").distinct().collect()
+        touched = {r["batch"] for r in found}
+        changed = [p for p in paths if p.rsplit("/", 1)[-1] in touched]
+        self.outputs.setdefault(table, []).extend(p for p in paths if p not in changed)
+        if changed:
+            rows = self.store.spark.read.schema(batch_schema(table)).parquet(*changed)
+            rows = rows.join(gone, F.col(key) == F.col("__gone"), "left_anti")
+            self.stage(table, rows if instead is None else rows.unionByName(instead), self.store.max_id(table))
+
     def commit(self, replaces: tuple[str, ...] = ()) -> None:
         """Make the staged batches visible; they stand alone for the tables in ``replaces``."""
         self.store._commit(self.step, self.outputs, self.max_ids, replaces, self.seen)

@@ -4,10 +4,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from phonelake.plans import rowjobs, upkeep
+from phonelake.plans import masking, rowjobs, upkeep
 from phonelake.plans.exports import export_committed, exported_counts
 from phonelake.plans.ingest import ingest
 from phonelake.plans.store import Store
+from phonelake.schemas import STORED
 from phonelake.streaming.chats import ChatBatchLoader
 from tests.landing_builder import CHAT_HEADER, EXAMPLE_CHATS, at, build_landing
 
@@ -112,3 +113,76 @@ def test_a_person_is_erased(spark, scratch):
     exported = spark.read.text(f"{scratch}/csv", recursiveFileLookup=True)
     assert exported.where(F.col("value").contains("Ann")).count() == 0 < exported.where(F.col("value").contains("Zed")).count()
     assert upkeep.erase_person(store, "Ann", f"{scratch}/csv2").count() == 0
+
+
+def contents(store):
+    """The stored rows without their ids: events with the names and places that they refer to."""
+    people = {r.contact_id: tuple(r)[1:5] for r in store.table("contacts").collect()}
+    places = {r.location_id: r.location_text for r in store.table("locations").collect()}
+    found = [("contact", *p) for p in people.values()] + [("place", p) for p in places.values()]
+    for table in upkeep.WITH_CONTACT:
+        for r in store.table(table).collect():
+            row = r.asDict()
+            ids = people.get(row.pop("contact_id")), places.get(row.pop("location_id", None))
+            found.append((table, *list(row.values())[1:], *ids))
+    return sorted(map(str, found))
+
+
+def test_a_withdrawn_file_leaves_no_trace(spark, scratch):
+    named = [*SMS, "Name", "Email Id"]
+    files = [
+        (1, "l/b/d/contacts.csv", CONTACTS, at(1), "contact_rows", [("Ann", "1", None, None)]),
+        (2, "l/b/d/wrong.csv", named, at(2), "sms_rows",
+         [("sent", None, "77", "a", "Home", "Bo", "b@wrong"), ("sent", None, "78", "b", "Moon", "Cy", None), ("sent", None, "1", "c", None, "Ann", None),
+          ("sent", None, "79", "d", "Park", "Dee", "d@wrong"), ("sent", None, "5", "e", None, "Eve", "e@x")]),
+        (3, "l/b/d/sms.csv", named, at(3), "sms_rows",
+         [("sent", None, "80", "f", "Home", "Bo", "b@x"), ("sent", None, "81", "g", "Home", "Bo", None), ("sent", None, "5", "h", None, "Eve", "e@x")]),
+        (4, "l/b/d/chats.csv", CHAT_HEADER, at(1), "chat_rows", [("A", None, "Dee", "i"), ("A", None, "Bo", "j")]),
+        (5, "l/b/d/calls.csv", ["Call Type", "Time", "From To", "Duration (Sec)", "Location"], at(1), "call_rows", [("in", None, "Dee", "5", "Park")]),
+    ]
+    landing, store, other = build_landing(spark, files), Store(spark, f"{scratch}/store"), Store(spark, f"{scratch}/other")
+    ingest(landing, store, export_root=f"{scratch}/csv")
+    ingest(landing.restrict(landing.files.where("file_id <> 2")), other)
+    names = {r.contact_id: r.name for r in store.table("contacts").collect()}
+    changes = upkeep.withdraw_file(store, landing, 2).collect()
+    assert {(names[r.item_id], *r[2:]) for r in changes if r.source_table == "contacts"} == {
+        ("Cy", "removed", None, None),
+        ("Bo", "changed", "80", "b@x"),
+        ("Dee", "changed", "Dee", "Dee"),
+    }
+    assert sorted(r.source_table for r in changes if r.source_table != "contacts") == ["locations", *["sms_messages"] * 5]
+    assert contents(store) == contents(other)
+    origins = [{(r.name, r.origin, r.line_id) for r in s.provenance("contacts").collect()} for s in (store, other)]
+    assert origins[0] == origins[1]
+    exports = upkeep.withdrawn_exports(store, f"{scratch}/csv").collect()
+    assert exports and all("wrong_cleaned" in r.path for r in exports)
+    assert upkeep.withdraw_file(store, landing, 2).count() == 0
+    ingest(landing, store)
+    assert contents(store) == contents(other)
+
+
+def test_only_touched_batches_are_written_anew(spark, scratch):
+    landing, store = people(spark), Store(spark, f"{scratch}/store")
+    for k in (2, 3):
+        ingest(landing.restrict(landing.files.where(F.col("file_id") == k)), store)
+    first, second = store.batches("chat_messages")
+    assert upkeep.withdraw_file(store, landing, 3).count() == 3
+    assert store.batches("chat_messages")[0] == first and second in store.replaced()
+
+
+def test_masked_copies_show_nobody(spark, scratch):
+    store = Store(spark, f"{scratch}/store")
+    ingest(people(spark), store)
+    shown = {(r.source_table, r.item_id): (r.party, r.text) for r in masking.mask_store(store, f"{scratch}/masked").collect()}
+    assert shown == {
+        ("sms_messages", 1): ("person-1", "xx"),
+        ("sms_messages", 2): ("person-3", "xx"),
+        **{("chat_messages", k): (party, "x") for k, party in enumerate(["person-1", "person-4", None] * 2, 1)},
+    }
+    copy = Store(spark, f"{scratch}/masked")
+    assert {(r.contact_id, r.name) for r in copy.table("contacts").collect()} == {(1, "person-1"), (2, "person-1"), (3, "person-3"), (4, "person-4")}
+    assert [r.location_text for r in copy.table("locations").collect()] == ["place-1"]
+    everything = " ".join(str(r) for t in STORED for r in copy.provenance(t).collect())
+    assert not [word for word in ("Ann", "Bo", "Zed", "5550100", "a@x", "Home") if word in everything]
+    odd = spark.createDataFrame([("Añb 1٣𝒜—ß",), (None,)], "t string").select(masking.blanked(F.col("t"))).collect()
+    assert [r[0] for r in odd] == ["xxx 99x—x", None]

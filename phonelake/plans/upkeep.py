@@ -7,9 +7,10 @@ the store's owner removes them (:meth:`phonelake.plans.store.Store.replaced` lis
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phonelake.plans.exports import write_cleaned_csv
@@ -95,13 +96,15 @@ def merge_contacts(store: Store) -> DataFrame:
     return merged.select("contact_id", "name", "other_names", "phone_numbers", "email_ids", *WITH_CONTACT.values())
 
 
-def erase_person(store: Store, name: str, export_root: str, stamp: str = "erased") -> DataFrame:
+def erase_person(store: Store, name: str, export_root: str, stamp: str | None = None) -> DataFrame:
     """Erase every contact of the person called ``name`` and all their SMS, chats and calls.
 
     The person is every contact in a cluster that holds a contact of exactly this name. The cleaned
-    CSV files of the four tables are written anew under ``export_root`` without the erased rows; the
-    earlier ones are the owner's to remove. Returns source_table and item_id of the erased rows.
+    CSV files that held erased rows are written anew under ``export_root`` without them; the earlier
+    ones, which :func:`outdated_exports` lists, are the owner's to remove. ``stamp`` ends the names of the
+    new ones (the time by default). Returns source_table and item_id of the erased rows.
     """
+    stamp = stamp or f"erased_{dt.datetime.now():%Y%m%d_%H%M%S_%f}"
     contacts = known_contacts(store)
     clusters = identity_clusters(contacts).select("contact_id", "cluster_id")
     named = contacts.where(F.col("name") == F.lit(name)).select("contact_id")
@@ -109,9 +112,10 @@ def erase_person(store: Store, name: str, export_root: str, stamp: str = "erased
     person = clusters.join(hit, "cluster_id", "left_semi").select("contact_id").checkpoint()
 
     tables = ("contacts", *WITH_CONTACT)
-    w, erased = store.begin("erase:person"), []
+    w, erased, touched = store.begin("erase:person"), [], {}
     for table in tables:
-        gone = store.provenance(table).join(person, "contact_id", "left_semi").select(PRIMARY_KEY[table]).checkpoint()
+        gone = store.provenance(table).join(person, "contact_id", "left_semi").select(PRIMARY_KEY[table], "file_id").checkpoint()
+        touched[table] = gone.select("file_id").distinct()
         erased.append(gone.select(F.lit(table).alias("source_table"), F.col(PRIMARY_KEY[table]).alias("item_id")))
         w.replace_rows(table, gone)
     w.stage("_merged_contacts", store.merged_contacts().join(person, "contact_id", "left_anti"))
@@ -120,10 +124,26 @@ def erase_person(store: Store, name: str, export_root: str, stamp: str = "erased
         rows = store.provenance(table)
         files = store.report().where((F.col("status") == "loaded") & (F.col("target_table") == table)).select("file_id", "path")
         rows = rows.where(F.col("origin") == table) if table == "contacts" else rows
-        write_cleaned_csv(rows, files, table, export_root, stamp)
+        write_cleaned_csv(rows, files.join(touched[table], "file_id", "left_semi"), table, export_root, stamp)
     return reduce(DataFrame.unionByName, erased)
 
 
+def outdated_exports(spark: SparkSession, export_root: str) -> DataFrame:
+    """Paths of cleaned CSV files that a later export of the same loaded file stands in for.
+
+    After :func:`erase_person` these are the exports that still show the person.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(export_root)
+    named = files.select(
+        "path",
+        "modificationTime",
+        F.regexp_extract("path", "file_id=([0-9]+)", 1).alias("file_id"),
+        F.regexp_extract("path", "^(.*)/[^/]*$", 1).alias("export"),
+    )
+    latest = named.groupBy("file_id").agg(F.max_by("export", F.struct("modificationTime", "export")).alias("latest"))
+    return named.join(latest, "file_id").where("export <> latest").select("path")
+
+
 def withdraw_file(store: Store, landing: Landing, file_id: int) -> DataFrame:
     """Undo the load of one SMS, chat or call file.
 

@@ -115,6 +115,30 @@ def test_a_person_is_erased(spark, scratch):
     assert upkeep.erase_person(store, "Ann", f"{scratch}/csv2").count() == 0
 
 
+def test_only_listed_files_still_show_an_erased_person(spark, scratch):
+    store, csv = Store(spark, f"{scratch}/store"), f"{scratch}/csv"
+    ingest(people(spark), store, export_root=csv)
+
+    def showing(name):
+        lines = spark.read.text(csv, recursiveFileLookup=True).select("value", F.col("_metadata.file_path").alias("path"))
+        return {r.path.split("/csv/")[1] for r in lines.where(F.col("value").contains(name)).collect()}
+
+    def outdated():
+        return {r.path.split("/csv/")[1] for r in upkeep.outdated_exports(spark, csv).collect()}
+
+    before = showing("Ann")
+    assert before and not outdated()
+    upkeep.erase_person(store, "Ann", csv)
+    assert before <= outdated() and showing("Ann") == before
+    assert not [r for t in ("contacts", *upkeep.WITH_CONTACT) for r in store.provenance(t).collect() if "Ann" in str(r)]
+    assert not set(store.replaced()) & {p for t in STORED for p in store.batches(t)}
+
+    first = outdated()
+    upkeep.erase_person(store, "Bo", csv)
+    assert {p.split("file_id=")[1][0] for p in outdated() - first} == {"1", "4"}  # no other file named Bo
+    assert showing("Bo") <= outdated()
+
+
 def contents(store):
     """The stored rows without their ids: events with the names and places that they refer to."""
     people = {r.contact_id: tuple(r)[1:5] for r in store.table("contacts").collect()}

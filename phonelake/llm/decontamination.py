@@ -8,7 +8,7 @@ enough of them. The masks are chosen so that every such stretch has a hit, where
 substituted words are.
 
 Words are lower-cased (A-Z). Null and empty texts have no leaks; items of fewer than
-``MIN_WORDS`` words say too little to prove one and are left out. Repeated items are found like
+``MIN_WORDS`` words say too little to prove one and are left out (:func:`unchecked_items` lists them). Repeated items are found like
 single ones.
 """
 
@@ -155,6 +155,12 @@ def _blocks(tests: DataFrame, item: str, text: str) -> Iterator[ItemIndex]:
         yield index_items([r[0] for r in rows], [r[1] for r in rows])
 
 
+def unchecked_items(tests: DataFrame, text: str = "text") -> DataFrame:
+    """The test items that are never looked for, as they have too few words; null texts have none."""
+    words = F.size(F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)))
+    return tests.where(F.col(text).isNull() | (words < MIN_WORDS))
+
+
 def leaked_items(docs: DataFrame, tests: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id") -> DataFrame:
     """One row per document and test item found in it, with where and how much of it."""
     schema = T.StructType(

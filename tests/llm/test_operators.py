@@ -96,6 +96,7 @@ def test_leaks_survive_substitutions(spark, docs):
     tests = spark.createDataFrame(items, "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.leaked_items(docs, tests).collect()}
     assert found == {(d, i) for d in (4, 5, 6, 9) for i in (1, 2)} | {(3, 6)}
+    assert {r.item_id for r in decontamination.unchecked_items(tests).collect()} == {4, 5}
     clean = decontamination.without_leaks(docs, tests)
     assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {1, 2, 7, 8}
     assert decontamination.leaked_items(docs, tests.limit(0)).count() == 0

@@ -74,7 +74,7 @@ class ChatBatchLoader:
         fresh = hashed.join(seen.select("line_id"), "line_id", "left_anti")
         prior = seen.select("file_id", F.col("h1").alias("__p1"), F.col("h2").alias("__p2"))
         repeat = (fresh["file_id"] == prior["file_id"]) & (fresh["h1"] == prior["__p1"]) & (fresh["h2"] == prior["__p2"])
-        new_rows = fresh.join(prior, repeat, "left_anti")
+        new_rows = fresh.join(prior, repeat, "left_anti").checkpoint()  # read once per key column and once for the rows
         w = self.store.begin(step)
         if not new_rows.isEmpty():
             landing = Landing(self.files, {"chat_rows": new_rows.select(*ROW_COLUMNS)})

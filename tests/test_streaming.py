@@ -1,5 +1,7 @@
 """The streaming chat loader, one micro-batch at a time, against a batch load of the same rows."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from phonelake.plans.ingest import ingest
@@ -43,3 +45,13 @@ def test_batches_equal_batch_load(spark, scratch):
 
     assert rows_of(stream) == rows_of(batch)
     assert Store(spark, stream.root).table("chat_messages").agg(F.max("message_id")).first()[0] == 8
+
+
+def test_line_index_has_no_file_for_every_task_and_bucket(spark, scratch):
+    lines = spark.range(4000, numPartitions=8).selectExpr("id AS file_id", "id AS line_id", "id AS h1", "id AS h2", "CAST(id % 64 AS int) AS bucket")
+    store = Store(spark, f"{scratch}/store")
+    w = store.begin("lines")
+    w.stage_lines(lines)
+    w.commit()
+    assert store.line_index(list(range(64))).count() == 4000
+    assert len(list(Path(scratch).rglob("bucket=*/*.parquet"))) <= 2 * 64

@@ -74,6 +74,12 @@ def test_index_names_only_rows_near_a_match(store):
     assert first == last and found["sms_messages", "nowhere"] == [] and ("sms_messages", "no") not in found
 
 
+def test_index_keeps_one_span_for_rows_close_together(store):
+    extend_index(store)
+    found = store.internal("_search_pieces").where("source_table = 'sms_messages' AND piece = 'hel'").collect()
+    assert [(r.last_id > r.first_id, r.rows) for r in found] == [(True, 2)]
+
+
 def test_sql_functions_equal_the_jobs(store):
     session = open_sql(store)
     for function, table in SEARCH_FUNCTIONS.items():

@@ -55,15 +55,12 @@ def write_cleaned_csv(rows: DataFrame, files: DataFrame, table: str, folder: str
     columns = export_columns(table)
     if len(columns) == 1:  # a line must not be empty, or the writer leaves it out
         rows = rows.withColumn(columns[0], F.coalesce(columns[0], F.lit("")))
-    named = rows.join(files.select("file_id", base_name(F.col("path")).alias("__base")), "file_id").select(
-        F.concat(F.col("__base"), F.lit("_cleaned_"), F.lit(stamp)).alias("cleaned_file"),
-        "file_id",
-        "line_no",
-        *columns,
-    )
-    ordered = named.repartition("file_id").sortWithinPartitions("cleaned_file", "file_id", "line_no")
+    # Names join after the shuffle, so that it does not move a copy of the file's name with every row.
+    named = files.select("file_id", F.concat(base_name(F.col("path")), F.lit("_cleaned_"), F.lit(stamp)).alias("cleaned_file"))
+    gathered = rows.select("file_id", "line_no", *columns).repartition("file_id").join(named, "file_id")
     (
-        ordered.drop("line_no")
+        gathered.sortWithinPartitions("cleaned_file", "file_id", "line_no")
+        .select("cleaned_file", "file_id", *columns)
         .write.mode("append")
         .partitionBy("cleaned_file", "file_id")
         .options(**CSV_WRITE_OPTIONS)

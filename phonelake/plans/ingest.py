@@ -37,7 +37,7 @@ from phonelake.functions.times import parse_export_time
 from phonelake.operators.dedupe import first_of_repeats
 from phonelake.operators.keys import numbered as numbered_rows
 from phonelake.operators.resolve import resolve_keys
-from phonelake.plans.store import StepWriter, Store, StoreConflict
+from phonelake.plans.store import StepWriter, Store, StoreConflict, batch_schema
 from phonelake.schemas import LOAD_ORDER, PRIMARY_KEY, ROW_TABLES
 from phonelake.sources.landing import Landing
 from phonelake.sources.manifest import classify_files
@@ -259,7 +259,9 @@ def load_facts(
     # The key determines contact_id one to one (and location text location_id), so repeats
     # are found before resolution and only the kept rows are joined. New keys are found from
     # all rows (a repeat never appears before its first copy), reading only key columns.
-    kept = first_of_repeats(rows, dedupe_on)
+    # Kept rows are shuffled whole, so they carry only what is stored and their keys.
+    wanted = {*dedupe_on, *ARRIVAL, *batch_schema(table).names}
+    kept = first_of_repeats(rows.select(*[c for c in rows.columns if c in wanted]), dedupe_on)
     streamed = streamed_rows(store, files, table) if report else None
     if streamed is not None:
         cells = ["file_id", *dedupe_on[:-1]]
@@ -274,7 +276,7 @@ def load_facts(
     facts = look_up(kept, contact_ids, "__key")
     if location_ids is not None:
         facts = look_up(facts, location_ids, "location")
-    numbered, last = numbered_rows(facts, arrival_order(), PRIMARY_KEY[table], store.max_id(table))
+    numbered, last = numbered_rows(facts.drop("__key", "location"), arrival_order(), PRIMARY_KEY[table], store.max_id(table))
     stored = w.stage(table, numbered, last)
     if report:
         if streamed is not None:

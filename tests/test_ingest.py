@@ -4,9 +4,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from phonelake.plans import ingest as ingest_module
 from phonelake.plans.ingest import LoadOptions, ingest
 from phonelake.plans.listings import chat_inbox, chat_thread
-from phonelake.plans.store import Store
+from phonelake.plans.store import Store, batch_schema
 from phonelake.plans.search import search_table
 from tests.landing_builder import CHAT_HEADER, EXAMPLE_CHATS, at, build_landing
 
@@ -144,3 +145,11 @@ def test_ids_do_not_depend_on_partitions(spark, scratch):
     ), many)
     for table in ("contacts", "sms_messages", "calls", "locations"):
         assert sorted(map(tuple, one.table(table).collect())) == sorted(map(tuple, many.table(table).collect()))
+
+
+def test_facts_are_numbered_with_only_what_is_stored(spark, scratch, monkeypatch):
+    moved, numbered = [], ingest_module.numbered_rows
+    monkeypatch.setattr(ingest_module, "numbered_rows", lambda df, *rest: moved.append(df.columns) or numbered(df, *rest))
+    landing = build_landing(spark, [(1, "l/b/d/chats.csv", CHAT_HEADER, at(10), "chat_rows", EXAMPLE_CHATS)])
+    ingest_module.ingest(landing, Store(spark, f"{scratch}/store"), tables=("chat_messages",))
+    assert set(moved[-1]) <= {*batch_schema("chat_messages").names, *ingest_module.ARRIVAL}

@@ -35,6 +35,7 @@ from phonelake.plans.ingest import LoadOptions, load_facts, table_files
 from phonelake.plans.store import Store
 from phonelake.sources.landing import Landing
 from phonelake.sources.manifest import classify_files
+from phonelake.streaming.state import start_query
 
 CELLS = ["messenger", "time", "sender", "text"]
 ROW_COLUMNS = ["line_id", "file_id", "line_no", *CELLS]
@@ -145,7 +146,13 @@ def _write_epoch(folder: str):
 
 
 def start_inbox(
-    rows: DataFrame, files: DataFrame, folder: str, checkpoint: str, year: int = 1900, available_now: bool = True
+    rows: DataFrame,
+    files: DataFrame,
+    folder: str,
+    checkpoint: str,
+    year: int = 1900,
+    available_now: bool = True,
+    state_parts: int | None = None,
 ) -> StreamingQuery:
     """Keep each sender's latest message (greatest time, earliest arrival on ties)."""
     timed = _prepared(rows, files, year)
@@ -168,7 +175,7 @@ def start_inbox(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return start_query(rows.sparkSession, writer, state_parts)
 
 
 def inbox_result(spark, folder: str) -> DataFrame:

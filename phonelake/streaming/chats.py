@@ -191,7 +191,13 @@ def inbox_result(spark, folder: str) -> DataFrame:
 
 
 def start_daily_counts(
-    rows: DataFrame, files: DataFrame, folder: str, checkpoint: str, year: int = 1900, available_now: bool = True
+    rows: DataFrame,
+    files: DataFrame,
+    folder: str,
+    checkpoint: str,
+    year: int = 1900,
+    available_now: bool = True,
+    state_parts: int | None = None,
 ) -> StreamingQuery:
     """Count stored messages per messenger and day; emit the changed counts every batch."""
     timed = _prepared(rows, files, year)
@@ -204,7 +210,7 @@ def start_daily_counts(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return start_query(rows.sparkSession, writer, state_parts)
 
 
 def daily_counts_result(spark, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from phonelake.plans.ingest import ingest
 from phonelake.plans.store import Store
 from phonelake.schemas import row_table_schema
-from phonelake.streaming.chats import ChatBatchLoader, start_inbox
+from phonelake.streaming.chats import ChatBatchLoader, start_daily_counts, start_inbox
 from tests.landing_builder import CHAT_HEADER, EXAMPLE_CHATS, at, build_landing
 
 
@@ -61,7 +61,7 @@ def test_views_keep_their_state_in_as_many_parts_as_asked(spark, scratch):
     landing = build_landing(spark, [(1, "l/b/d/chats.csv", CHAT_HEADER, at(10), "chat_rows", EXAMPLE_CHATS)])
     landing.raw("chat_rows").write.parquet(f"{scratch}/rows")
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    for name, start in (("inbox", start_inbox),):
+    for name, start in (("inbox", start_inbox), ("counts", start_daily_counts)):
         rows = spark.readStream.schema(row_table_schema("chat_rows")).parquet(f"{scratch}/rows")
         start(rows, landing.files, f"{scratch}/{name}", f"{scratch}/{name}-ckpt", state_parts=3).awaitTermination()
         assert {p.name for p in Path(f"{scratch}/{name}-ckpt/state/0").iterdir() if p.name.isdigit()} == {"0", "1", "2"}

@@ -19,6 +19,7 @@ from phonelake.plans.quality import event_time
 from phonelake.sources.manifest import classify_files
 from phonelake.streaming.chats import CELLS, ROW_COLUMNS
 from phonelake.streaming.clock import clock, instant
+from phonelake.streaming.state import start_query
 
 MIN_MESSAGES = 20
 
@@ -34,7 +35,9 @@ def _placed(rows: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def start_message_bursts(rows: DataFrame, files: DataFrame, folder: str, checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
+def start_message_bursts(
+    rows: DataFrame, files: DataFrame, folder: str, checkpoint: str, available_now: bool = True, state_parts: int | None = None
+) -> list[StreamingQuery]:
     """Write bursts to ``folder``/bursts and messages that came over 7 days late to ``folder``/late.
 
     ``rows`` is a stream of chat rows in order of their files' arrival. A burst is at least MIN_MESSAGES messages of
@@ -55,7 +58,8 @@ def start_message_bursts(rows: DataFrame, files: DataFrame, folder: str, checkpo
     started = []
     for name, out in (("bursts", bursts), ("late", placed.where(late))):
         writer = out.writeStream.format("parquet").option("path", f"{folder}/{name}").option("checkpointLocation", f"{checkpoint}/{name}")
-        started.append((writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start())
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        started.append(start_query(rows.sparkSession, writer, state_parts))
     return started
 
 

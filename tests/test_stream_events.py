@@ -70,3 +70,16 @@ def test_unanswered_sms_are_reported_once_across_restarts(spark, scratch):
         start_unanswered_sms(spark.readStream.schema(schema).parquet(watched), out, f"{scratch}/ckpt").awaitTermination()
         found.append(sorted(r.sms_id for r in spark.read.schema(schema).parquet(out).collect()))
     assert found == [[], [], [], [3, 4], [3, 4]]
+
+
+def state_parts_of(checkpoint):
+    return {part for root, parts, _ in os.walk(checkpoint) if os.path.basename(os.path.dirname(root)) == "state" for part in parts if part.isdigit()}
+
+
+def test_bursts_keep_their_state_in_as_many_parts_as_asked(spark, scratch):
+    landing = build_landing(spark, [(1, "l/b/one/a.csv", CHAT_HEADER, at(10, 12), "chat_rows", talk(20, 3))])
+    land(landing.raw("chat_rows"), f"{scratch}/watched", 1)
+    stream = spark.readStream.schema(row_table_schema("chat_rows")).parquet(f"{scratch}/watched")
+    for query in start_message_bursts(stream, landing.files, f"{scratch}/out", f"{scratch}/ckpt", state_parts=3):
+        query.awaitTermination()
+    assert state_parts_of(f"{scratch}/ckpt") == {"0", "1", "2"}

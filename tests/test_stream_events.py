@@ -83,3 +83,11 @@ def test_bursts_keep_their_state_in_as_many_parts_as_asked(spark, scratch):
     for query in start_message_bursts(stream, landing.files, f"{scratch}/out", f"{scratch}/ckpt", state_parts=3):
         query.awaitTermination()
     assert state_parts_of(f"{scratch}/ckpt") == {"0", "1", "2"}
+
+
+def test_unanswered_sms_keep_their_state_in_as_many_parts_as_asked(spark, scratch):
+    schema = "sms_id long, sms_type string, from_to string, event_time timestamp_ntz, received_at timestamp_ntz"
+    land(spark.createDataFrame([(1, "received", "Ann", at(10), at(11))], schema), f"{scratch}/watched", 1)
+    stream = spark.readStream.schema(schema).parquet(f"{scratch}/watched")
+    start_unanswered_sms(stream, f"{scratch}/out", f"{scratch}/ckpt", state_parts=3).awaitTermination()
+    assert state_parts_of(f"{scratch}/ckpt") == {"0", "1", "2"}

@@ -36,9 +36,10 @@ NULL_TOKENS: tuple[str, ...] = (
 
 # Unicode white space plus the four information separators U+001C..U+001F, which
 # Python's str.strip also removes.
-_WS = r"[\s\x{1c}-\x{1f}]"
-_STRIP = rf"(?U)^{_WS}+|{_WS}+\z"
-_RUNS = rf"(?U){_WS}+"
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+_RUNS = r"(?U)[\s\x{1c}-\x{1f}]+"
 
 
 def _col(c: Column | str) -> Column:
@@ -47,7 +48,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_cell(c: Column | str) -> Column:
     """The cell without leading and trailing white space; NULL stays NULL."""
-    return F.regexp_replace(_col(c), _STRIP, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def clean_cell(c: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:

@@ -19,7 +19,7 @@ from phonelake.functions.cells import clean_cell, collapse_spaces
 # English month abbreviations, January first.
 MONTHS: tuple[str, ...] = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
-_PATTERN = r"^([A-Za-z]{3}) ([0-9]{1,2}), ([0-9]{1,2}):([0-9]{1,2}) ([AaPp][Mm])$"
+_PATTERN = r"^[A-Za-z]{3} [0-9]{1,2}, [0-9]{1,2}:[0-9]{1,2} [AaPp][Mm]$"
 
 
 def parse_export_time(raw: Column | str, year: int | Column = 1900, cleaned: bool = False) -> Column:
@@ -31,12 +31,13 @@ def parse_export_time(raw: Column | str, year: int | Column = 1900, cleaned: boo
     c = F.col(raw) if isinstance(raw, str) else raw
     text = collapse_spaces(c if cleaned else clean_cell(c))
     ok = text.rlike(_PATTERN)
+    # The pattern fixes where each part stands, so the parts are cut out without matching again.
     month_names = F.array(*[F.lit(m) for m in MONTHS])
-    month = F.array_position(month_names, F.lower(F.regexp_extract(text, _PATTERN, 1))).try_cast("int")
-    day = F.regexp_extract(text, _PATTERN, 2).try_cast("int")
-    hour = F.regexp_extract(text, _PATTERN, 3).try_cast("int")
-    minute = F.regexp_extract(text, _PATTERN, 4).try_cast("int")
-    pm = F.upper(F.regexp_extract(text, _PATTERN, 5)) == "PM"
+    month = F.array_position(month_names, F.lower(F.substring(text, 1, 3))).try_cast("int")
+    day = F.substring(F.substring_index(text, ",", 1), 5, 2).try_cast("int")
+    hour = F.substring_index(F.substring_index(text, ", ", -1), ":", 1).try_cast("int")
+    minute = F.substring_index(F.substring_index(text, ":", -1), " ", 1).try_cast("int")
+    pm = F.upper(F.substring(text, -2, 2)) == "PM"
     hour24 = (hour % 12) + F.when(pm, 12).otherwise(0)
     y = year if isinstance(year, Column) else F.lit(year)
     valid = ok & (month > 0) & hour.between(1, 12) & minute.between(0, 59) & (day >= 1)

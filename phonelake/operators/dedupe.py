@@ -7,10 +7,18 @@ so a file or a group of copies holding a large share of all rows never lands in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def cells_hash(columns: list[str], salt: str) -> Column:
+    """64-bit hash of a row's cells, NULL told apart from every text. Two salts make 128 bits."""
+    parts: list[Column] = [F.lit(salt)]
+    for c in columns:
+        parts += [F.col(c), F.col(c).isNull()]
+    return F.xxhash64(*parts)
+
+
 def first_of_repeats(df: DataFrame, key_cols: list[str], file_col: str = "file_id", order_col: str = "line_no") -> DataFrame:
     """One row per (file, key_cols) group: the one with the lowest ``order_col``.
 

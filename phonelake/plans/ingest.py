@@ -6,7 +6,8 @@ keylogs, sms_messages, chat_messages, calls -- and for each one:
 1. takes the rows of admitted files routed to that table, each ``line_id`` once, and cleans
    every cell (null tokens to NULL, surrounding white space stripped);
 2. derives typed columns (times in a fixed year, call seconds, package ids);
-3. removes repeats inside each file, keeping the lowest ``line_no``;
+3. removes repeats inside each file, keeping the lowest ``line_no`` (messages, calls and keylogs are
+   compared by 128-bit hashes of their cells, so that no texts are shuffled for it);
 4. for facts, resolves correspondents to contacts and places to locations, creating missing
    dimension rows with ids above the stored maximum in order of first appearance;
 5. numbers the rows consecutively above the table's maximum in arrival order
@@ -25,8 +26,6 @@ from __future__ import annotations
 import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +33,7 @@ from pyspark.sql import functions as F
 from phonelake.functions.cells import clean_columns
 from phonelake.functions.numbers import parse_duration, parse_package_id
 from phonelake.functions.times import parse_export_time
-from phonelake.operators.dedupe import first_of_repeats
+from phonelake.operators.dedupe import cells_hash, first_of_repeats
 from phonelake.operators.keys import numbered as numbered_rows
 from phonelake.operators.resolve import resolve_keys
 from phonelake.plans.store import StepWriter, Store, StoreConflict, batch_schema
@@ -144,13 +143,39 @@ def load_installed_apps(w: StepWriter, store: Store, files: DataFrame, landing:
     w.stage("_report", _report(table_files(files, "installedapps"), rows, stored))
 
 
+_HASHES = ["__h1", "__h2"]
+
+
+def _hashed(rows: DataFrame, cells: list[str], *others: str) -> DataFrame:
+    return rows.select(*others, *[cells_hash(cells, name).alias(name) for name in _HASHES])
+
+
+def first_lines(rows: DataFrame, cells: list[str], keys: tuple[str, ...] = ()) -> DataFrame:
+    """The lines that repeat no earlier one of their file: where they stand, hashes of ``cells``, and ``keys``."""
+    return first_of_repeats(_hashed(rows, cells, "line_id", "file_id", "line_no", "received_at", *keys), _HASHES)
+
+
+def with_cells(lines: DataFrame, rows: DataFrame, id_col: str, table: str) -> DataFrame:
+    """Numbered lines with the cells of ``rows`` that ``table`` stores, in arrival order.
+
+    Lines and rows are dealt by arrival together, so the texts are shuffled once. A join would shuffle them
+    by line, and sorting the result would do so again. Copies of a line are alike; one of them counts.
+    """
+    ids = [c for c in lines.columns if c not in ARRIVAL]
+    cells = [c for c in batch_schema(table).names if c in rows.columns and c not in lines.columns]
+    texts = rows.select(*ARRIVAL, F.struct(*cells).alias("__cells"))
+    dealt = texts.unionByName(lines, allowMissingColumns=True).repartitionByRange(*arrival_order())
+    met = dealt.groupBy(*ARRIVAL).agg(F.first("__cells", ignorenulls=True).alias("__cells"), *[F.max(c).alias(c) for c in ids])
+    return met.where(F.col(id_col).isNotNull()).sortWithinPartitions(*arrival_order()).select(*ARRIVAL, *ids, "__cells.*")
+
+
 def load_keylogs(w: StepWriter, store: Store, files: DataFrame, landing: Landing, opts: LoadOptions) -> None:
     rows = with_time(prepared_rows(landing, files, "keylogs", each_line_once=False), "time_dt", "time", opts).withColumn(
         "package_id", parse_package_id(F.col("package_id"))
     )
-    kept = first_of_repeats(rows, ["application", "time", "text", "package_id"])
+    kept = first_lines(rows, ["application", "time", "text", "package_id"]).select(*ARRIVAL)
     numbered, last = numbered_rows(kept, arrival_order(), "keylog_id", store.max_id("keylogs"))
-    stored = w.stage("keylogs", numbered, last)
+    stored = w.stage("keylogs", with_cells(numbered, rows, "keylog_id", "keylogs"), last)
     w.stage("_report", _report(table_files(files, "keylogs"), rows, stored))
 
 
@@ -259,25 +284,23 @@ def load_facts(
     # The key determines contact_id one to one (and location text location_id), so repeats
     # are found before resolution and only the kept rows are joined. New keys are found from
     # all rows (a repeat never appears before its first copy), reading only key columns.
-    # Kept rows are shuffled whole, so they carry only what is stored and their keys.
-    wanted = {*dedupe_on, *ARRIVAL, *batch_schema(table).names}
-    kept = first_of_repeats(rows.select(*[c for c in rows.columns if c in wanted]), dedupe_on)
+    places = () if table == "chat_messages" else ("location",)
+    kept = first_lines(rows, dedupe_on, ("__key", *places))
     streamed = streamed_rows(store, files, table) if report else None
     if streamed is not None:
-        cells = ["file_id", *dedupe_on[:-1]]
-        held = streamed.select(*[F.col(c).alias(f"__s_{c}") for c in cells])
-        kept = kept.join(held, reduce(and_, [F.col(c).eqNullSafe(F.col(f"__s_{c}")) for c in cells]), "left_anti")
+        held = _hashed(streamed.withColumn("__key", key), dedupe_on, "file_id")
+        kept = kept.join(held, ["file_id", *_HASHES], "left_anti")
     # Contacts and locations are resolved independently, so both run at once.
     with ThreadPoolExecutor(max_workers=2) as pool:
         contacts_done = pool.submit(resolve_contacts, w, store, rows, table, opts)
-        locations_done = pool.submit(resolve_locations, w, store, rows, table) if table != "chat_messages" else None
+        locations_done = pool.submit(resolve_locations, w, store, rows, table) if places else None
         contact_ids = contacts_done.result()
         location_ids = locations_done.result() if locations_done is not None else None
-    facts = look_up(kept, contact_ids, "__key")
+    facts = look_up(kept.drop(*_HASHES), contact_ids, "__key")
     if location_ids is not None:
         facts = look_up(facts, location_ids, "location")
-    numbered, last = numbered_rows(facts.drop("__key", "location"), arrival_order(), PRIMARY_KEY[table], store.max_id(table))
-    stored = w.stage(table, numbered, last)
+    numbered, last = numbered_rows(facts.drop("__key", *places), arrival_order(), PRIMARY_KEY[table], store.max_id(table))
+    stored = w.stage(table, with_cells(numbered, rows, PRIMARY_KEY[table], table), last)
     if report:
         if streamed is not None:
             stored = stored.select("file_id").unionByName(streamed.select("file_id"))

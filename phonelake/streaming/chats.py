@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from phonelake.functions.cells import clean_columns
 from phonelake.functions.times import parse_export_time
+from phonelake.operators.dedupe import cells_hash
 from phonelake.operators.keys import with_consecutive_ids
 from phonelake.plans.ingest import LoadOptions, load_facts, table_files
 from phonelake.plans.store import Store
@@ -94,15 +95,7 @@ def line_bucket(file_id: Column) -> Column:
 
 
 def _cells_hash(salt: str) -> Column:
-    return _hash([f"__c_{c}" for c in CELLS], salt)
-
-
-def _hash(columns: list[str], salt: str) -> Column:
-    """64-bit hash of a row's cleaned cells, NULL told apart from every text."""
-    parts: list[Column] = [F.lit(salt)]
-    for c in columns:
-        parts += [F.col(c), F.col(c).isNull()]
-    return F.xxhash64(*parts)
+    return cells_hash([f"__c_{c}" for c in CELLS], salt)
 
 
 def start_chat_ingest(
@@ -201,7 +194,7 @@ def start_daily_counts(
 ) -> StreamingQuery:
     """Count stored messages per messenger and day; emit the changed counts every batch."""
     timed = _prepared(rows, files, year)
-    marked = timed.select("file_id", "messenger", "time_dt", *[_hash(CELLS, salt).alias(salt) for salt in ("a", "b")])
+    marked = timed.select("file_id", "messenger", "time_dt", *[cells_hash(CELLS, salt).alias(salt) for salt in ("a", "b")])
     kept = marked.dropDuplicates(["file_id", "a", "b"])
     counts = kept.groupBy("messenger", F.to_date("time_dt").alias("day")).agg(F.count(F.lit(1)).alias("messages"))
     writer = (

@@ -153,3 +153,16 @@ def test_facts_are_numbered_with_only_what_is_stored(spark, scratch, monkeypatch
     landing = build_landing(spark, [(1, "l/b/d/chats.csv", CHAT_HEADER, at(10), "chat_rows", EXAMPLE_CHATS)])
     ingest_module.ingest(landing, Store(spark, f"{scratch}/store"), tables=("chat_messages",))
     assert set(moved[-1]) <= {*batch_schema("chat_messages").names, *ingest_module.ARRIVAL}
+
+
+def test_texts_are_shuffled_once(spark):
+    landing = example_landing(spark)
+    files = ingest_module.classify_files(landing.files)
+    rows = ingest_module.prepared_rows(landing, files, "chat_messages", each_line_once=False).withColumn("time_dt", F.lit(None).cast("timestamp_ntz"))
+    lines = rows.where("line_no > 2").select(*ingest_module.ARRIVAL, F.col("line_no").alias("message_id"), F.lit(1).cast("long").alias("contact_id"))
+    kept = ingest_module.first_lines(rows, ["messenger", "time", "sender", "text"])
+    assert "text" not in kept.columns and kept.count() == 6
+    found = ingest_module.with_cells(lines.localCheckpoint(), rows.localCheckpoint(), "message_id", "chat_messages")
+    assert [r.text for r in found.collect()] == ["hi Ann", "first", "second", "leap day", "no sender"]
+    assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange rangepartitioning") == 1
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()

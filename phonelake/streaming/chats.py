@@ -24,6 +24,8 @@ the same folder); :func:`inbox_result` and :func:`daily_counts_result` read the
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -78,11 +80,13 @@ class ChatBatchLoader:
         repeat = (fresh["file_id"] == prior["file_id"]) & (fresh["h1"] == prior["__p1"]) & (fresh["h2"] == prior["__p2"])
         new_rows = fresh.join(prior, repeat, "left_anti").checkpoint()  # read once per key column and once for the rows
         w = self.store.begin(step)
-        if not new_rows.isEmpty():
-            landing = Landing(self.files, {"chat_rows": new_rows.select(*ROW_COLUMNS)})
-            todo = table_files(classify_files(self.files), "chat_messages")
-            load_facts(w, self.store, todo, landing, self.opts, "chat_messages", report=False)
-        w.stage_lines(fresh)
+        with ThreadPoolExecutor(max_workers=1) as pool:  # a batch is small, so its time is that of its many short jobs
+            lines = pool.submit(w.stage_lines, fresh)
+            if not new_rows.isEmpty():
+                landing = Landing(self.files, {"chat_rows": new_rows.select(*ROW_COLUMNS)})
+                todo = table_files(classify_files(self.files), "chat_messages")
+                load_facts(w, self.store, todo, landing, self.opts, "chat_messages", report=False)
+            lines.result()
         w.commit()
 
 

@@ -62,6 +62,14 @@ def table_files(files: DataFrame, table: str) -> DataFrame:
     return files.where((F.col("status") == "loaded") & (F.col("target_table") == table))
 
 
+def delivered_rows(landing: Landing, files: DataFrame, table: str, each_line_once: bool = False) -> DataFrame:
+    """Rows of the table's files as delivered, with the file's arrival data."""
+    row_table = ROW_TABLES[table][0]
+    meta = table_files(files, table).select("file_id", "received_at", "has_name", "has_email")
+    source = landing.rows(row_table) if each_line_once else landing.raw(row_table)
+    return source.join(F.broadcast(meta), "file_id")  # one row per file, so that the rows are not shuffled for it
+
+
 def prepared_rows(landing: Landing, files: DataFrame, table: str, each_line_once: bool = True) -> DataFrame:
     """Rows of the table's files, cleaned, with the file's arrival data.
 
@@ -69,11 +77,7 @@ def prepared_rows(landing: Landing, files: DataFrame, table: str, each_line_once
     together with in-file repeats (copies are equal in every cell and in line_no), which
     spares a shuffle of whole rows by line_id.
     """
-    row_table, cols = ROW_TABLES[table]
-    meta = table_files(files, table).select("file_id", "received_at", "has_name", "has_email")
-    source = landing.rows(row_table) if each_line_once else landing.raw(row_table)
-    rows = source.join(meta, "file_id")
-    return clean_columns(rows, list(cols))
+    return clean_columns(delivered_rows(landing, files, table, each_line_once), list(ROW_TABLES[table][1]))
 
 
 def with_time(rows: DataFrame, column: str, source: str, opts: LoadOptions) -> DataFrame:
@@ -155,6 +159,24 @@ def first_lines(rows: DataFrame, cells: list[str], keys: tuple[str, ...] = ()) -
     return first_of_repeats(_hashed(rows, cells, "line_id", "file_id", "line_no", "received_at", *keys), _HASHES)
 
 
+# Delivered cells that stored columns of another name are made from.
+_SOURCES = ("duration_sec", "date_cell")
+
+
+def stored_cells(landing: Landing, files: DataFrame, table: str, lines: DataFrame, opts: LoadOptions) -> DataFrame:
+    """Numbered lines with their cells, cleaned and typed.
+
+    Cells are shuffled as delivered. Dealing rows by ranges reads them twice, once to find the ranges, so what is
+    worked out from the cells before the shuffle would be worked out twice, and for lines that are not stored.
+    """
+    delivered = delivered_rows(landing, files, table).drop("name", "email_id", "location")
+    dealt = with_cells(lines, delivered, PRIMARY_KEY[table], table)
+    rows = with_time(clean_columns(dealt, list(ROW_TABLES[table][1])), "time_dt", "time", opts)
+    if table == "calls":
+        rows = rows.withColumn("duration", parse_duration(F.col("duration_sec")))
+    return rows.withColumn("package_id", parse_package_id(F.col("package_id"))) if table == "keylogs" else rows
+
+
 def with_cells(lines: DataFrame, rows: DataFrame, id_col: str, table: str) -> DataFrame:
     """Numbered lines with the cells of ``rows`` that ``table`` stores, in arrival order.
 
@@ -162,7 +184,7 @@ def with_cells(lines: DataFrame, rows: DataFrame, id_col: str, table: str) -> Da
     by line, and sorting the result would do so again. Copies of a line are alike; one of them counts.
     """
     ids = [c for c in lines.columns if c not in ARRIVAL]
-    cells = [c for c in batch_schema(table).names if c in rows.columns and c not in lines.columns]
+    cells = [c for c in rows.columns if c in {*batch_schema(table).names, *_SOURCES} and c not in lines.columns]
     texts = rows.select(*ARRIVAL, F.struct(*cells).alias("__cells"))
     dealt = texts.unionByName(lines, allowMissingColumns=True).repartitionByRange(*arrival_order())
     met = dealt.groupBy(*ARRIVAL).agg(F.first("__cells", ignorenulls=True).alias("__cells"), *[F.max(c).alias(c) for c in ids])
@@ -170,12 +192,10 @@ def with_cells(lines: DataFrame, rows: DataFrame, id_col: str, table: str) -> Da
 
 
 def load_keylogs(w: StepWriter, store: Store, files: DataFrame, landing: Landing, opts: LoadOptions) -> None:
-    rows = with_time(prepared_rows(landing, files, "keylogs", each_line_once=False), "time_dt", "time", opts).withColumn(
-        "package_id", parse_package_id(F.col("package_id"))
-    )
+    rows = prepared_rows(landing, files, "keylogs", each_line_once=False).withColumn("package_id", parse_package_id(F.col("package_id")))
     kept = first_lines(rows, ["application", "time", "text", "package_id"]).select(*ARRIVAL)
     numbered, last = numbered_rows(kept, arrival_order(), "keylog_id", store.max_id("keylogs"))
-    stored = w.stage("keylogs", with_cells(numbered, rows, "keylog_id", "keylogs"), last)
+    stored = w.stage("keylogs", stored_cells(landing, files, "keylogs", numbered, opts), last)
     w.stage("_report", _report(table_files(files, "keylogs"), rows, stored))
 
 
@@ -269,7 +289,7 @@ def load_facts(
     w: StepWriter, store: Store, files: DataFrame, landing: Landing, opts: LoadOptions, table: str, report: bool = True
 ) -> None:
     """SMS, chats or calls: parse, deduplicate in file, resolve keys, number and stage."""
-    rows = with_time(prepared_rows(landing, files, table, each_line_once=False), "time_dt", "time", opts)
+    rows = prepared_rows(landing, files, table, each_line_once=False)
     key, carry = contact_key(table)
     rows = rows.withColumn("__key", key)
     for name, expr in carry.items():
@@ -300,7 +320,7 @@ def load_facts(
     if location_ids is not None:
         facts = look_up(facts, location_ids, "location")
     numbered, last = numbered_rows(facts.drop("__key", *places), arrival_order(), PRIMARY_KEY[table], store.max_id(table))
-    stored = w.stage(table, with_cells(numbered, rows, PRIMARY_KEY[table], table), last)
+    stored = w.stage(table, stored_cells(landing, files, table, numbered, opts), last)
     if report:
         if streamed is not None:
             stored = stored.select("file_id").unionByName(streamed.select("file_id"))

@@ -170,6 +170,17 @@ def test_texts_are_shuffled_once(spark):
     assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_cells_are_cleaned_after_the_shuffle(spark):
+    landing = example_landing(spark)
+    files = ingest_module.classify_files(landing.files)
+    rows = ingest_module.prepared_rows(landing, files, "chat_messages", each_line_once=False)
+    lines = rows.where("line_no > 2").select(*ingest_module.ARRIVAL, F.col("line_no").alias("message_id")).localCheckpoint()
+    found = ingest_module.stored_cells(landing, files, "chat_messages", lines, LoadOptions())
+    after, before = found._jdf.queryExecution().sparkPlan().toString().split("rangepartitioning")[0], found._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1]
+    assert "trim" in after and "trim" not in before
+    assert [r.text for r in found.collect()] == ["hi Ann", "first", "second", "leap day", "no sender"]
+
+
 def test_a_file_in_two_parts_of_the_store_gets_one_csv(spark, scratch):
     texts = [("AppA", None, "Ann", f"text {k}") for k in range(40)]
     files = [(k, f"l/b/d/f{k}.csv", CHAT_HEADER, at(k), "chat_rows", texts) for k in (1, 2, 3)]

@@ -34,10 +34,11 @@ def repair_stored_events(store: Store, landing: Landing) -> DataFrame:
     changes nothing.
     """
     copies = reupload_detection(landing).select("file_id").checkpoint()
-    arrivals = landing.files.select("file_id", "received_at")
+    # One row per file that stays, sent to every task, so that stored rows are rewritten where they are read.
+    arrivals = F.broadcast(landing.files.select("file_id", "received_at").join(copies, "file_id", "left_anti"))
     w, kept = store.begin("repair:events"), []
     for table in EVENTS:
-        rows = store.provenance(table).join(copies, "file_id", "left_anti").join(arrivals, "file_id")
+        rows = store.provenance(table).join(arrivals, "file_id")
         placed = rows.withColumn("time_dt", event_time(F.col("time_dt"), F.col("received_at")))
         written = w.stage(table, placed, store.max_id(table))
         kept.append(

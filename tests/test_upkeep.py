@@ -1,13 +1,14 @@
 """Stores shared by streams and batch loads, appended keys, and repairs. All rows are made up."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
-from phonelake.plans import masking, rowjobs, upkeep
+from phonelake.plans import masking, quality, rowjobs, upkeep
 from phonelake.plans.exports import export_committed, exported_counts
 from phonelake.plans.ingest import ingest
-from phonelake.plans.store import Store
+from phonelake.plans.store import Store, StepWriter
 from phonelake.schemas import STORED
 from phonelake.streaming.chats import ChatBatchLoader
 from tests.landing_builder import CHAT_HEADER, EXAMPLE_CHATS, at, build_landing
@@ -104,6 +105,34 @@ def test_contacts_are_merged(spark, scratch):
     assert {r.contact_id for r in store.merged_contacts().collect()} == {3, 4}
 
 
+def shuffled_tables(monkeypatch):
+    """Collects the stored tables whose rows are shuffled before they are written."""
+    found, stage = set(), StepWriter.stage
+
+    def watched(writer, table, df, *rest):
+        joins = re.findall(r"\w+Join\b", df._jdf.queryExecution().sparkPlan().toString())
+        if joins and joins[0] != "BroadcastHashJoin":
+            found.add(table)
+        return stage(writer, table, df, *rest)
+
+    monkeypatch.setattr(StepWriter, "stage", watched)
+    return found
+
+
+def test_repairs_rewrite_rows_where_they_are_read(spark, scratch, monkeypatch):
+    landing, store = people(spark), Store(spark, f"{scratch}/store")
+    ingest(landing, store)
+    shuffled = shuffled_tables(monkeypatch)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        upkeep.repair_stored_events(store.branch(f"{scratch}/repaired"), landing)
+        assert not shuffled
+        copies = quality.reupload_detection(landing)._jdf.queryExecution().sparkPlan().toString()
+        assert copies.count("BroadcastHashJoin") >= 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_a_person_is_erased(spark, scratch):
     store = Store(spark, f"{scratch}/store")
     ingest(people(spark), store)

@@ -25,6 +25,8 @@ from phonelake.sources.manifest import classify_files
 EVENTS = ("sms_messages", "chat_messages", "calls", "keylogs")
 #: Tables whose rows refer to a contact, and the name of their count per contact.
 WITH_CONTACT = {"sms_messages": "sms_count", "chat_messages": "chat_count", "calls": "call_count"}
+#: Most contacts merged into others that are sent to every task; with more, stored rows are shuffled to meet them.
+SENT_CONTACTS = 1 << 20
 
 
 def repair_stored_events(store: Store, landing: Landing) -> DataFrame:
@@ -88,8 +90,12 @@ def merge_contacts(store: Store) -> DataFrame:
     other = F.filter("names", lambda x: ~x.eqNullSafe(F.col("name")))
     merged = w.stage("_merged_contacts", details.withColumnRenamed("cluster_id", "contact_id").withColumn("other_names", other))
 
+    gone = clusters.where("contact_id <> cluster_id")
+    few = gone.count() <= SENT_CONTACTS
     for table, count in WITH_CONTACT.items():
-        moved = look_up(store.provenance(table), clusters, "contact_id").withColumn("contact_id", F.col("cluster_id"))
+        rows = store.provenance(table)
+        met = rows.join(F.broadcast(gone), "contact_id", "left") if few else look_up(rows, gone, "contact_id")
+        moved = met.withColumn("contact_id", F.coalesce("cluster_id", "contact_id"))
         written = w.stage(table, moved, store.max_id(table))
         counts = written.groupBy("contact_id").agg(F.count(F.lit(1)).alias(count))
         merged = merged.join(counts, "contact_id", "left").withColumn(count, F.coalesce(count, F.lit(0).cast("long")))

@@ -127,12 +127,23 @@ def test_repairs_rewrite_rows_where_they_are_read(spark, scratch, monkeypatch):
     try:
         upkeep.repair_stored_events(store.branch(f"{scratch}/repaired"), landing)
         assert not shuffled
+        upkeep.merge_contacts(store.branch(f"{scratch}/merged"))
+        assert not shuffled & set(upkeep.WITH_CONTACT)
         copies = quality.reupload_detection(landing)._jdf.queryExecution().sparkPlan().toString()
         assert copies.count("BroadcastHashJoin") >= 2
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_many_merged_contacts_are_met_by_a_shuffle(spark, scratch, monkeypatch):
+    store = Store(spark, f"{scratch}/store")
+    ingest(people(spark), store)
+    sent = upkeep.merge_contacts(store.branch(f"{scratch}/sent"))
+    monkeypatch.setattr(upkeep, "SENT_CONTACTS", -1)
+    met = upkeep.merge_contacts(store.branch(f"{scratch}/met"))
+    assert sorted(map(str, sent.collect())) == sorted(map(str, met.collect()))
+
+
 def test_a_person_is_erased(spark, scratch):
     store = Store(spark, f"{scratch}/store")
     ingest(people(spark), store)

@@ -59,18 +59,26 @@ def _seconds(time: Column) -> Column:
     return F.datediff(time, F.lit("1970-01-01").cast("date")).cast("long") * 86400 + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
 
 
+def call_level(duration: Column) -> Column:
+    """The least even k for which a call is shorter than 2 ** k seconds.
+
+    Messages are repeated for every level that occurs, so there are only half as many levels as lengths in bits.
+    """
+    bits = F.length(F.bin(duration))
+    return (bits + bits % 2).cast("int")
+
+
 def messages_during_calls(store: Store, files: DataFrame) -> DataFrame:
     """call_id, source_table, item_id, seconds_in: SMS and chats of a device while a call on it was running.
 
-    A call of up to 2 ** k seconds touches at most two spans of that length, so calls and messages meet by device
+    A call of up to 2 ** k seconds, for an even k, touches at most two spans of that length, so calls and messages meet by device
     and span, for the lengths that calls have; exact times decide. The messages met are a fixed multiple of
     those found, however long a call is.
     """
     calls = with_device(store, files, "calls").where("duration > 0 AND time_dt IS NOT NULL").select(
         "call_id", F.coalesce("device", F.lit("")).alias("device"), _seconds(F.col("time_dt")).alias("begin"), F.least("duration", F.lit(1 << 40)).alias("duration")
     )
-    # The number of halvings until the duration is gone, from 1 to 41.
-    calls = calls.withColumn("level", F.length(F.bin("duration")).cast("int")).checkpoint()
+    calls = calls.withColumn("level", call_level(F.col("duration"))).checkpoint()
     levels = sorted(r[0] for r in calls.select("level").distinct().collect())
     messages = [
         with_device(store, files, table).where("time_dt IS NOT NULL").select(

@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from phonelake.plans import quality
+from phonelake.plans.devices import call_level
 from phonelake.plans.ingest import ingest
 from phonelake.plans.store import Store
 from tests.landing_builder import CHAT_HEADER, at, build_landing
@@ -68,3 +70,9 @@ def test_references_to_rows_not_stored(spark, landing, scratch):
     store = Store(spark, f"{scratch}/store")
     ingest(landing, store, tables=("installedapps", "keylogs"))
     assert rows(quality.orphan_references(store)) == {("keylogs", 1, "package_id", 7)}
+
+
+def test_calls_have_few_levels(spark):
+    levels = {r.id: r.level for r in spark.range(1, 70).select("id", call_level(F.col("id")).alias("level")).collect()}
+    assert set(levels.values()) == {2, 4, 6, 8}
+    assert all(d < 2**k for d, k in levels.items())
